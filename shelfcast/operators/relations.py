@@ -1,7 +1,8 @@
 """General table operations that stay balanced when one key holds much of the data."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,20 @@ def at_each_level(members: Mapping[str, str]) -> Column:
     return one_row_each({"level": "all", "member": "all"}, *levels)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def distinct_values(rows: DataFrame, expression: str) -> list:
+    """List the values of a SQL expression that has few, such as the months that rows fall in."""
+    return sorted(row[0] for row in rows.selectExpr(expression).distinct().collect())
+
+
 def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition compact rows that stand for much work, such as a whole series each.
 

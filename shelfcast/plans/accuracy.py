@@ -10,6 +10,15 @@ from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import replace_table, table_path
 from shelfcast.sources.tables import PREDICTIONS_TABLE, Folders, RetailTables
 
+__all__ = [
+    "trailing_quantile_forecast",
+    "rolling_origin_loss",
+    "pinball_loss",
+    "approx_residual_offsets",
+    "quantile_calibration",
+    "quantile_crossing_repair",
+]
+
 
 def trailing_quantile_forecast(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None

@@ -7,6 +7,14 @@ from shelfcast.operators.panel import series_days
 from shelfcast.plans.preparation import raw_panel
 from shelfcast.sources.tables import Folders, RetailTables
 
+__all__ = [
+    "raw_input_audit",
+    "feature_row_audit",
+    "unpriced_sales_weeks",
+    "scorable_row_audit",
+    "scorable_items",
+]
+
 
 def raw_input_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count missing values, repeated keys and keys that don't join in the three raw tables."""

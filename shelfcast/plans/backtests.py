@@ -12,6 +12,20 @@ from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import replace_table, table_path
 from shelfcast.sources.tables import Folders, RetailTables
 
+__all__ = [
+    "backtest_table_build",
+    "backtest_report",
+    "stock_ledger",
+    "backtest_hierarchy_totals",
+    "store_profit_curve",
+    "top_uplift_items",
+    "stockout_runs",
+    "underage_overage_costs",
+    "backtest_restatement",
+    "baseline_policy_backtest",
+    "full_history_backtest",
+]
+
 BACKTEST_TABLE = "backtest"
 
 

@@ -7,6 +7,15 @@ from shelfcast.operators.panel import series_days
 from shelfcast.schemas import SERIES
 from shelfcast.sources.tables import Folders, RetailTables
 
+__all__ = [
+    "price_elasticity",
+    "department_price_elasticity",
+    "event_demand_lift",
+    "benefit_day_lift",
+    "approx_demand_quantiles",
+    "approx_active_items",
+]
+
 
 def price_elasticity(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate every series' price elasticity of demand, and say how much data it rests on."""

@@ -11,6 +11,15 @@ from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import read_if_complete, replace_table, table_path
 from shelfcast.sources.tables import Folders, RetailTables
 
+__all__ = [
+    "daily_panel_build",
+    "store_category_panel",
+    "feature_table_build",
+    "category_codes",
+    "training_matrix",
+    "reports_dense_panel",
+]
+
 log = logging.getLogger(__name__)
 
 PANEL_TABLE = "panel"

@@ -7,6 +7,16 @@ from shelfcast.operators import policy_search, prescription
 from shelfcast.plans.backtests import issued_series
 from shelfcast.sources.tables import Folders, RetailTables
 
+__all__ = [
+    "newsvendor_critical_ratio",
+    "order_prescription",
+    "prescribed_policy_backtest",
+    "quantile_policy_frontier",
+    "best_quantile_per_series",
+    "safety_factor_search",
+    "safety_stock_value",
+]
+
 
 def newsvendor_critical_ratio(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Price one unit too few and one too many per series and scenario, and give their ratio."""

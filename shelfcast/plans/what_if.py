@@ -8,6 +8,14 @@ from shelfcast.operators.panel import matching
 from shelfcast.plans.backtests import issued_series
 from shelfcast.sources.tables import Folders, RetailTables
 
+__all__ = [
+    "what_if_item_scorecard",
+    "what_if_daily_detail",
+    "scenario_backtest",
+    "cost_grid_sweep",
+    "break_even_margin",
+]
+
 
 def what_if_item_scorecard(
     spark: SparkSession, data_dir: Folders, costs: Costs | None = None, item: str | None = None

@@ -5,7 +5,7 @@ A *series* is one item in one store, and a *series-day* is a series on one date.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Schema = Mapping[str, str]
 
@@ -99,6 +99,12 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """Return an empty table with this schema."""
+    columns = [f"cast(null AS {kind}) AS {quoted(name)}" for name, kind in schema.items()]
+    return spark.range(1).selectExpr(*columns).limit(0)
+
+
 def require_columns(table: DataFrame, columns: Iterable[str], what: str) -> None:
     """Raise an ``InputError`` that names every one of ``columns`` that the table lacks."""
     present = {name.lower() for name in table.columns}
