@@ -47,19 +47,11 @@ def test_department_elasticity_is_found_or_known_not_to_exist(spark):
         ("opposed", 2): [(1, 0), (2, 6)],
     }
     fits = department_elasticity(series_days_of(spark, series)).collect()
-    assert {fit.dept_id: fit.elasticity for fit in fits} == pytest.approx(
-        {
-            "two levels": -2,
-            "steep": np.log(1e-6) / np.log(1.001),
-            "rising": 1,
-            "flat": 0,
-            "one price": None,
-            "only when cheapest": None,
-            "opposed": 1,
-        },
-        rel=1e-9,
-        abs=1e-9,
-    )
+    found = {fit.dept_id: fit.elasticity for fit in fits}
+    assert found.pop("one price") is None and found.pop("only when cheapest") is None
+    steep = np.log(1e-6) / np.log(1.001)
+    expected = {"two levels": -2, "steep": steep, "rising": 1, "flat": 0, "opposed": 1}
+    assert found == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
 def test_department_elasticity_maximises_the_likelihood(spark, folder):
