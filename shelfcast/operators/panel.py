@@ -101,7 +101,8 @@ def _unpivot(sales: DataFrame, days: DataFrame, prices: DataFrame | None) -> Dat
     """
     series = spread_by(with_cells(sales), SERIES)
     if prices is not None:
-        series = series.join(_weekly_prices(prices), SERIES, "left")
+        # Prices compress so well that Spark would misjudge them as small enough to broadcast.
+        series = series.join(_weekly_prices(prices, days).hint("merge"), SERIES, "left")
     cells = series.select("*", F.posexplode_outer("cells").alias("cell_no", "sales"))
     rows = cells.join(F.broadcast(days), "cell_no")
     if prices is not None:
@@ -109,8 +110,12 @@ def _unpivot(sales: DataFrame, days: DataFrame, prices: DataFrame | None) -> Dat
     return rows.drop("cells", "cell_no", "weekly_prices")
 
 
-def _weekly_prices(prices: DataFrame) -> DataFrame:
-    """One map from week to price per series. Repeated rows collapse before the shuffle."""
+def _weekly_prices(prices: DataFrame, days: DataFrame) -> DataFrame:
+    """Per series, a map from the days' weeks to prices. Copies collapse before the shuffle."""
     entries = F.collect_set(F.struct("wm_yr_wk", "sell_price"))
-    priced = prices.where(F.isnotnull("sell_price") & ~F.isnan("sell_price"))
-    return priced.groupBy(*SERIES).agg(F.map_from_entries(entries).alias("weekly_prices"))
+    return (
+        prices.where(F.isnotnull("sell_price") & ~F.isnan("sell_price"))
+        .join(F.broadcast(days.select("wm_yr_wk")), "wm_yr_wk", "left_semi")
+        .groupBy(*SERIES)
+        .agg(F.map_from_entries(entries).alias("weekly_prices"))
+    )

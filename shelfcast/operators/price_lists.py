@@ -7,6 +7,7 @@ to all files and forgives stray quotes, so the lines are checked with patterns i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.relations import salted_join
 from shelfcast.schemas import PRICES
 
 LINE_KEY = ["file_id", "line_no"]
@@ -21,8 +22,9 @@ _PRICE = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 def parse_price_lists(lines: DataFrame) -> DataFrame:
     """One row per line below a header, with either its typed values or a ``reason`` against it."""
-    lines = lines.dropDuplicates([*LINE_KEY, "line"]).withColumn("fields", _fields(F.col("line")))
-    headers = lines.where(F.col("line_no") == 1).select(
+    lines = lines.select(*LINE_KEY, "line").distinct()
+    headers = lines.where(F.col("line_no") == 1).withColumn("fields", _fields(F.col("line")))
+    headers = headers.select(
         "file_id",
         F.lit(True).alias("has_header"),
         F.array_size("fields").alias("width"),
@@ -41,8 +43,8 @@ def parse_price_lists(lines: DataFrame) -> DataFrame:
     accepted = F.isnull("reason")
     typed = [F.when(accepted, F.col(name).try_cast(kind)).alias(name) for name, kind in PRICES.items()]
     return (
-        lines.where(F.col("line_no") > 1)
-        .join(headers, "file_id", "left")
+        salted_join(lines.where(F.col("line_no") > 1), headers, ["file_id"], "left")
+        .withColumn("fields", _fields(F.col("line")))
         .withColumns({name: F.when(~t.isin(MISSING_MARKERS), t) for name, t in text.items()})
         .withColumn("reason", reason)
         .select(*LINE_KEY, accepted.alias("accepted"), *typed, "line", "reason")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.trailing import LOOKBACK, in_date_order, previous
 from shelfcast.operators.features import build_features
-from shelfcast.operators.feeds import winning_reports
+from shelfcast.operators.feeds import valid_winners
 from shelfcast.operators.panel import column_dates, day_table, days_from, only_days, series_days
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.sources.parquet import staged
@@ -23,14 +23,11 @@ def recounted_features(
     history may be undoing an earlier one. Only the recounted series are unpivoted, and only from
     the day columns in reach of a recount.
     """
-    recounts = winning_reports(reports, day_table(sales, calendar), sales)
+    recounts = valid_winners(reports, day_table(sales, calendar), sales)
     recounts = staged(recounts.select(*SERIES_DAY, F.col("sales").alias("recount")))
     earliest = recounts.agg(F.min("date")).first()[0] or datetime.date.max
     in_reach = only_days(sales, days_from(column_dates(sales, calendar), earliest, LOOKBACK))
 
-    def recounted_only(table: DataFrame) -> DataFrame:
-        return table.join(recounts, SERIES, "left_semi")
-
     recounted = F.isnotnull("recount")
     restated = recounted & ~F.col("recount").eqNullSafe(F.col("sales"))
     marks = {
@@ -38,7 +35,7 @@ def recounted_features(
         "reached": F.bool_or(recounted).over(in_date_order().rowsBetween(-LOOKBACK, 0)),
         "sales": F.coalesce("recount", "sales").cast("float"),
     }
-    panel = series_days(recounted_only(in_reach), calendar, recounted_only(prices))
+    panel = series_days(in_reach.join(recounts, SERIES, "left_semi"), calendar, prices)
     panel = panel.join(recounts, SERIES_DAY, "left").withColumns(marks)
     return build_features(panel).where("reached").drop("reached", "recount")
 

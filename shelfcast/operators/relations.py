@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -12,6 +12,9 @@ from shelfcast.sources.folders import checkpointed
 
 SETTINGS_PER_BATCH = 128
 
+# A key with fewer rows than this can't hold a task up for long.
+HOT_KEY_ROWS = 50_000
+
 
 def one_row_each(*rows: Mapping[str, object]) -> Column:
     """A generator that turns an input row into the given rows of named columns or constants."""
@@ -45,9 +48,25 @@ def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Adaptive execution would merge their partitions, since it only sees few bytes. Naming the number
     of partitions keeps it from doing so.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(_shuffle_width(rows.sparkSession), *key)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join in which a hot key's rows stay as spread out as they were.
+
+    Adaptive execution only splits a skewed join of two plain shuffles. Here the keys are counted
+    first, and the ``lookup`` rows of the commonest are repeated for every task. No more keys than
+    there are tasks can exceed a task's fair share, which bounds their list.
+    """
+    tasks, code = _shuffle_width(rows.sparkSession), F.xxhash64(*key)
+    counts = rows.groupBy(code).count().where(F.col("count") >= HOT_KEY_ROWS)
+    hot_keys = [row[0] for row in counts.orderBy(F.desc("count")).take(tasks)]
+    if not hot_keys:
+        return rows.join(lookup, list(key), how)
+    salts = F.when(code.isin(hot_keys), tasks).otherwise(1)
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    return salted.join(repeated, [*key, "salt"], how).drop("salt")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], latest_by: Sequence[str]) -> DataFrame:
@@ -97,3 +116,8 @@ def with_position(rows: DataFrame, group: str, order: str, name: str) -> DataFra
     in_range = F.row_number().over(Window.partitionBy(group, "range_no").orderBy(order))
     position = F.col("start") + in_range - 1
     return ranges.join(starts, [group, "range_no"]).select(*rows.columns, position.alias(name))
+
+
+def _shuffle_width(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return max(configured, spark.sparkContext.defaultParallelism)

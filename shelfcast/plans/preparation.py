@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import features, feeds
 from shelfcast.operators.panel import build_panel, matching
 from shelfcast.schemas import BENEFIT_COLUMN
+from shelfcast.sources.csv_files import PLAIN_CSV, CsvFormat
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import read_if_complete, replace_table, table_path
 from shelfcast.sources.tables import Folders, RetailTables
@@ -34,12 +35,13 @@ def daily_panel_build(
     data_dir: Folders,
     output_dir: str | None = None,
     benefit_column: str = BENEFIT_COLUMN,
+    csv_format: CsvFormat = PLAIN_CSV,
 ) -> DataFrame:
     """Store the daily panel of all stores, read from CSV files of sales, calendar and prices.
 
     Raw tables that aren't CSV yet are first landed as such in the output's ``raw`` folder.
     """
-    folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir)
+    folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir, csv_format)
     if not tables.path("sales_wide").endswith(".csv"):
         tables = tables.landed_as_csv(f"{folder}/raw")
     panel = build_panel(tables.sales, tables.calendar, tables.prices, benefit_column)

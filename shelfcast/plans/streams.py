@@ -16,7 +16,7 @@ from shelfcast.operators import feeds
 from shelfcast.operators.accuracy import sliding_accuracy
 from shelfcast.operators.ledger import POLICIES, is_scorable, scorable_series
 from shelfcast.operators.panel import series_labels
-from shelfcast.operators.relations import cached, distinct_values, latest_per_key
+from shelfcast.operators.relations import cached, distinct_values, salted_join
 from shelfcast.schemas import SALES_REPORTS, SERIES, SERIES_DAY, SERIES_WEEK, without
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import staged
@@ -60,7 +60,7 @@ def stream_latest_sales(
         reports = _reports(run, tables)
         counts = from_reports.latest_counts(reports)
         latest = _keep_current(run, "latest_sales", counts, SERIES_DAY, month_of("date"), "versions")
-        incomplete = without_copies(feeds.rejected_reports(reports), ["report_id"])
+        incomplete = without_copies(feeds.incomplete_reports(reports), ["report_id"])
         quarantine = AppendedTable(spark, f"{folder}/incomplete_reports", REJECTED)
         run.start("incomplete_reports", incomplete, "append", quarantine.append)
     return latest.read()
@@ -79,11 +79,11 @@ def stream_panel_append(
     calendar, labels = tables.calendar, staged(series_labels(tables.sales))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            quarantine.append(feeds.rejected_reports(batch, calendar, labels), batch_no)
-            dated = feeds.valid_reports(batch).join(calendar, "date")
-            prices = from_reports.prices_of_weeks(tables.prices, distinct_values(dated, "wm_yr_wk"))
-            panel.append(dated.join(labels, SERIES).join(prices, SERIES_WEEK, "left"), batch_no)
+        with cached(batch), cached(feeds.screened_reports(batch, calendar, labels)) as screened:
+            quarantine.append(screened.where(F.isnotnull("reason")), batch_no)
+            valid = screened.where(F.isnull("reason"))
+            prices = from_reports.prices_of_weeks(tables.prices, distinct_values(valid, "wm_yr_wk"))
+            panel.append(salted_join(valid, prices, SERIES_WEEK, "left"), batch_no)
 
     with StreamRun(spark, folder, pace) as run:
         first_sightings = without_copies(_reports(run, tables), ["report_id"])
@@ -135,8 +135,8 @@ def stream_next_day_features(
     features = VersionedTable(spark, f"{folder}/next_day_features", schema, SERIES)
 
     def store(batch: DataFrame, _: int) -> None:
-        candidates = feeds.valid_reports(batch, tables.calendar).unionByName(recent.read())
-        with cached(latest_per_key(candidates, SERIES_DAY, feeds.REPORT_ORDER)) as winners:
+        winners = feeds.winning_reports(batch.unionByName(recent.read()))
+        with cached(winners.join(tables.calendar, "date", "left_semi")) as winners:
             forecast_date = winners.agg(F.date_add(F.max("date"), 1)).first()[0]
             if forecast_date:
                 recent.replace_partitions(from_reports.still_needed(winners, forecast_date))

@@ -1,10 +1,16 @@
 """CSV files with a header line, written and read so that text comes through unchanged."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.schemas import ddl
+from shelfcast.schemas import InputError, ddl
+from shelfcast.session import run_side_by_side
+from shelfcast.sources import folders
 
 # Quotes are doubled, as in RFC 4180, and nothing is trimmed.
 _DIALECT = {
@@ -14,9 +20,26 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# An empty field is null. Spark also reads a quoted "" as null unless it is given some other
-# marker for missing values, so it gets a code point that Unicode reserves for internal use.
-_NO_MARKER = "￿"
+# Spark reads a quoted "" as null unless it is given some other marker for missing values. Where
+# the files have none, it gets a code point that Unicode keeps out of all text.
+_NO_MARKER = chr(0xFFFF)
+
+_HEADERS_AT_ONCE = 32
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How some CSV files differ from the plainest kind.
+
+    ``missing`` is a text, such as ``NA``, that stands for null just as an empty field does. Set
+    ``line_breaks`` if quoted text may span lines; each file is then read by a single task.
+    """
+
+    missing: str | None = None
+    line_breaks: bool = False
+
+
+PLAIN_CSV = CsvFormat()
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -25,23 +48,35 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, type_of: Callable[[str], str], line_breaks: bool = False
+    spark: SparkSession, path: str, type_of: Callable[[str], str], form: CsvFormat = PLAIN_CSV
 ) -> DataFrame:
     """Read CSV by header name, giving each column the type that ``type_of`` declares for it.
 
-    Spark binds a schema by position, so the schema is laid out after the header. A value that
-    doesn't fit its type, such as a malformed date, fails the job, and so does a file whose header
-    differs from the others in its folder. Set ``line_breaks`` if quoted text may span lines; each
-    file is then read by one task.
+    Spark binds a schema by position, so the files are grouped by header and each group gets its
+    own. A value that doesn't fit its type, such as a malformed date, fails the job.
     """
     options = {
         **_DIALECT,
         "mode": "FAILFAST",
-        "nullValue": _NO_MARKER,
+        "nullValue": form.missing or _NO_MARKER,
         "dateFormat": "yyyy-MM-dd",
         "enableDateTimeParsingFallback": False,
-        **({"multiLine": True, "lineSep": "\n"} if line_breaks else {}),
+        **({"multiLine": True, "lineSep": "\n"} if form.line_breaks else {}),
     }
-    header = spark.read.options(**options).csv(path).columns
-    schema = ddl({name: type_of(name) for name in header})
-    return spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
+    parts = [
+        spark.read.options(**options).schema(ddl({n: type_of(n) for n in header})).csv(files)
+        for header, files in _files_by_header(spark, path).items()
+    ]
+    if not parts:
+        raise InputError(f"Can't load {path}: it has no header line")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    files = folders.data_files(spark, path)
+    lines = run_side_by_side(spark, lambda f: folders.first_line(spark, f), files, _HEADERS_AT_ONCE)
+    groups = defaultdict(list)
+    for file, line in zip(files, lines):
+        if line:
+            groups[tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])))].append(file)
+    return groups

@@ -72,6 +72,26 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """List the files that Spark would read at ``path``: itself, or a folder's visible ones."""
+    if is_file(spark, path):
+        return [path]
+    return [f"{path}/{name}" for name in children(spark, path) if not name.startswith(("_", "."))]
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """Read the first line of a UTF-8 text file, which may be compressed. None if it is empty."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        java_io = spark._jvm.java.io
+        return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It must not exist yet."""
     file_system, location = _locate(spark, path)

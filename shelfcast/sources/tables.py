@@ -1,5 +1,6 @@
 """The input tables of the jobs, found by name in one or more folders."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
@@ -11,7 +12,7 @@ from shelfcast import schemas
 from shelfcast.schemas import InputError, Schema
 from shelfcast.session import run_side_by_side
 from shelfcast.sources import folders
-from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources.csv_files import PLAIN_CSV, CsvFormat, read_csv, write_csv
 from shelfcast.sources.parquet import table_path
 
 Folders = str | Sequence[str]
@@ -24,14 +25,15 @@ class RetailTables:
     """Reads ``<name>.parquet`` or ``<name>.csv`` from the first of the folders that has it.
 
     Jobs store forecasts under the names that are read here, so one job's output folder can be
-    listed ahead of the raw data as the next job's input.
+    listed ahead of the raw data as the next job's input. In place of a folder, an entry such as
+    ``day_calendar=/data/days.csv`` points at one table that goes by another name.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: Folders, csv_line_breaks: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: Folders, csv_format: CsvFormat = PLAIN_CSV):
         self.spark = spark
         several = isinstance(data_dir, (list, tuple))
         self.folders = [str(folder).rstrip("/") for folder in (data_dir if several else [data_dir])]
-        self.csv_line_breaks = csv_line_breaks
+        self.csv_format = csv_format
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -90,7 +92,11 @@ class RetailTables:
     def path(self, name: str) -> str:
         """Return where a table lies, or raise an ``InputError`` that says where it was sought."""
         for folder in self.folders:
-            for path in (table_path(folder, name), f"{folder}/{name}.csv"):
+            if pointer := re.fullmatch(r"(\w+)=(.+)", folder):
+                candidates = [pointer[2]] if pointer[1] == name else []
+            else:
+                candidates = [table_path(folder, name), f"{folder}/{name}.csv"]
+            for path in candidates:
                 if folders.exists(self.spark, path):
                     return path
         raise InputError(
@@ -99,11 +105,9 @@ class RetailTables:
 
     def landed_as_csv(self, folder: str) -> "RetailTables":
         """Export sales, calendar and prices as CSV, and return the tables of that folder."""
-        raw = {"sales_wide": "sales", "day_calendar": "calendar", "sell_prices": "prices"}
-        run_side_by_side(
-            self.spark, lambda name: write_csv(getattr(self, raw[name]), f"{folder}/{name}.csv"), raw
-        )
-        return RetailTables(self.spark, folder, csv_line_breaks=True)
+        raw = {"sales_wide": self.sales, "day_calendar": self.calendar, "sell_prices": self.prices}
+        run_side_by_side(self.spark, lambda name: write_csv(raw[name], f"{folder}/{name}.csv"), raw)
+        return RetailTables(self.spark, folder, CsvFormat(line_breaks=True))
 
     def _read(
         self,
@@ -119,7 +123,7 @@ class RetailTables:
         path = self.path(name)
         try:
             if path.endswith(".csv"):
-                table = read_csv(self.spark, path, type_of, self.csv_line_breaks)
+                table = read_csv(self.spark, path, type_of, self.csv_format)
             else:
                 table = self.spark.read.parquet(path)
         except (PySparkException, Py4JJavaError) as error:

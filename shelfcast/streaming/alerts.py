@@ -2,15 +2,15 @@
 
 A stream-stream join without a watermark would hold both feeds in its state for good, with all of
 one series-day's reports in one task. So each batch is joined with a log of the earlier arrivals
-instead, where Parquet statistics skip other dates and adaptive execution splits a hot key.
+instead, where Parquet statistics skip other dates and a hot key can be salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import finite, whole_units
-from shelfcast.operators.feeds import REPORT_FACTS, valid_reports
-from shelfcast.operators.relations import distinct_values
+from shelfcast.operators.feeds import REPORT_FACTS, complete_reports
+from shelfcast.operators.relations import distinct_values, salted_join
 from shelfcast.schemas import SALES_REPORTS, SERIES_DAY, without
 from shelfcast.streaming.runtime import without_copies
 
@@ -20,7 +20,7 @@ ALERTS = {**ARRIVALS, "excess_units": "bigint"}
 
 def arrivals(reports: DataFrame, predictions: DataFrame) -> DataFrame:
     """One stream, without copies, of the reports that could raise an alert and of stock levels."""
-    sold = valid_reports(reports.select("report_id", *REPORT_FACTS)).where(F.col("sales") > 0)
+    sold = complete_reports(reports.select("report_id", *REPORT_FACTS)).where(F.col("sales") > 0)
     level = whole_units("pred_q90").alias("stock_level")
     levels = predictions.where(finite("pred_q90")).select(*SERIES_DAY, level)
     both = sold.unionByName(levels, allowMissingColumns=True)
@@ -37,7 +37,7 @@ def _exceeding(with_reports: DataFrame, with_levels: DataFrame) -> DataFrame:
     reports = with_reports.dropna(subset="report_id").drop("stock_level")
     levels = with_levels.dropna(subset="stock_level").select(*SERIES_DAY, "stock_level")
     return (
-        reports.join(levels, SERIES_DAY)
+        salted_join(reports, levels, SERIES_DAY, "inner")
         .withColumn("excess_units", F.col("sales") - F.col("stock_level"))
         .where(F.col("excess_units") > 0)
     )

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.trailing import LOOKBACK, trailing_features
-from shelfcast.operators.feeds import REPORT_FACTS, REPORT_ORDER, distinct_prices, valid_reports
+from shelfcast.operators.feeds import REPORT_FACTS, REPORT_ORDER, complete_reports, distinct_prices
 from shelfcast.schemas import SERIES, SERIES_DAY, SERIES_WEEK
 from shelfcast.streaming.runtime import without_copies
 
 
 def latest_counts(reports: DataFrame) -> DataFrame:
     """A stream of each series-day's winning report and its number of different reports."""
-    complete = valid_reports(reports.select(*REPORT_FACTS, *REPORT_ORDER))
+    complete = complete_reports(reports.select(*REPORT_FACTS, *REPORT_ORDER))
     winner = F.max(F.struct(*REPORT_ORDER, "sales"))
     return (
         without_copies(complete, ["report_id"])

@@ -15,8 +15,13 @@ from shelfcast.schemas import Schema, ddl
 from shelfcast.session import ship_library
 from shelfcast.sources import folders
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used where the session says nothing else. Counting the state's rows costs a read for every write.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -76,14 +81,15 @@ class StreamRun:
             .foreachBatch(store)
         )
         # A query copies the session's settings as it starts, so the session can be left as it was.
-        unset = self.spark.conf.get(STATE_STORE_SETTING, None) is None
-        if unset:
-            self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        conf = self.spark.conf
+        unset = [setting for setting in STATE_STORE_DEFAULTS if conf.get(setting, None) is None]
         try:
+            for setting in unset:
+                conf.set(setting, STATE_STORE_DEFAULTS[setting])
             self.queries.append(writer.start())
         finally:
-            if unset:
-                self.spark.conf.unset(STATE_STORE_SETTING)
+            for setting in unset:
+                conf.unset(setting)
 
 
 def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,13 +2,11 @@
 
 import contextlib
 import io
-import random
 import re
 
 import pytest
 
 from shelfcast.operators.features import build_features
-from shelfcast.operators.relations import with_position
 from shelfcast.plans import accuracy, audits, backtests, demand, preparation, stocking, what_if
 
 REPORTS = [
@@ -62,12 +60,3 @@ def test_the_baseline_backtest_reads_only_eight_weeks_of_columns(spark, small):
 def test_top_items_are_cut_down_before_they_are_shuffled_by_store(spark, small):
     steps = steps_of(backtests.top_uplift_items(spark, small))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
-
-
-def test_positions_run_on_across_the_ranges_of_a_large_group(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = [("large", n) for n in range(3000)] + [("small", n) for n in range(5)]
-    shuffled = session.createDataFrame(random.Random(0).sample(rows, len(rows)), "kind string, n int")
-    numbered = with_position(shuffled, "kind", "n", "position")
-    assert sorted(numbered.collect()) == [(kind, n, n) for kind, n in rows]
