@@ -23,7 +23,6 @@ from shelfcast.plans import (
 )
 from shelfcast.schemas import InputError
 from shelfcast.session import get_session
-from shelfcast.sources.parquet import replace_table
 
 TOPICS = (
     end_to_end,
@@ -52,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except InputError as error:
         sys.exit(f"shelfcast: {error}")
     if given["save"]:
-        result = replace_table(result, given["save"])
+        result.write.mode("errorifexists").parquet(given["save"])
+        result = result.sparkSession.read.parquet(given["save"])
     result.show(given["show"], truncate=False)
 
 
@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", nargs="+", help="folders to look for the tables in")
-        command.add_argument("--save", metavar="PATH", help="also write the result here as Parquet")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet table for the result")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
         for parameter in _options(job):
             if group := _dataclass_of(parameter):
@@ -110,7 +110,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     else:
         kind = {"type": str if default is None else type(default)}
     hint = None if default is None else f"default: {default}"
-    command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=hint, **kind)
+    flag = "--" + name.replace("_", "-")
+    command.add_argument(flag, default=argparse.SUPPRESS, help=hint, **kind)
 
 
 def _name_and_column(text: str) -> tuple[str, str]:

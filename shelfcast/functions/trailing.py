@@ -26,7 +26,9 @@ def previous(days: int) -> WindowSpec:
     return in_date_order().rowsBetween(-days, -1)
 
 
-def trailing_feature_names(lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> list[str]:
+def trailing_feature_names(
+    lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+) -> list[str]:
     """The columns that ``trailing_features`` defines, in order."""
     statistics = [f"sales_roll_{name}_{n}" for n in windows for name in ("mean", "std", "max")]
     return [*(f"sales_lag_{k}" for k in lags), *statistics]

@@ -75,9 +75,9 @@ def calibration(forecasts: DataFrame, predictions: DataFrame, labels: DataFrame)
 
 def sliding_accuracy(rows: DataFrame, span_days: int = SPAN_DAYS) -> DataFrame:
     """Each store's loss and coverage over every span of consecutive dates. Works on a stream."""
-    sales = F.col("sales")
+    sales, starts = F.col("sales"), F.sequence(F.date_sub("date", span_days - 1), "date")
     return (
-        rows.withColumn("span_start", F.explode(F.sequence(F.date_sub("date", span_days - 1), "date")))
+        rows.withColumn("span_start", F.explode(starts))
         .groupBy("store_id", "span_start")
         .agg(
             F.count("*").alias("n_rows"),

@@ -12,7 +12,8 @@ from shelfcast.schemas import SERIES, SERIES_DAY, SERIES_LABELS, SERIES_WEEK
 
 def raw_input_audit(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per check of the raw tables, with its number of findings."""
-    undated = day_table(sales, calendar).agg(F.count_if(F.isnull("date")).alias("undated_day_columns"))
+    days = day_table(sales, calendar)
+    undated = days.agg(F.count_if(F.isnull("date")).alias("undated_day_columns"))
 
     cells = with_cells(sales).agg(
         F.sum(F.size(F.filter("cells", F.isnull))).alias("null_sales_cells"),

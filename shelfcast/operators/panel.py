@@ -69,7 +69,9 @@ def days_from(dates: dict[str, datetime.date], start: datetime.date, lead: int)
     return list(dates)[max(earlier - lead, 0) :]
 
 
-def series_days(sales: DataFrame, calendar: DataFrame, prices: DataFrame | None = None) -> DataFrame:
+def series_days(
+    sales: DataFrame, calendar: DataFrame, prices: DataFrame | None = None
+) -> DataFrame:
     """One row per series and dated day column, with the calendar and, if given, the price."""
     return _unpivot(sales, day_table(sales, calendar).where(F.isnotnull("date")), prices)
 

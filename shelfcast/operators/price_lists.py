@@ -41,7 +41,7 @@ def parse_price_lists(lines: DataFrame) -> DataFrame:
         .when(~F.col("sell_price").rlike(_PRICE), "bad_price")
     )
     accepted = F.isnull("reason")
-    typed = [F.when(accepted, F.col(name).try_cast(kind)).alias(name) for name, kind in PRICES.items()]
+    typed = [F.when(accepted, F.col(n).try_cast(kind)).alias(n) for n, kind in PRICES.items()]
     return (
         salted_join(lines.where(F.col("line_no") > 1), headers, ["file_id"], "left")
         .withColumn("fields", _fields(F.col("line")))

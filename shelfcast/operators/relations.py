@@ -94,8 +94,8 @@ def with_settings(rows: DataFrame, settings: DataFrame, name: str) -> DataFrame:
     batches = math.ceil(settings.count() / SETTINGS_PER_BATCH)
     batch = F.pmod(F.xxhash64(*settings.columns), F.lit(batches)).alias("settings_batch")
     batched = settings.groupBy(batch).agg(F.collect_list(F.struct(*settings.columns)).alias(name))
-    repeated = rows.withColumn("settings_batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-    return repeated.join(batched, "settings_batch").drop("settings_batch")
+    each_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("settings_batch")
+    return rows.select("*", each_batch).join(batched, "settings_batch").drop("settings_batch")
 
 
 def with_position(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:

@@ -23,7 +23,8 @@ SELECT fold, method, quantile, {_MEAN_LOSS} FROM forecasts GROUP BY ALL"""
 
 PINBALL_LOSS = f"""WITH {SCORABLE}, {POLICY_ROWS},
 members AS (
-    SELECT *, unnest(['all', 'store', 'item']) AS level, unnest(['all', store_id, item_id]) AS member,
+    SELECT *, unnest(['all', 'store', 'item']) AS level,
+        unnest(['all', store_id, item_id]) AS member,
         if(policy = 'q50', 5e-1, 9e-1) AS quantile
     FROM policy_rows
 )

@@ -73,7 +73,8 @@ QUALIFY place <= 10"""
 
 STOCKOUT_RUNS = f"""{ISSUED_LEDGER},
 spells AS (
-    SELECT *, count(*) FILTER (NOT stockout) OVER (PARTITION BY path ORDER BY n) AS spell FROM ledger
+    SELECT *, count(*) FILTER (NOT stockout) OVER (PARTITION BY path ORDER BY n) AS spell
+    FROM ledger
 )
 SELECT store_id, item_id, policy, min(date) AS start_date, max(date) AS end_date, count(*) AS days,
     sum(sales - available) AS lost_units, sum((sales - available) * sell_price) AS lost_revenue

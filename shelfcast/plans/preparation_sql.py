@@ -2,8 +2,8 @@
 
 from shelfcast.plans.shared_sql import HISTORY, TRAILING_FEATURES, WINNERS
 
-_PANEL_COLUMNS = """id, item_id, dept_id, cat_id, store_id, state_id, d, sales::FLOAT AS sales, date,
-    wm_yr_wk, weekday, month, year, event_name_1, event_type_1, snap_ca, sell_price"""
+_PANEL_COLUMNS = """id, item_id, dept_id, cat_id, store_id, state_id, d, sales::FLOAT AS sales,
+    date, wm_yr_wk, weekday, month, year, event_name_1, event_type_1, snap_ca, sell_price"""
 
 _LABELLED = f"""WITH {HISTORY},
 labelled AS (

@@ -11,7 +11,8 @@ outcomes AS (
 
 _PRESCRIBED = f"""WITH RECURSIVE {_FORECASTS},
 ratios AS (
-    SELECT *, margin + (1 - margin) * (annual_holding_rate / 365 + daily_spoilage_rate) AS both_costs,
+    SELECT *,
+        margin + (1 - margin) * (annual_holding_rate / 365 + daily_spoilage_rate) AS both_costs,
         margin / both_costs AS critical_ratio
     FROM cost_scenarios WHERE both_costs <> 0
 ),
@@ -84,7 +85,8 @@ ledger(path, factor, n, closing, in_stock, gain) AS (
         sell_price * (25e-2 * sold - 75e-2 * unsold * (25e-2 / 365 + 1e-2))
     FROM (
         SELECT steps.*, factor,
-            greatest(closing, ceil(pred_q50 + factor * greatest(0, pred_q90 - pred_q50))) AS available,
+            pred_q50 + factor * greatest(0, pred_q90 - pred_q50) AS forecast,
+            greatest(closing, ceil(forecast)) AS available,
             least(available, sales) AS sold, available - sold AS unsold
         FROM ledger JOIN steps ON steps.path = ledger.path AND steps.n = ledger.n + 1
     )

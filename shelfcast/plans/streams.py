@@ -20,7 +20,7 @@ from shelfcast.operators.relations import cached, distinct_values, salted_join
 from shelfcast.schemas import SALES_REPORTS, SERIES, SERIES_DAY, SERIES_WEEK, without
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import staged
-from shelfcast.sources.tables import PREDICTIONS_TABLE, Folders, RetailTables
+from shelfcast.sources.tables import Folders, RetailTables
 from shelfcast.sources.versioned import VersionedTable, month_of
 from shelfcast.streaming import alerts
 from shelfcast.streaming import reports as from_reports
@@ -54,12 +54,15 @@ ENRICHED = {
 def stream_latest_sales(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each series-day's current count in ``latest_sales``, and set incomplete reports aside."""
+    """Keep each series-day's current count in ``latest_sales`` as corrections come in.
+
+    Reports that lack a store, an item, a date or sales go to ``incomplete_reports``.
+    """
     folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir)
     with StreamRun(spark, folder, pace) as run:
         reports = _reports(run, tables)
-        counts = from_reports.latest_counts(reports)
-        latest = _keep_current(run, "latest_sales", counts, SERIES_DAY, month_of("date"), "versions")
+        counts, month = from_reports.latest_counts(reports), month_of("date")
+        latest = _keep_current(run, "latest_sales", counts, SERIES_DAY, month, "versions")
         incomplete = without_copies(feeds.incomplete_reports(reports), ["report_id"])
         quarantine = AppendedTable(spark, f"{folder}/incomplete_reports", REJECTED)
         run.start("incomplete_reports", incomplete, "append", quarantine.append)
@@ -113,7 +116,8 @@ def stream_weekly_store_sales(
     totals = VersionedTable(spark, f"{folder}/weekly_store_sales", schema, ["store_id", week], week)
 
     def store(batch: DataFrame, _: int) -> None:
-        touched = winners.upsert(feeds.winning_reports(batch).join(weeks, "date"), feeds.REPORT_ORDER)
+        dated = feeds.winning_reports(batch).join(weeks, "date")
+        touched = winners.upsert(dated, feeds.REPORT_ORDER)
         totals.replace_partitions(totals_of(touched))
 
     with StreamRun(spark, folder, pace) as run:
@@ -206,13 +210,14 @@ def _reports(run: StreamRun, tables: RetailTables) -> DataFrame:
 
 
 def _predictions(run: StreamRun, tables: RetailTables) -> DataFrame:
-    return run.read(tables.path(PREDICTIONS_TABLE), schemas.PREDICTIONS)
+    return run.read(tables.path("issued_forecasts"), schemas.PREDICTIONS)
 
 
 def _keep_current(
     run: StreamRun, name: str, aggregate: DataFrame, key: list[str], partition: str, counter: str
 ) -> VersionedTable:
     """Upsert a streaming aggregate's changes. Of two rows, that with the higher count is newer."""
-    table = VersionedTable(run.spark, f"{run.folder}/{name}", dict(aggregate.dtypes), key, partition)
+    schema = dict(aggregate.dtypes)
+    table = VersionedTable(run.spark, f"{run.folder}/{name}", schema, key, partition)
     run.start(name, aggregate, "update", lambda changed, _: table.upsert(changed, [counter]))
     return table

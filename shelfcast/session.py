@@ -13,15 +13,21 @@ from pyspark.sql import SparkSession
 
 from shelfcast.sources import folders
 
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording each column expression's Python call site doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Sizing is left to ``spark-submit`` or to ``settings``."""
-    builder = SparkSession.builder.appName("shelfcast").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("shelfcast").config(map=DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,7 +48,9 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
-def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable, width: int = 4) -> list:
+def run_side_by_side(
+    spark: SparkSession, action: Callable, items: Iterable, width: int = 4
+) -> list:
     """Call ``action`` on each item, a few at a time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(width) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

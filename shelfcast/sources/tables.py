@@ -17,16 +17,18 @@ from shelfcast.sources.parquet import table_path
 
 Folders = str | Sequence[str]
 
-PREDICTIONS_TABLE = "issued_forecasts"
-QUANTILES_TABLE = "forecast_quantiles"
+# The forecasts that the jobs here store. Where present, they stand in for the outside feeds.
+PREDICTIONS_TABLE = "predictions"
+QUANTILES_TABLE = "predicted_quantiles"
+_STAND_INS = {"issued_forecasts": [PREDICTIONS_TABLE], "forecast_quantiles": [QUANTILES_TABLE]}
 
 
 class RetailTables:
     """Reads ``<name>.parquet`` or ``<name>.csv`` from the first of the folders that has it.
 
-    Jobs store forecasts under the names that are read here, so one job's output folder can be
-    listed ahead of the raw data as the next job's input. In place of a folder, an entry such as
-    ``day_calendar=/data/days.csv`` points at one table that goes by another name.
+    List a forecasting job's output folder ahead of the raw data, and its forecasts are the ones
+    that the next job reads. In place of a folder, an entry such as ``day_calendar=/data/days.csv``
+    points at one table that goes by another name.
     """
 
     def __init__(self, spark: SparkSession, data_dir: Folders, csv_format: CsvFormat = PLAIN_CSV):
@@ -54,20 +56,19 @@ class RetailTables:
     def predictions(self) -> DataFrame:
         """Demand, price and one forecast column per quantile, for each series-day."""
         required = [name for name in schemas.PREDICTIONS if name != "id"]
-        return self._read(PREDICTIONS_TABLE, schemas.PREDICTIONS, required)
+        return self._read("issued_forecasts", schemas.PREDICTIONS, required)
 
     def predictions_with(self, forecasts: Iterable[str]) -> DataFrame:
         """The predictions, which must have these forecast columns in place of the usual two."""
         forecast_types = dict.fromkeys(forecasts, "double")
         required = [*schemas.SERIES_DAY, "sales", "sell_price", *forecast_types]
-        return self._read(PREDICTIONS_TABLE, {**forecast_types, **schemas.PREDICTIONS}, required)
+        return self._read("issued_forecasts", {**forecast_types, **schemas.PREDICTIONS}, required)
 
     @cached_property
     def quantile_forecasts(self) -> DataFrame:
         """One forecast per series-day and quantile."""
-        return self._read(QUANTILES_TABLE, schemas.QUANTILE_FORECASTS).select(
-            *schemas.QUANTILE_FORECASTS
-        )
+        schema = schemas.QUANTILE_FORECASTS
+        return self._read("forecast_quantiles", schema).select(*schema)
 
     @cached_property
     def scenarios(self) -> DataFrame:
@@ -95,7 +96,8 @@ class RetailTables:
             if pointer := re.fullmatch(r"(\w+)=(.+)", folder):
                 candidates = [pointer[2]] if pointer[1] == name else []
             else:
-                candidates = [table_path(folder, name), f"{folder}/{name}.csv"]
+                names = [*_STAND_INS.get(name, []), name]
+                candidates = [*(table_path(folder, each) for each in names), f"{folder}/{name}.csv"]
             for path in candidates:
                 if folders.exists(self.spark, path):
                     return path

@@ -4,7 +4,9 @@ Reports arrive weeks late and must still count, so there are no watermarks: no r
 late. What has to be remembered for that lies on disk, in RocksDB or in the stored tables.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,6 +24,7 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_changing_settings = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -80,16 +83,8 @@ class StreamRun:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(store)
         )
-        # A query copies the session's settings as it starts, so the session can be left as it was.
-        conf = self.spark.conf
-        unset = [setting for setting in STATE_STORE_DEFAULTS if conf.get(setting, None) is None]
-        try:
-            for setting in unset:
-                conf.set(setting, STATE_STORE_DEFAULTS[setting])
+        with _state_store_defaults(self.spark):
             self.queries.append(writer.start())
-        finally:
-            for setting in unset:
-                conf.unset(setting)
 
 
 def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,6 +97,20 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(_distinct_per_batch, stream.schema).dropDuplicates(list(key))
 
 
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back right after."""
+    with _changing_settings:
+        unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(batch.column_names, use_threads=False)

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from shelfcast import cli
@@ -15,8 +17,8 @@ def test_every_job_has_help(name, capsys):
 
 
 def test_options_reach_the_job(spark, awkward, tmp_path):
-    saved = f"{tmp_path}/scores"
-    cli.main(["what_if_item_scorecard", awkward, "--margin", "0.4", "--item", "NA", "--save", saved])
+    saved, options = f"{tmp_path}/scores", ["--margin", "0.4", "--item", "NA"]
+    cli.main(["what_if_item_scorecard", awkward, *options, "--save", saved])
     expected = what_if.what_if_item_scorecard(spark, awkward, Costs(margin=0.4), "NA")
     assert_same_rows(spark.read.parquet(saved), expected)
 
@@ -24,8 +26,8 @@ def test_options_reach_the_job(spark, awkward, tmp_path):
 def test_one_jobs_output_folder_is_the_next_ones_input(spark, awkward, tmp_path, capsys):
     cli.main(["trailing_quantile_forecast", awkward, "--output-dir", str(tmp_path), "--show", "0"])
     cli.main(["backtest_report", str(tmp_path), "--policies", "bold=pred_q90", "pred_q50"])
-    rows = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
-    assert rows[-3:] == ["policy", "bold", "pred_q50"]
+    first_cells = re.findall(r"^\|(\w+)", capsys.readouterr().out, re.MULTILINE)
+    assert first_cells[-3:] == ["policy", "bold", "pred_q50"]
 
 
 def test_a_missing_table_ends_with_a_message_and_no_trace(spark, tmp_path):

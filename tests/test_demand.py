@@ -18,7 +18,7 @@ def folder(request):
 
 def series_days_of(spark, series: dict):
     """From lists of (price, sales) per (department, item)."""
-    rows = [("CA_1", f"{d}/{i}", d, float(p), s) for (d, i), days in series.items() for p, s in days]
+    rows = [("S", f"{d}/{i}", d, float(p), s) for (d, i), days in series.items() for p, s in days]
     schema = "store_id string, item_id string, dept_id string, sell_price double, sales int"
     return spark.createDataFrame(rows, schema)
 

@@ -14,6 +14,7 @@ from shelfcast.plans import backtests_sql, forecasts, preparation, stocking
 from shelfcast.plans.end_to_end import raw_to_backtest_run
 from shelfcast.plans.shared_sql import HISTORY, WINNERS
 from shelfcast.schemas import SERIES, SERIES_DAY
+from shelfcast.session import run_side_by_side
 from tests.support import tables as build
 from tests.support.awkward import HISTORY_DAYS, awkward_tables
 from tests.support.compare import assert_same_rows, run_sql
@@ -199,8 +200,8 @@ def test_a_period_with_no_history_has_null_forecasts(spark, tmp_path):
 
 @pytest.mark.parametrize("name", forecasts.__all__)
 def test_awkward_and_empty_tables_are_borne(spark, awkward, empty, name):
-    job = getattr(forecasts, name)
-    result, nothing = job(spark, awkward, settings=BRIEF), job(spark, empty, settings=BRIEF)
+    job = functools.partial(getattr(forecasts, name), spark, settings=BRIEF)
+    result, nothing = run_side_by_side(spark, job, [awkward, empty])
     numbers = result.drop("sales", "elasticity").toPandas().select_dtypes("number")
     assert len(numbers) and np.isfinite(numbers).all(axis=None)
     assert nothing.isEmpty() and nothing.dtypes == result.dtypes
@@ -220,8 +221,8 @@ class TestWholeRun:
         result = raw_to_backtest_run(spark, small, tmp_path)
         rows = matched(result.toPandas(), feature_rows(small).query("period == 0").dropna())
         assert_beats_a_constant(rows, training_rows(small))
-        shutil.copytree(*(f"{tmp_path}/{side}issued_forecasts.parquet" for side in ("", "check/")))
-        replayed = run_sql(tmp_path / "check", backtests_sql.BACKTEST_TABLE_BUILD)
+        shutil.copytree(tmp_path / "predictions.parquet", tmp_path / "sql/issued_forecasts.parquet")
+        replayed = run_sql(tmp_path / "sql", backtests_sql.BACKTEST_TABLE_BUILD)
         assert_same_rows(result, replayed.select(result.columns))
 
     def test_it_restarts_at_the_first_unfinished_stage(self, spark, awkward, tmp_path, caplog):

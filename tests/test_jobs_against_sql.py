@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from shelfcast.session import run_side_by_side
 from tests.support.compare import assert_same_rows, run_sql
 
 TOPICS = [
@@ -29,8 +30,12 @@ def jobs_with_sql():
                 yield pytest.param(job, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 @pytest.mark.parametrize(("job", "statement"), list(jobs_with_sql()))
-def test_job_returns_what_its_sql_states(spark, request, job, statement, dataset):
-    folder = request.getfixturevalue(dataset)
-    assert_same_rows(job(spark, folder), run_sql(folder, statement))
+def test_job_returns_what_its_sql_states(spark, small, awkward, empty, job, statement):
+    def compare(folder: str) -> None:
+        try:
+            assert_same_rows(job(spark, folder), run_sql(folder, statement))
+        except AssertionError as difference:
+            raise AssertionError(f"On the tables in {folder}: {difference}") from difference
+
+    run_side_by_side(spark, compare, [small, awkward, empty])

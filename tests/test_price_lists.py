@@ -100,6 +100,6 @@ def test_loading_again_adds_only_the_new_files(spark, tmp_path):
 
 def test_every_sample_line_gets_one_verdict(spark, small):
     result = price_csv_ingest(spark, small)
-    lines = run_sql(small, "SELECT DISTINCT file_id, line_no FROM price_csv_lines WHERE line_no > 1")
+    lines = run_sql(small, "SELECT DISTINCT * FROM price_csv_lines WHERE line_no > 1")
     assert result.count() == len(lines)
     assert 0.5 * len(lines) < result.where("accepted").count() < len(lines)

@@ -128,7 +128,9 @@ class TestVersionedTable:
         self.upsert(table, (2, 1, "after"))
         assert sorted(table.read().collect()) == [(1, 1, "before"), (2, 1, "after")]
 
-    def test_only_superseded_versions_of_the_same_run_are_removed(self, table, tmp_path, monkeypatch):
+    def test_only_superseded_versions_of_the_same_run_are_removed(
+        self, table, tmp_path, monkeypatch
+    ):
         monkeypatch.setattr(versioned, "VERSIONS_KEPT", 1)
         self.upsert(table, (1, 0, "of an earlier run"))
         table = VersionedTable(table.spark, table.path, table.schema, table.key, table.partition)
