@@ -68,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
         for parameter in _options(job):
             if group := _dataclass_of(parameter):
-                for field in dataclasses.fields(group):
-                    _add_option(command, field.name, field.default)
+                for option, default in dataclasses.asdict(parameter.default or group()).items():
+                    _add_option(command, option, default)
             else:
                 _add_option(command, parameter.name, parameter.default)
     return parser
@@ -82,7 +82,7 @@ def _job_arguments(job: Callable, given: Mapping) -> dict:
         if group := _dataclass_of(parameter):
             fields = {f.name: given[f.name] for f in dataclasses.fields(group) if f.name in given}
             if fields:
-                arguments[name] = group(**fields)
+                arguments[name] = dataclasses.replace(parameter.default or group(), **fields)
         elif name in given:
             is_mapping = isinstance(parameter.default, Mapping)
             arguments[name] = dict(given[name]) if is_mapping else given[name]

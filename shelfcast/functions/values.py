@@ -42,3 +42,11 @@ def whole_units(forecast: Column | str) -> Column:
 def without_noise(value: Column) -> Column:
     """The value, or exactly zero if it differs from zero only by rounding noise."""
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
+
+
+def hashed_fraction(*key: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever a task is run again.
+
+    It has 24 bits, so a float holds it exactly.
+    """
+    return F.pmod(F.xxhash64(*key), F.lit(2**24)) / 2**24

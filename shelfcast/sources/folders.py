@@ -7,6 +7,7 @@ store.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,15 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shelfcast-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """Create a work folder that is removed again when the application ends."""
+    folder = new_work_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Return the folder that the caller chose, or else a new work folder."""
     return str(chosen).rstrip("/") if chosen else new_work_folder(spark)
@@ -72,11 +82,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """List the files that Spark would read at ``path``: itself, or a folder's visible ones."""
-    if is_file(spark, path):
-        return [path]
-    return [f"{path}/{name}" for name in children(spark, path) if not name.startswith(("_", "."))]
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield the files with data at ``path``: itself, or those in a folder that aren't hidden."""
+    file_system, location = _locate(spark, path)
+    for entry in file_system.listStatus(location):
+        if entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+            yield entry.getPath().toString()
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
