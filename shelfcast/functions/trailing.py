@@ -1,4 +1,4 @@
-"""Window expressions over the days that precede each series-day.
+"""Expressions over the days that precede each series-day.
 
 They count rows, so they expect one row per series and day. A day's own sales never enter. A
 window holds one series, whose length the calendar bounds, however large its store is.
@@ -29,29 +29,23 @@ def previous(days: int) -> WindowSpec:
 def trailing_feature_names(
     lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> list[str]:
-    """The columns that ``trailing_features`` defines, in order."""
+    """The lags of sales, and their mean, sample deviation and maximum over each window."""
     statistics = [f"sales_roll_{name}_{n}" for n in windows for name in ("mean", "std", "max")]
     return [*(f"sales_lag_{k}" for k in lags), *statistics]
 
 
-def trailing_features(
-    lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
-) -> dict[str, Column]:
-    """Lagged sales, and their mean, sample deviation and maximum over each window.
+def sales_before(days: int) -> Column:
+    """The series' sales that many rows earlier."""
+    return F.expr(f"lag(sales, {days}) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY date)")
+
+
+def statistics_across(columns: Sequence[str]) -> list[Column]:
+    """The mean, sample deviation and maximum of some columns. All are null if any column is.
 
-    A statistic is null unless every day of its window has sales. All share one sort.
+    The sums behind the deviation are exact for whole units up to millions a day.
     """
-    lagged = [F.lag("sales", k).over(in_date_order()) for k in lags]
-    statistics = [statistic for n in windows for statistic in _statistics(n)]
-    return dict(zip(trailing_feature_names(lags, windows), lagged + statistics))
-
-
-def _statistics(days: int) -> list[Column]:
-    # Spark re-aggregates a sliding frame for every row, and plain sums do that in less than half
-    # the time of stddev_samp. They are exact for whole units up to millions a day.
-    frame, sales = previous(days), F.col("sales").cast("double")
-    total, squares = F.sum(sales).over(frame), F.sum(sales * sales).over(frame)
-    variance = F.greatest(days * squares - total * total, F.lit(0.0)) / max(days * (days - 1), 1)
-    complete = F.count("sales").over(frame) == days
-    values = [total / days, F.sqrt(variance), F.max(sales).over(frame)]
-    return [F.when(complete, value) for value in values]
+    n, values = len(columns), [f"double({name})" for name in columns]
+    total, squares = F.expr(" + ".join(values)), F.expr(" + ".join(f"{v} * {v}" for v in values))
+    variance = F.abs(n * squares - total * total) / max(n * (n - 1), 1)
+    highest = F.expr(f"greatest(null, {', '.join(values)})")
+    return [total / n, F.sqrt(variance), F.when(F.isnotnull(total), highest)]

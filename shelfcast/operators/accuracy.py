@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import QUANTILES, forecast_column, pinball, share
 from shelfcast.functions.values import finite, label, round_up
-from shelfcast.operators.quantiles import with_outcomes
+from shelfcast.operators.quantiles import forecast_curves, with_outcomes
 from shelfcast.operators.relations import at_each_level, one_row_each
-from shelfcast.schemas import SERIES, SERIES_DAY
+from shelfcast.schemas import SERIES
 
 SPAN_DAYS = 7
 
@@ -59,9 +59,9 @@ def calibration(forecasts: DataFrame, predictions: DataFrame, labels: DataFrame)
         "share_covered": sales <= forecast,
         "share_stocked": sales <= round_up(forecast),
     }
-    usable = forecasts.where(finite("forecast")).dropDuplicates([*SERIES_DAY, "quantile"])
     return (
-        with_outcomes(usable, predictions, ["sales"])
+        with_outcomes(forecast_curves(forecasts), predictions, ["sales"])
+        .select(*SERIES, "sales", F.inline("curve"))
         .groupBy(*SERIES, "quantile")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(hit).alias(n) for n, hit in hits.items()))
         .join(labels, SERIES, "left")

@@ -1,11 +1,17 @@
 """Model inputs: trailing sales features, category codes and the split by time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.trailing import LAGS, WINDOWS, trailing_features
+from shelfcast.functions.trailing import (
+    LAGS,
+    WINDOWS,
+    sales_before,
+    statistics_across,
+    trailing_feature_names,
+)
 from shelfcast.functions.values import label, nan_as_null
 from shelfcast.operators.relations import with_position
 from shelfcast.schemas import SALES_IDS, SERIES_DAY
@@ -48,12 +54,31 @@ def build_features(
     return (
         panel.dropna(subset=SERIES_DAY)
         .withColumn("sales", nan_as_null("sales"))
-        .withColumns(trailing_features(lags, windows))
+        .transform(with_trailing_features, lags, windows)
         .dropna(subset=needed)
         .withColumns({name: label(name) for name in LABEL_COLUMNS if name in panel.columns})
     )
 
 
+def with_trailing_features(
+    rows: DataFrame,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+    earlier_sales: Callable[[int], Column] = sales_before,
+) -> DataFrame:
+    """Add the columns of ``trailing_feature_names``, given the sales so many days before each row.
+
+    Spark aggregates a sliding frame anew for every row. Fetching each earlier day once, and adding
+    across the columns in generated code, takes little more than half that time.
+    """
+    earlier = {f"sales_before_{k}": earlier_sales(k) for k in range(1, max(*lags, *windows) + 1)}
+    days = list(earlier)
+    lagged = [F.col(days[k - 1]) for k in lags]
+    statistics = [statistic for n in windows for statistic in statistics_across(days[:n])]
+    features = dict(zip(trailing_feature_names(lags, windows), lagged + statistics))
+    return rows.withColumns(earlier).withColumns(features).drop(*days)
+
+
 def model_inputs(features: DataFrame) -> list[str]:
     """Name the columns of a feature table that a model learns from."""
     return [name for name in features.columns if name not in NOT_INPUTS]
@@ -73,8 +98,8 @@ def split_name() -> Column:
 def code_books(features: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Number each label column's values from 0 in code point order, and count their rows."""
     present = [name for name in columns if name in features.columns]
-    labels = features.unpivot([], present, "column_name", "label")
-    counts = labels.groupBy("column_name", "label").agg(F.count("*").alias("n_rows"))
+    labels = features.groupBy(*present).count().unpivot("count", present, "column_name", "label")
+    counts = labels.groupBy("column_name", "label").agg(F.sum("count").alias("n_rows"))
     coded = with_position(counts, "column_name", "label", "code")
     return coded.select("column_name", "label", "code", "n_rows")
 

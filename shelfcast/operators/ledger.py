@@ -46,10 +46,11 @@ def warn_of_dropped_rows(predictions: DataFrame, policies: Policies = POLICIES)
     return dropped
 
 
-def pack_days(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pack series-days into one row per series. Repeated rows collapse before the shuffle."""
-    days = F.sort_array(F.collect_set(F.struct(*dict.fromkeys(["date", *columns]))))
-    return rows.groupBy(*SERIES).agg(days.alias("days"))
+def pack_days(rows: DataFrame, columns: Sequence[str], has_copies: bool = False) -> DataFrame:
+    """Pack series-days into one row per series. Any copies collapse before the shuffle."""
+    day = F.struct(*dict.fromkeys(["date", *columns]))
+    days = F.collect_set(day) if has_copies else F.collect_list(day)
+    return rows.groupBy(*SERIES).agg(F.sort_array(days).alias("days"))
 
 
 def scorable_series(
@@ -57,7 +58,8 @@ def scorable_series(
 ) -> DataFrame:
     """Pack the scorable predictions, along with any further columns named in ``carry``."""
     _require_predictions(predictions, policies)
-    return pack_days(predictions.where(is_scorable(policies)), [*_numbers(policies), *carry])
+    scorable = predictions.where(is_scorable(policies))
+    return pack_days(scorable, [*_numbers(policies), *carry], has_copies=True)
 
 
 def stock_ledger(

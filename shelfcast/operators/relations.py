@@ -15,6 +15,11 @@ SETTINGS_PER_BATCH = 128
 # A key with fewer rows than this can't hold a task up for long.
 HOT_KEY_ROWS = 50_000
 
+_SHUFFLE_WIDTH_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 def one_row_each(*rows: Mapping[str, object]) -> Column:
     """A generator that turns an input row into the given rows of named columns or constants."""
@@ -63,10 +68,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     hot_keys = [row[0] for row in counts.orderBy(F.desc("count")).take(tasks)]
     if not hot_keys:
         return rows.join(lookup, list(key), how)
-    salts = F.when(code.isin(hot_keys), tasks).otherwise(1)
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    return salted.join(repeated, [*key, "salt"], how).drop("salt")
+    return _join_with_salt(rows, lookup, key, how, F.when(code.isin(hot_keys), tasks).otherwise(1))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], latest_by: Sequence[str]) -> DataFrame:
@@ -84,7 +86,7 @@ def with_settings(rows: DataFrame, settings: DataFrame, name: str) -> DataFrame:
     """Give each row the settings to be tried on it, as an array of structs called ``name``.
 
     A short settings table travels inside the plan as a constant. A longer one is cut into batches
-    that are joined on, and each row then appears once per batch.
+    that are joined on with salt, and each row then appears once per batch.
     """
     head = settings.take(SETTINGS_PER_BATCH + 1)
     if len(head) <= SETTINGS_PER_BATCH:
@@ -92,32 +94,53 @@ def with_settings(rows: DataFrame, settings: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, constant.cast(ArrayType(settings.schema)))
 
     batches = math.ceil(settings.count() / SETTINGS_PER_BATCH)
-    batch = F.pmod(F.xxhash64(*settings.columns), F.lit(batches)).alias("settings_batch")
+    batch = F.pmod(F.xxhash64(*settings.columns), F.lit(batches)).alias("batch_no")
     batched = settings.groupBy(batch).agg(F.collect_list(F.struct(*settings.columns)).alias(name))
-    each_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("settings_batch")
-    return rows.select("*", each_batch).join(batched, "settings_batch").drop("settings_batch")
+    each_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch_no")
+    tasks = F.lit(_shuffle_width(rows.sparkSession))
+    repeated = rows.select("*", each_batch)
+    return _join_with_salt(repeated, batched, ["batch_no"], "inner", tasks).drop("batch_no")
 
 
-def with_position(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
-    """Number each group's rows from 0 in ascending ``order``, however large a group is.
+def with_running_totals(
+    rows: DataFrame, group: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Sum each amount over a group's rows up to and including each one, however large the group.
 
-    The rows are cut into sorted ranges that are numbered independently, each starting where the
-    ones before it end. The ranges come from a sample, so they are checkpointed to pin them down.
+    The rows are cut into sorted ranges that are summed independently, each starting where the ones
+    before it end. The ranges come from a sample, so they are checkpointed to pin them down.
+    ``group`` mustn't be null, and ``order`` must tell a group's rows apart.
     """
     ranges = checkpointed(
-        rows.repartitionByRange(group, order).withColumn("range_no", F.spark_partition_id())
+        rows.repartitionByRange(group, *order).withColumn("range_no", F.spark_partition_id())
     )
-    earlier = Window.partitionBy(group).orderBy("range_no")
+    own_range = [group, "range_no"]
+    before = Window.partitionBy(group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        ranges.groupBy(group, "range_no")
-        .count()
-        .select(group, "range_no", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
+        ranges.groupBy(*own_range)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: F.zeroifnull(F.sum(name).over(before)) for name in amounts})
     )
-    in_range = F.row_number().over(Window.partitionBy(group, "range_no").orderBy(order))
-    position = F.col("start") + in_range - 1
-    return ranges.join(starts, [group, "range_no"]).select(*rows.columns, position.alias(name))
+    so_far = Window.partitionBy(*own_range).orderBy(*order)
+    totals = [(F.col(n) + F.sum(amount).over(so_far)).alias(n) for n, amount in amounts.items()]
+    return ranges.join(starts, own_range).select(*rows.columns, *totals)
+
+
+def with_position(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
+    """Number each group's rows from 0 in ascending ``order``, however large a group is."""
+    counted = with_running_totals(rows, group, [order], {name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) - 1)
+
+
+def _join_with_salt(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, salts: Column
+) -> DataFrame:
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    return salted.join(repeated, [*key, "salt"], how).drop("salt")
 
 
 def _shuffle_width(spark: SparkSession) -> int:
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """As many tasks as the session starts its shuffles with, and at least one per core."""
+    configured = (int(spark.conf.get(name, None) or 1) for name in _SHUFFLE_WIDTH_SETTINGS)
+    return max(*configured, spark.sparkContext.defaultParallelism)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
 from shelfcast.functions.values import without_noise
+from shelfcast.operators.ledger import POLICIES
 from shelfcast.operators.relations import with_settings
 from shelfcast.operators.totals import (
     add_up,
@@ -53,9 +54,14 @@ def cost_grid(spark: SparkSession) -> DataFrame:
 
 def item_scorecard(series: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Compare the two policies for every series under every scenario."""
-    totals = _totals_per_rate(series, scenarios).join(scenarios, RATE)
-    scores = side_by_side(totals, Costs.from_columns())
-    return scores.select("scenario_id", *SERIES, "days", *COMPARISON)
+    trials = with_settings(series, scenarios, "scenarios")
+    at_this_rate = F.filter("scenarios", lambda scenario: scenario[RATE] == F.col(RATE))
+    return (
+        totals_at_rates(trials, F.array_distinct(F.col("scenarios")[RATE]))
+        .select(*SERIES, *POLICIES, F.inline(at_this_rate))
+        .transform(side_by_side, Costs.from_columns())
+        .select("scenario_id", *SERIES, "days", *COMPARISON)
+    )
 
 
 def scenario_report(series: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -88,10 +94,7 @@ def break_even_margin(series: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFr
     )
 
 
-def _totals_per_rate(series: DataFrame, scenarios: DataFrame) -> DataFrame:
-    trials = with_settings(series, scenarios.select(RATE).distinct(), "rates")
-    return totals_at_rates(trials, F.col("rates")[RATE]).drop("rates")
-
-
 def _chain_totals(series: DataFrame, scenarios: DataFrame) -> DataFrame:
-    return scenarios.join(add_up(_totals_per_rate(series, scenarios), [RATE]), RATE, "left")
+    trials = with_settings(series, scenarios.select(RATE).distinct(), "rates")
+    per_rate = add_up(totals_at_rates(trials, F.col("rates")[RATE]), [RATE])
+    return scenarios.join(per_rate, RATE, "left")

@@ -1,6 +1,7 @@
 """CSV files with a header line, written and read so that text comes through unchanged."""
 
 import csv
+import itertools
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,17 +27,23 @@ _NO_MARKER = chr(0xFFFF)
 
 _HEADERS_AT_ONCE = 32
 
+# One split of well compressed Parquet can make gigabytes of CSV, which a single task would read.
+CELLS_PER_FILE = 2_000_000
+
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How some CSV files differ from the plainest kind.
 
     ``missing`` is a text, such as ``NA``, that stands for null just as an empty field does. Set
-    ``line_breaks`` if quoted text may span lines; each file is then read by a single task.
+    ``line_breaks`` if quoted text may span lines; each file is then read by a single task. Set
+    ``same_header`` if a folder's files all order their columns alike, so that only one of them is
+    opened ahead of the job. The tasks then check the others.
     """
 
     missing: str | None = None
     line_breaks: bool = False
+    same_header: bool = False
 
 
 PLAIN_CSV = CsvFormat()
@@ -44,7 +51,8 @@ PLAIN_CSV = CsvFormat()
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Store the rows as a folder of CSV files, each with a header, in place of an earlier one."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows_per_file = CELLS_PER_FILE // len(rows.columns)
+    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(
@@ -58,6 +66,7 @@ def read_csv(
     options = {
         **_DIALECT,
         "mode": "FAILFAST",
+        "enforceSchema": not form.same_header,
         "nullValue": form.missing or _NO_MARKER,
         "dateFormat": "yyyy-MM-dd",
         "enableDateTimeParsingFallback": False,
@@ -65,18 +74,19 @@ def read_csv(
     }
     parts = [
         spark.read.options(**options).schema(ddl({n: type_of(n) for n in header})).csv(files)
-        for header, files in _files_by_header(spark, path).items()
+        for header, files in _files_by_header(spark, path, form.same_header).items()
     ]
     if not parts:
         raise InputError(f"Can't load {path}: it has no header line")
     return reduce(DataFrame.unionByName, parts)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    files = folders.data_files(spark, path)
+def _files_by_header(spark: SparkSession, path: str, same_header: bool) -> dict[tuple, list[str]]:
+    files = list(itertools.islice(folders.data_files(spark, path), 1 if same_header else None))
     lines = run_side_by_side(spark, lambda f: folders.first_line(spark, f), files, _HEADERS_AT_ONCE)
     groups = defaultdict(list)
     for file, line in zip(files, lines):
         if line:
-            groups[tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])))].append(file)
+            header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+            groups[tuple(header)].append(path if same_header else file)
     return groups

@@ -42,12 +42,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table in the shared folder.
+    """Compute the rows once into a table in the shared folder, kept until the application ends.
 
     Unlike a checkpoint, this tells the planner their true size, so a join broadcasts them if they
     are small and shuffles them if they aren't.
     """
-    return replace_table(rows, folders.new_work_folder(rows.sparkSession))
+    return replace_table(rows, folders.new_scratch_folder(rows.sparkSession))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -109,7 +109,7 @@ class RetailTables:
         """Export sales, calendar and prices as CSV, and return the tables of that folder."""
         raw = {"sales_wide": self.sales, "day_calendar": self.calendar, "sell_prices": self.prices}
         run_side_by_side(self.spark, lambda name: write_csv(raw[name], f"{folder}/{name}.csv"), raw)
-        return RetailTables(self.spark, folder, CsvFormat(line_breaks=True))
+        return RetailTables(self.spark, folder, CsvFormat(line_breaks=True, same_header=True))
 
     def _read(
         self,

@@ -2,10 +2,11 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.trailing import LOOKBACK, trailing_features
+from shelfcast.functions.trailing import LOOKBACK
+from shelfcast.operators.features import with_trailing_features
 from shelfcast.operators.feeds import REPORT_FACTS, REPORT_ORDER, complete_reports, distinct_prices
 from shelfcast.schemas import SERIES, SERIES_DAY, SERIES_WEEK
 from shelfcast.streaming.runtime import without_copies
@@ -55,15 +56,14 @@ def still_needed(winners: DataFrame, forecast_date: datetime.date) -> DataFrame:
 
 def features_on(winners: DataFrame, forecast_date: datetime.date) -> DataFrame:
     """Every series' trailing features for one date. A day without a report sold nothing."""
-    day = F.lit(forecast_date)
-    by_date = F.map_from_entries(F.collect_list(F.struct("date", "sales")))
+
+    def reported_before(days: int) -> Column:
+        return F.expr(f"float(zeroifnull(try_element_at(reported, forecast_date - {days})))")
+
     return (
         winners.groupBy(*SERIES)
-        .agg(by_date.alias("reported"))
-        .withColumn("date", F.explode(F.sequence(F.date_sub(day, LOOKBACK), day)))
-        .withColumn("sales", F.zeroifnull(F.try_element_at("reported", "date")).cast("float"))
-        .withColumns(trailing_features())
-        .where(F.col("date") == day)
-        .drop("reported", "sales")
-        .withColumnRenamed("date", "forecast_date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "sales"))).alias("reported"))
+        .withColumn("forecast_date", F.lit(forecast_date))
+        .transform(with_trailing_features, earlier_sales=reported_before)
+        .drop("reported")
     )
