@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import QUANTILES, forecast_column, pinball, share
+from shelfcast.functions.trailing import sales_before
 from shelfcast.functions.values import finite, label, round_up
 from shelfcast.operators.quantiles import forecast_curves, with_outcomes
 from shelfcast.operators.relations import at_each_level, one_row_each
@@ -29,6 +30,50 @@ def pinball_by_level(rows: DataFrame, quantiles: Sequence[float] = QUANTILES) ->
     )
 
 
+def scaled_pinball(
+    rows: DataFrame, series_days: DataFrame, quantiles: Sequence[float] = QUANTILES
+) -> DataFrame:
+    """Pinball loss in each series' own scale, for the chain, each store and each category.
+
+    Plain loss is mostly that of the fast movers. Here a series' mean loss is divided by the mean
+    change between its consecutive priced days in the history (Hyndman and Koehler, 2006), so that
+    assortments can be compared. ``weighted_loss`` weighs the series by their revenue on those days.
+    A series without history, or whose sales never changed, has no scale and is only counted.
+    """
+    sales = F.col("sales").cast("double")
+    history = (
+        series_days.where(finite("sales", "sell_price"))
+        .withColumn("change", F.abs(sales - sales_before(1)))
+        .groupBy(*SERIES)
+        .agg(
+            F.max("cat_id").alias("cat_id"),
+            F.nullifzero(F.avg("change")).alias("scale"),
+            F.greatest(F.sum(sales * F.col("sell_price")), F.lit(0.0)).alias("revenue"),
+        )
+    )
+    losses = [F.avg(pinball(sales, F.col(forecast_column(q)), q)) for q in quantiles]
+    scaled = [
+        {"quantile": q, "loss": F.col("losses")[i] / F.col("scale")}
+        for i, q in enumerate(quantiles)
+    ]
+    weight = F.when(F.isnotnull("scale"), F.col("revenue"))
+    return (
+        rows.groupBy(*SERIES)
+        .agg(F.array(*losses).alias("losses"))
+        .join(history, SERIES, "left")
+        .withColumn("cat_id", label("cat_id"))
+        .select("*", at_each_level({"store": "store_id", "category": "cat_id"}))
+        .select("*", one_row_each(*scaled))
+        .groupBy("level", "member", "quantile")
+        .agg(
+            F.count("*").alias("n_series"),
+            F.count("scale").alias("scaled_series"),
+            F.avg("loss").alias("scaled_loss"),
+            F.try_divide(F.sum(weight * F.col("loss")), F.sum(weight)).alias("weighted_loss"),
+        )
+    )
+
+
 def residual_offsets(rows: DataFrame, quantiles: Sequence[float] = QUANTILES) -> DataFrame:
     """Per store, the shift that would make each forecast cover demand as often as it claims.
 

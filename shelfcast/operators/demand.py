@@ -1,18 +1,23 @@
-"""What the sales history says about demand: events, benefit days, typical levels and range."""
+"""What the sales history says about demand: what lifts it, what hides it, its level and range."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.trailing import LOOKBACK, previous
-from shelfcast.functions.values import label
+from shelfcast.functions.costs import DEFAULT_COSTS, Costs
+from shelfcast.functions.trailing import LOOKBACK, in_date_order, previous
+from shelfcast.functions.values import finite, label
 from shelfcast.operators.relations import at_each_level
-from shelfcast.schemas import BENEFIT_PREFIX, SERIES
+from shelfcast.schemas import BENEFIT_PREFIX, SERIES, SERIES_WEEK
 
 # A baseline of no more units than this is too small to divide by.
 LEAST_BASELINE = 1e-6
 
+# A price this many percent below the highest of that many earlier weeks is a promotion.
+LEAST_DISCOUNT_PCT = 5
+REGULAR_PRICE_WEEKS = 8
+
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -59,6 +64,75 @@ def benefit_day_lift(series_days: DataFrame, schedules: Mapping[str, str]) -> Da
     )
 
 
+def promotion_lift(series_days: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
+    """Per department and depth of discount, what price cuts sold and whether they paid.
+
+    A week's regular price is the highest of its series' eight priced weeks before, and its baseline
+    is the daily sales of those among them that had no promotion. ``discount_pct`` is the cut,
+    rounded down to a multiple of 5. ``extra_margin`` is the gross margin earned less that of the
+    baseline at the regular price, which is also the price that goods are costed from.
+    """
+    weeks = (
+        series_days.where(finite("sales", "sell_price") & (F.col("sell_price") > 0))
+        .groupBy(*SERIES_WEEK, label("dept_id"), "sell_price")
+        .agg(F.count("*").alias("days"), F.sum("sales").alias("units"))
+    )
+    before = Window.partitionBy(*SERIES).orderBy("wm_yr_wk").rowsBetween(-REGULAR_PRICE_WEEKS, -1)
+    price, regular, cut = F.col("sell_price"), F.col("regular_price"), F.col("cut_pct")
+    usual_units, usual_days = (
+        F.sum(F.when(cut < LEAST_DISCOUNT_PCT, F.col(n))).over(before) for n in ("units", "days")
+    )
+    units, baseline = F.col("units"), F.col("baseline_units")
+    extra_margin = units * (price - costs.unit_cost(regular)) - baseline * regular * costs.margin
+    return (
+        weeks.withColumn("regular_price", F.greatest(price, F.max(price).over(before)))
+        .withColumn("cut_pct", F.round(100 * (1 - price / regular)).cast("int"))
+        .withColumn("baseline_units", F.col("days") * usual_units / usual_days)
+        .where((cut >= LEAST_DISCOUNT_PCT) & F.isnotnull(baseline))
+        .groupBy("dept_id", (cut - cut % LEAST_DISCOUNT_PCT).alias("discount_pct"))
+        .agg(
+            F.count("*").alias("item_weeks"),
+            F.sum(units).alias("units"),
+            F.sum(baseline).alias("baseline_units"),
+            F.sum(extra_margin).alias("extra_margin"),
+        )
+        .withColumn("lift", F.when(baseline > LEAST_BASELINE, units / baseline))
+    )
+
+
+def suspected_stockouts(series_days: DataFrame, max_chance: float = 1e-4) -> DataFrame:
+    """The spells of priced days without a sale that are too long to be chance.
+
+    Sales only show demand while there is stock, so these spells teach a model too little demand.
+    ``chance`` is that of so many blank days in a row, going by the share of blank days among the 28
+    before the spell, with one of each kind added. Those days' mean also gives ``missed_units``.
+    """
+    sales, history = F.col("sales"), previous(LOOKBACK)
+    blank = sales.eqNullSafe(0) & F.isnotnull("sell_price")
+    other_days_so_far = F.count_if(~blank).over(in_date_order())
+    before = F.struct(
+        F.count(sales).over(history).alias("days"),
+        F.count_if(sales == 0).over(history).alias("blank_days"),
+        F.sum(sales).over(history).alias("units"),
+    )
+    chance = ((F.col("before.blank_days") + 1) / (LOOKBACK + 2)) ** F.col("days")
+    missed_units = F.col("days") * F.col("before.units") / LOOKBACK
+    return (
+        series_days.withColumns({"before": before, "spell": other_days_so_far})
+        .where(blank)
+        .groupBy(*SERIES, "spell")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").alias("days"),
+            F.min_by("before", "date").alias("before"),
+        )
+        .where((F.col("before.days") == LOOKBACK) & (missed_units > 0) & (chance < max_chance))
+        .withColumns({"chance": chance, "missed_units": missed_units})
+        .drop("spell", "before")
+    )
+
+
 def demand_quantiles(series_days: DataFrame) -> DataFrame:
     """Estimated daily sales quantiles of priced days, per store, department and weekday."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -18,6 +18,7 @@ from shelfcast.schemas import SALES_IDS, SERIES_DAY
 from shelfcast.sources.parquet import staged
 
 PERIOD_DAYS = 28
+HOLDOUT = 0
 
 # Columns that name things. Null in them is a label of its own, 'unknown'.
 LABEL_COLUMNS = (
@@ -92,7 +93,7 @@ def with_fold(rows: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
 
 def split_name() -> Column:
     """``'holdout'`` on the rows of fold 0 and ``'train'`` on the earlier ones."""
-    return F.when(F.col("fold") == 0, "holdout").otherwise("train").alias("split")
+    return F.when(F.col("fold") == HOLDOUT, "holdout").otherwise("train").alias("split")
 
 
 def code_books(features: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:

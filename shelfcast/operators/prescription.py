@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
 from shelfcast.functions.stock import totals_by_spoilage
 from shelfcast.functions.values import finite, whole_units
-from shelfcast.operators.ledger import pack_days
+from shelfcast.operators.ledger import pack_days, scorable_series
 from shelfcast.operators.quantiles import forecast_curves, with_outcomes
 from shelfcast.operators.relations import with_settings
-from shelfcast.operators.totals import outcome, summed
+from shelfcast.operators.totals import outcome, series_totals, summed
 from shelfcast.schemas import SERIES, SERIES_DAY, SERIES_WEEK
 
 
@@ -79,6 +79,27 @@ def prescribed_backtest(
     )
 
 
+def purchase_orders(
+    coming: DataFrame, past: DataFrame, forecast: str, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
+    """The whole units to buy for the ``coming`` rows, so as to stock up to their ``forecast``.
+
+    ``on_hand`` is what the same policy has left on the shelf after the ``past`` rows.
+    """
+    policy = {"shelf": forecast}
+    shelves = series_totals(scorable_series(past, policy), policy, costs)
+    on_hand = F.zeroifnull("shelf.closing_stock")
+    order_qty = whole_units(whole_units(forecast) - on_hand)
+    return coming.join(shelves, SERIES, "left").select(
+        *SERIES_DAY,
+        F.col(forecast).alias("forecast"),
+        whole_units(forecast).alias("stock_level"),
+        on_hand.alias("on_hand"),
+        order_qty.alias("order_qty"),
+        (order_qty * costs.unit_cost(F.col("sell_price"))).alias("order_cost"),
+    )
+
+
 def safety_stock_value(predictions: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Per store and day, the units that ``q90`` stocks on top of ``q50``, and what they cost."""
     base = whole_units("pred_q50")

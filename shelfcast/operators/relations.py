@@ -114,8 +114,8 @@ def with_running_totals(
     ranges = checkpointed(
         rows.repartitionByRange(group, *order).withColumn("range_no", F.spark_partition_id())
     )
-    own_range = [group, "range_no"]
-    before = Window.partitionBy(group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    own_range, in_order = [group, "range_no"], Window.partitionBy(group).orderBy("range_no")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranges.groupBy(*own_range)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))

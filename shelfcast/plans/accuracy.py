@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import accuracy, baselines, quantiles
 from shelfcast.operators.ledger import scorable_rows
 from shelfcast.operators.panel import series_labels
-from shelfcast.plans.preparation import raw_panel
+from shelfcast.plans.preparation import priced_history, raw_panel
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import replace_table, table_path
 from shelfcast.sources.tables import PREDICTIONS_TABLE, Folders, RetailTables
@@ -14,6 +14,7 @@ __all__ = [
     "trailing_quantile_forecast",
     "rolling_origin_loss",
     "pinball_loss",
+    "scaled_pinball_loss",
     "approx_residual_offsets",
     "quantile_calibration",
     "quantile_crossing_repair",
@@ -38,6 +39,12 @@ def pinball_loss(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return accuracy.pinball_by_level(scorable_rows(RetailTables(spark, data_dir).predictions))
 
 
+def scaled_pinball_loss(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Measure pinball loss in each series' own scale, so that slow and fast movers compare."""
+    rows = scorable_rows(RetailTables(spark, data_dir).predictions)
+    return accuracy.scaled_pinball(rows, priced_history(spark, data_dir))
+
+
 def approx_residual_offsets(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate the shift that would make each store's forecasts cover what they claim to."""
     return accuracy.residual_offsets(scorable_rows(RetailTables(spark, data_dir).predictions))

@@ -30,6 +30,31 @@ members AS (
 )
 SELECT level, member, quantile, {_MEAN_LOSS} FROM members GROUP BY ALL"""
 
+SCALED_PINBALL_LOSS = f"""WITH {HISTORY}, {SCORABLE}, {POLICY_ROWS},
+changes AS (
+    SELECT *, abs(sales::DOUBLE - lag(sales) OVER series) AS change
+    FROM series_days WHERE sales IS NOT NULL AND isfinite(sell_price)
+    WINDOW series AS (PARTITION BY store_id, item_id ORDER BY date)
+),
+scales AS (
+    SELECT store_id, item_id, max(cat_id) AS category, nullif(avg(change), 0) AS scale,
+        if(scale IS NULL, NULL, greatest(sum(sales * sell_price), 0)) AS weight
+    FROM changes GROUP BY 1, 2
+),
+losses AS (
+    SELECT store_id, item_id, quantile, {_MEAN_LOSS}
+    FROM (SELECT *, if(policy = 'q50', 5e-1, 9e-1) AS quantile FROM policy_rows) GROUP BY ALL
+),
+members AS (
+    SELECT *, unnest(['all', 'store', 'category']) AS level,
+        unnest(['all', store_id, coalesce(category, 'unknown')]) AS member
+    FROM losses LEFT JOIN scales USING (store_id, item_id)
+)
+SELECT level, member, quantile, count(*) AS n_series, count(scale) AS scaled_series,
+    avg(loss / scale) AS scaled_loss,
+    sum(weight * loss / scale) / nullif(sum(weight), 0) AS weighted_loss
+FROM members GROUP BY ALL"""
+
 QUANTILE_CALIBRATION = """
 SELECT coalesce(dept_id, 'unknown') AS dept_id, quantile, count(*) AS n_rows,
     avg((sales < forecast)::INT) AS share_below, avg((sales <= forecast)::INT) AS share_covered,

@@ -1,15 +1,20 @@
 """Jobs that check the inputs and account for the rows that the other jobs leave out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.trailing import trailing_feature_names
 from shelfcast.operators import audits
+from shelfcast.operators.drift import distribution_shift
+from shelfcast.operators.features import HOLDOUT, with_fold
 from shelfcast.operators.panel import series_days
-from shelfcast.plans.preparation import raw_panel
+from shelfcast.plans.preparation import raw_panel, stored_features
 from shelfcast.sources.tables import Folders, RetailTables
 
 __all__ = [
     "raw_input_audit",
     "feature_row_audit",
+    "feature_drift",
     "unpriced_sales_weeks",
     "scorable_row_audit",
     "scorable_items",
@@ -27,6 +32,15 @@ def feature_row_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return audits.feature_row_audit(raw_panel(spark, data_dir))
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+) -> DataFrame:
+    """Measure how far price and sales features of the last 28 days have moved from the earlier."""
+    rows = with_fold(stored_features(spark, data_dir, output_dir))
+    inputs = ["sell_price", *trailing_feature_names()]
+    return distribution_shift(rows, inputs, F.col("fold") == HOLDOUT)
+
+
 def unpriced_sales_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the weeks in which an item sold without a price: training never sees those sales."""
     tables = RetailTables(spark, data_dir)

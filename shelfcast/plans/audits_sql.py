@@ -1,6 +1,6 @@
 """What the jobs in ``audits`` return, in SQL."""
 
-from shelfcast.plans.shared_sql import HISTORY, SCORABLE
+from shelfcast.plans.shared_sql import HISTORY, SCORABLE, TRAILING_FEATURES
 
 RAW_INPUT_AUDIT = f"""WITH {HISTORY}
 SELECT 'undated_day_columns' AS check_name, count(*) AS findings
@@ -38,6 +38,23 @@ SELECT store_id, count(*) AS panel_rows,
     count(*) FILTER (fate = 'kept') AS kept_rows
 FROM fates GROUP BY store_id"""
 
+FEATURE_DRIFT = f"""WITH {HISTORY},
+inputs AS (SELECT fold = 0 AS late, sell_price, {TRAILING_FEATURES} FROM feature_rows),
+rounded AS (
+    SELECT input, late, round_even(number * 1e4, 0) / 1e4 AS value
+    FROM inputs UNPIVOT (number FOR input IN (COLUMNS(* EXCLUDE (late)))) WHERE isfinite(number)
+),
+gaps AS (
+    SELECT *, abs(
+        sum(late::INT) OVER up_to / nullif(sum(late::INT) OVER whole, 0)
+        - sum((NOT late)::INT) OVER up_to / nullif(sum((NOT late)::INT) OVER whole, 0)) AS gap
+    FROM rounded WINDOW whole AS (PARTITION BY input), up_to AS (PARTITION BY input ORDER BY value)
+)
+SELECT input, count(*) FILTER (NOT late) AS train_rows, count(*) FILTER (late) AS holdout_rows,
+    avg(value) FILTER (NOT late) AS train_mean, avg(value) FILTER (late) AS holdout_mean,
+    max(gap) AS distance
+FROM gaps GROUP BY input"""
+
 UNPRICED_SALES_WEEKS = f"""WITH {HISTORY}
 SELECT s.store_id, s.item_id, s.wm_yr_wk, if(p.item_id IS NULL, 'no_row', 'no_value') AS reason,
     count(*) AS selling_days, sum(sales)::BIGINT AS units

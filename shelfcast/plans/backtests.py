@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
-from shelfcast.operators import backtest, baselines, ledger
+from shelfcast.operators import backtest, baselines, bootstrap, ledger
 from shelfcast.operators.feeds import winning_reports
 from shelfcast.operators.ledger import POLICIES, Policies
 from shelfcast.operators.panel import matching, series_labels
-from shelfcast.plans.preparation import raw_panel
+from shelfcast.operators.segments import series_segments
+from shelfcast.plans.preparation import priced_history, raw_panel
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import replace_table, table_path
 from shelfcast.sources.tables import Folders, RetailTables
@@ -17,6 +18,8 @@ __all__ = [
     "backtest_report",
     "stock_ledger",
     "backtest_hierarchy_totals",
+    "segment_backtest",
+    "uplift_confidence_interval",
     "store_profit_curve",
     "top_uplift_items",
     "stockout_runs",
@@ -74,6 +77,25 @@ def backtest_hierarchy_totals(
     return backtest.hierarchy_totals(issued_series(spark, data_dir), labels, costs)
 
 
+def segment_backtest(
+    spark: SparkSession, data_dir: Folders, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
+    """Show for which revenue classes and demand patterns the 90th percentile pays."""
+    segments = series_segments(priced_history(spark, data_dir))
+    return backtest.segment_totals(issued_series(spark, data_dir), segments, costs)
+
+
+def uplift_confidence_interval(
+    spark: SparkSession,
+    data_dir: Folders,
+    costs: Costs = DEFAULT_COSTS,
+    resamples: int = 400,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Say how sure the 90th percentile's uplift is, for the chain and each store."""
+    return bootstrap.uplift_interval(issued_series(spark, data_dir), resamples, confidence, costs)
+
+
 def store_profit_curve(
     spark: SparkSession, data_dir: Folders, costs: Costs = DEFAULT_COSTS
 ) -> DataFrame:

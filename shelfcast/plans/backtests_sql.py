@@ -8,6 +8,7 @@ from shelfcast.plans.shared_sql import (
     MONEY,
     POLICY_ROWS,
     SCORABLE,
+    SEGMENTS,
     SERVICE_LEVEL,
     STOCKOUT_DAYS,
     USUAL_COSTS,
@@ -55,6 +56,16 @@ members AS (
 )
 SELECT level, member, policy, {MONEY}, {SERVICE_LEVEL} AS service_level FROM members GROUP BY ALL"""
 
+SEGMENT_BACKTEST = f"""{ISSUED_LEDGER}, {HISTORY}, {SEGMENTS},
+totals AS (
+    SELECT coalesce(revenue_class, 'unknown') AS revenue_class,
+        coalesce(pattern, 'unknown') AS pattern, policy, {MONEY}, {SERVICE_LEVEL} AS service_level
+    FROM ledger LEFT JOIN segments USING (store_id, item_id) GROUP BY 1, 2, 3
+)
+SELECT own.*,
+    if(base.profit = 0, 0, 100 * (own.profit - base.profit) / abs(base.profit)) AS uplift_pct
+FROM totals own JOIN totals base USING (revenue_class, pattern) WHERE base.policy = 'q50'"""
+
 STORE_PROFIT_CURVE = f"""{ISSUED_LEDGER}
 SELECT *, sum(profit_q50) OVER so_far AS cum_profit_q50,
     sum(profit_q90) OVER so_far AS cum_profit_q90

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import demand, elasticity
+from shelfcast.functions.costs import DEFAULT_COSTS, Costs
+from shelfcast.operators import demand, elasticity, segments
 from shelfcast.operators.panel import series_days
+from shelfcast.plans.preparation import priced_history
 from shelfcast.schemas import SERIES
 from shelfcast.sources.tables import Folders, RetailTables
 
@@ -12,6 +14,9 @@ __all__ = [
     "department_price_elasticity",
     "event_demand_lift",
     "benefit_day_lift",
+    "promotion_lift",
+    "suspected_stockouts",
+    "series_segments",
     "approx_demand_quantiles",
     "approx_active_items",
 ]
@@ -26,9 +31,7 @@ def price_elasticity(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def department_price_elasticity(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Fit one elasticity per department, for slow movers whose own history says too little."""
-    tables = RetailTables(spark, data_dir)
-    days = series_days(tables.sales, tables.calendar, tables.prices)
-    return elasticity.department_elasticity(days)
+    return elasticity.department_elasticity(priced_history(spark, data_dir))
 
 
 def event_demand_lift(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -44,10 +47,28 @@ def benefit_day_lift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return demand.benefit_day_lift(series_days(tables.sales, tables.calendar), schedules)
 
 
+def promotion_lift(
+    spark: SparkSession, data_dir: Folders, costs: Costs = DEFAULT_COSTS
+) -> DataFrame:
+    """Measure, per department and depth of discount, what price cuts sold and whether they paid."""
+    return demand.promotion_lift(priced_history(spark, data_dir), costs)
+
+
+def suspected_stockouts(
+    spark: SparkSession, data_dir: Folders, max_chance: float = 1e-4
+) -> DataFrame:
+    """Find spells without sales that look like empty shelves, in which sales understate demand."""
+    return demand.suspected_stockouts(priced_history(spark, data_dir), max_chance)
+
+
+def series_segments(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Class every series A, B or C by its revenue, and by how often and how evenly it sells."""
+    return segments.series_segments(priced_history(spark, data_dir))
+
+
 def approx_demand_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate demand quantiles per store, department and weekday, to stock new items by."""
-    tables = RetailTables(spark, data_dir)
-    return demand.demand_quantiles(series_days(tables.sales, tables.calendar, tables.prices))
+    return demand.demand_quantiles(priced_history(spark, data_dir))
 
 
 def approx_active_items(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import features, feeds
-from shelfcast.operators.panel import build_panel, matching
+from shelfcast.operators.panel import build_panel, matching, series_days
 from shelfcast.schemas import BENEFIT_COLUMN
 from shelfcast.sources.csv_files import PLAIN_CSV, CsvFormat
 from shelfcast.sources.folders import output_folder
@@ -101,6 +101,12 @@ def raw_panel(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return build_panel(tables.sales, tables.calendar, tables.prices)
 
 
+def priced_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The dated days of every series, with sales in whole units and the week's price, if any."""
+    tables = RetailTables(spark, data_dir)
+    return series_days(tables.sales, tables.calendar, tables.prices)
+
+
 def stored_features(spark: SparkSession, data_dir: Folders, output_dir: str | None) -> DataFrame:
     """The stored feature table. If absent, it is built from the stored panel or the raw tables."""
     folder = output_folder(spark, output_dir)

@@ -43,6 +43,30 @@ TRAILING_FEATURES = """
     list_stddev_samp(previous) AS sales_roll_std_28,
     list_max(previous)::DOUBLE AS sales_roll_max_28"""
 
+# Builds on ``HISTORY``.
+SEGMENTS = """
+habits AS (
+    SELECT store_id, item_id, round(sum(sales * sell_price), 2) AS revenue,
+        count(*) / nullif(count(*) FILTER (sales > 0), 0) AS sale_interval,
+        var_pop(sales) FILTER (sales > 0) / (avg(sales) FILTER (sales > 0)) ** 2 AS size_variation
+    FROM series_days WHERE sales IS NOT NULL AND isfinite(sell_price) GROUP BY ALL
+),
+shares AS (
+    SELECT *,
+        round((sum(greatest(revenue, 0)) OVER (store ORDER BY revenue DESC, item_id) - revenue)
+        / sum(greatest(revenue, 0)) OVER store, 9) AS share_ahead
+    FROM habits WINDOW store AS (PARTITION BY store_id)
+),
+segments AS (
+    SELECT * EXCLUDE (share_ahead),
+        CASE WHEN revenue <= 0 THEN 'C' WHEN share_ahead < 8e-1 THEN 'A'
+            WHEN share_ahead < 95e-2 THEN 'B' ELSE 'C' END AS revenue_class,
+        CASE WHEN sale_interval IS NULL THEN 'no_sales'
+            WHEN sale_interval > 132e-2 THEN if(size_variation > 49e-2, 'lumpy', 'intermittent')
+            ELSE if(size_variation > 49e-2, 'erratic', 'smooth') END AS pattern
+    FROM shares
+)"""
+
 SCORABLE = """
 scorable AS (
     SELECT DISTINCT * FROM issued_forecasts

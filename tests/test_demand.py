@@ -1,11 +1,13 @@
-"""The estimates that SQL can't state, against brute force."""
+"""Worked examples of the demand measures, and the estimates among them against brute force."""
 
 import numpy as np
 import pytest
 
+from shelfcast import schemas
 from shelfcast.operators.elasticity import department_elasticity, series_elasticity
 from shelfcast.plans import accuracy, demand
 from shelfcast.plans.shared_sql import HISTORY, POLICY_ROWS, SCORABLE
+from tests.support import tables as build
 from tests.support.compare import assert_same_rows, run_sql
 
 DATASETS = ["medium", "awkward", "empty"]
@@ -28,6 +30,54 @@ def assert_near_rank(estimate, values, quantile, allowance):
     assert (abs(places - quantile * len(values)) <= allowance * len(values) + 1).any()
 
 
+def history_of(folder, sales: dict[str, list], weekly_prices=(1.0,) * 10) -> str:
+    """One store's items, which all have the same prices."""
+    prices = [
+        ("CA_1", item, build.week(7 * n + 1), price)
+        for item in sales
+        for n, price in enumerate(weekly_prices)
+    ]
+    return build.write_tables(
+        folder,
+        sales_wide=build.wide_sales({("CA_1", item): days for item, days in sales.items()}),
+        day_calendar=build.calendar(70),
+        sell_prices=build.table(schemas.PRICES, prices),
+    )
+
+
+def test_a_promotion_is_measured_against_the_ordinary_weeks_before_it(spark, tmp_path):
+    sales = {"pear": [1] * 7 + [3] * 7 + [6] * 14 + [2] * 7}
+    folder = history_of(tmp_path, sales, [10.0, 9.9, 8.0, 7.9, 10.0])
+    (row,) = demand.promotion_lift(spark, folder).collect()
+    extra_margin = 42 * 0.5 + 42 * 0.4 - 28 * 2.5
+    assert tuple(row) == pytest.approx(("FOODS_A", 20, 2, 84, 28, extra_margin, 3))
+
+
+def test_only_a_steady_sellers_blank_spell_is_suspected(spark, tmp_path):
+    sales = {
+        "steady": [5] * 28 + [0] * 3 + [5] * 4,
+        "slow": [1, 0, 0, 0] * 7 + [1] + [0] * 6,
+        "briefly blank": [5] * 28 + [0, 0, None, 0, 0, 5, 5],
+        "too new": [5] * 20 + [0] * 15,
+    }
+    (row,) = demand.suspected_stockouts(spark, history_of(tmp_path, sales)).collect()
+    assert row[1:5] == ("steady", build.day(29), build.day(31), 3)
+    assert (row.chance, row.missed_units) == pytest.approx((1 / 30**3, 15))
+
+
+def test_series_are_classed_by_revenue_and_pattern(spark, tmp_path):
+    sales = {
+        "smooth": [20, 20, 20, 20],
+        "erratic": [1, 1, 1, 7],
+        "lumpy": [0, 1, 0, 7],
+        "intermittent": [1, 0, 1, None],
+        "no_sales": [0, 0, -1, 0],
+    }
+    rows = demand.series_segments(spark, history_of(tmp_path, sales)).orderBy("revenue").collect()
+    assert [row.revenue_class for row in rows] == ["C", "C", "B", "B", "A"]
+    assert all(row.pattern == row.item_id for row in rows)
+
+
 def test_series_elasticity_matches_the_worked_example(spark):
     days = series_days_of(spark, {("A", 1): [(1, 64), (2, 16), (4, 4), (8, 1), (16, 0)]})
     assert tuple(series_elasticity(days).first())[2:] == pytest.approx((4, 4, -2))

@@ -6,11 +6,12 @@ import shutil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from shelfcast.forecasting.boosting import BoostingSettings
 from shelfcast.functions.costs import Costs
-from shelfcast.plans import backtests_sql, forecasts, preparation, stocking
+from shelfcast.plans import backtests, backtests_sql, forecasts, preparation, stocking
 from shelfcast.plans.end_to_end import raw_to_backtest_run
 from shelfcast.plans.shared_sql import HISTORY, WINNERS
 from shelfcast.schemas import SERIES, SERIES_DAY
@@ -126,6 +127,36 @@ def test_orders_follow_the_critical_ratio(spark, small, out):
     assert lean.first().critical_ratio == pytest.approx(0.506066)
 
 
+def test_tomorrows_orders_top_up_what_is_left_on_the_shelf(spark, tmp_path):
+    pear, plum, fig, kiwi = (("CA_1", item) for item in ("pear", "plum", "fig", "kiwi"))
+    sales = {pear: [9] * 140, plum: [9] * 139 + [4], fig: [9] * 139 + [None], kiwi: [9] * 140}
+    prices = [build.flat_prices([pear, plum, fig], 141), build.flat_prices([kiwi], 140)]
+    folder = build.write_tables(
+        tmp_path,
+        sales_wide=build.wide_sales(sales),
+        day_calendar=build.calendar(150),
+        sell_prices=pa.concat_tables(prices),
+    )
+    orders = forecasts.next_day_orders(spark, folder, settings=BRIEF).orderBy("item_id").collect()
+    assert [row[:3] for row in orders] == [(*pear, build.day(141)), (*plum, build.day(141))]
+    assert orders[0][3:] == pytest.approx((9, 9, 0, 9, 27))
+    assert orders[1][3:] == pytest.approx((9, 9, 4.95, 5, 15))
+
+
+def test_the_value_added_is_the_difference_of_the_two_backtests(spark, small, tmp_path):
+    report = forecasts.forecast_value_added(spark, small, tmp_path).toPandas()
+    chain = report[report.level == "all"].sort_values("quantile")
+    trained = backtests.backtest_report(spark, tmp_path).toPandas()
+    trailing = backtests.baseline_policy_backtest(spark, small).toPandas()
+    np.testing.assert_allclose(chain.profit, trained.profit)
+    np.testing.assert_allclose(chain.baseline_profit, trailing.profit)
+    assert report[report.level == "department"].profit.sum() == pytest.approx(chain.profit.sum())
+
+    rows = holdout_of(spark.read.parquet(f"{tmp_path}/predictions.parquet"), small)
+    np.testing.assert_allclose(chain.loss, [loss(rows, rows[name], q) for q, name in USUAL.items()])
+    assert (chain.loss < chain.baseline_loss).all()
+
+
 def test_each_store_and_category_has_its_own_saved_models(spark, small, out):
     rows = holdout_of(forecasts.store_category_models(spark, small, out), small)
     assert_beats_a_constant(rows[rows.train_rows > 0], training_rows(small))

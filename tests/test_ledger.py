@@ -1,6 +1,7 @@
 import logging
 import math
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.costs import Costs
 from shelfcast.operators import backtest, ledger
 from shelfcast.operators.totals import row_per_policy, series_totals
-from shelfcast.plans import backtests
+from shelfcast.plans import backtests, what_if
 from shelfcast.schemas import InputError
 from tests.support import tables as build
 from tests.support.compare import assert_same_rows
@@ -134,3 +135,23 @@ def test_shortfall_costs_add_up_to_the_backtest_profit(spark, awkward):
     left = F.expr("sum(ideal_profit - lost_margin - holding_cost - spoilage_cost) AS profit")
     split = backtests.underage_overage_costs(spark, awkward).groupBy("policy").agg(left)
     assert_same_rows(split, backtests.backtest_report(spark, awkward).select("policy", "profit"))
+
+
+def test_the_uplift_interval_agrees_with_resampling_by_brute_force(spark, medium):
+    scores = what_if.what_if_item_scorecard(spark, medium, Costs()).toPandas()
+    profits = scores.sort_values(["store_id", "item_id"])[["profit_q50", "profit_q90"]].to_numpy()
+    median, upper = np.random.default_rng(0).choice(profits, (5000, len(profits))).sum(axis=1).T
+    expected = np.quantile(100 * (upper / median - 1), [0.025, 0.975])
+
+    chain = backtests.uplift_confidence_interval(spark, medium).where("level = 'all'").first()
+    assert chain.n_series == len(profits)
+    assert chain.uplift_pct == pytest.approx(100 * (profits[:, 1].sum() / profits[:, 0].sum() - 1))
+    assert [chain.lower_pct, chain.upper_pct] == pytest.approx(expected, abs=0.1 * np.ptp(expected))
+    assert chain.share_ahead == pytest.approx((upper > median).mean(), abs=0.05)
+
+
+def test_the_uplift_interval_is_repeatable_on_awkward_and_empty_tables(spark, awkward, empty):
+    intervals = backtests.uplift_confidence_interval(spark, awkward)
+    assert_same_rows(intervals, backtests.uplift_confidence_interval(spark, awkward))
+    assert all(row.lower_pct <= row.upper_pct for row in intervals.collect())
+    assert backtests.uplift_confidence_interval(spark, empty).isEmpty()

@@ -1,9 +1,17 @@
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.relations import HOT_KEY_ROWS, salted_join, with_position
+from shelfcast.operators.relations import (
+    HOT_KEY_ROWS,
+    SETTINGS_PER_BATCH,
+    salted_join,
+    with_position,
+    with_running_totals,
+    with_settings,
+)
 from tests.support.compare import assert_same_rows
 
 
@@ -23,6 +31,22 @@ def test_positions_run_on_across_the_ranges_of_a_large_group(as_if_large):
     assert sorted(numbered.collect()) == [(kind, n, n) for kind, n in rows]
 
 
+def test_running_totals_equal_those_of_a_window_over_the_whole_group(as_if_large):
+    rows = as_if_large.range(5000).selectExpr("if(id % 3 = 0, 0, id % 40) AS kind", "id")
+    amount, order = F.expr("id % 7 - 2"), F.desc("id")
+    expected = F.sum(amount).over(Window.partitionBy("kind").orderBy(order))
+    totals = with_running_totals(rows, "kind", [order], {"so_far": amount})
+    assert_same_rows(totals, rows.withColumn("so_far", expected))
+
+
+def test_a_long_settings_table_reaches_every_row_and_overloads_no_task(as_if_large):
+    settings = as_if_large.range(SETTINGS_PER_BATCH + 1).toDF("setting")
+    rows = with_settings(as_if_large.range(4000, numPartitions=8), settings, "settings")
+    per_row = rows.groupBy("id").agg(F.sum(F.size("settings")).alias("n")).groupBy("n").count()
+    assert per_row.collect() == [(SETTINGS_PER_BATCH + 1, 4000)]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_loses_no_row_and_overloads_no_task(as_if_large, how, hot_key):

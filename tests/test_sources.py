@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.plans.preparation import daily_panel_build
-from shelfcast.sources import folders, versioned
+from shelfcast.sources import csv_files, folders, versioned
 from shelfcast.sources.csv_files import CsvFormat, read_csv, write_csv
 from shelfcast.sources.tables import RetailTables
 from shelfcast.sources.versioned import VersionedTable
@@ -65,6 +65,21 @@ def test_each_file_in_a_folder_may_have_its_own_column_order(spark, tmp_path):
     assert sorted(rows.collect()) == [("x", 1), ("y", None), ("z", 3)]
 
 
+def test_long_tables_are_cut_into_files_whose_headers_are_checked(spark, tmp_path, monkeypatch):
+    def read():
+        return read_csv(spark, f"{tmp_path}/t.csv", lambda _: "bigint", CsvFormat(same_header=True))
+
+    monkeypatch.setattr(csv_files, "CELLS_PER_FILE", 20)
+    rows = spark.range(25, numPartitions=1).withColumn("twice", F.col("id") * 2)
+    write_csv(rows, f"{tmp_path}/t.csv")
+    assert len(build.files_in(tmp_path)) == 3
+    assert_same_rows(read(), rows)
+
+    write_files(tmp_path, {"t.csv/swapped.csv": "twice,id\n2,1\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        read().collect()
+
+
 def test_the_first_folder_that_has_a_table_wins(spark, awkward, tmp_path):
     newer = build.write_tables(tmp_path, issued_forecasts=build.predictions([]))
     tables = RetailTables(spark, [newer, awkward])
