@@ -5,9 +5,9 @@ that finds no stock is lost. A share of what is left spoils overnight and the re
 day, so stock is fractional.
 
 One day's stock depends on the previous day's through ``max`` and ``min``, which no window
-aggregate expresses, and Spark's ``aggregate`` can only return the path in quadratic time. So this
-recurrence is an Arrow UDF over arrays that hold one series' days in date order. It steps through
-all the series of a batch at once.
+aggregate expresses. Spark's ``aggregate`` can, but it is interpreted, and makes a backtest take
+more than half as long again. So this recurrence is an Arrow UDF over arrays that hold one series'
+days in date order. It steps through all the series of a batch at once.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.costs import Amount, Costs
 from shelfcast.functions.values import round_up
+from shelfcast.schemas import ddl
 from shelfcast.session import ship_library
 
 # What a replay adds up. Values are at shelf price, so any margin and holding rate can price them.
@@ -29,7 +30,9 @@ TOTALS = {
     "unsold_value": "double",
     "closing_stock": "double",
 }
-_TOTALS_TYPE = "array<struct<" + ", ".join(f"{n}: {kind}" for n, kind in TOTALS.items()) + ">>"
+
+# Where a replay stands on a day: its opening stock, and the values up to and including that day.
+PROGRESS = dict.fromkeys(["opening", "sold_value", "unsold_value"], "double")
 
 
 def ledger_entries(opening: Column, forecast: Column, costs: Costs) -> dict[str, Column]:
@@ -61,9 +64,15 @@ def opening_stock(days: Column, forecasts: Column, spoilage_rate: Amount, start:
     return _udf(_opening_stock, "array<double>")(days["sales"], forecasts, rate, start)
 
 
+def daily_progress(days: Column, forecasts: Column, spoilage_rate: Amount) -> Column:
+    """An array of ``PROGRESS`` in step with ``days``, for a replay from an empty shelf."""
+    replay = _udf(_daily_progress, f"array<struct<{ddl(PROGRESS)}>>")
+    return replay(days["sales"], days["sell_price"], forecasts, F.lit(spoilage_rate).cast("double"))
+
+
 def totals_by_spoilage(days: Column, forecasts: Column, spoilage_rates: Column) -> Column:
     """An array of ``TOTALS``: one replay from an empty shelf for each of the spoilage rates."""
-    replay = _udf(_totals_by_spoilage, _TOTALS_TYPE)
+    replay = _udf(_totals_by_spoilage, f"array<struct<{ddl(TOTALS)}>>")
     return replay(days["sales"], days["sell_price"], forecasts, spoilage_rates)
 
 
@@ -71,7 +80,7 @@ def totals_by_safety_factor(
     days: Column, base: Column, upper: Column, factors: Column, spoilage_rate: float
 ) -> Column:
     """An array of ``TOTALS``, stocking to ``base + factor * max(0, upper - base)`` per factor."""
-    replay = _udf(_totals_by_safety_factor, _TOTALS_TYPE)
+    replay = _udf(_totals_by_safety_factor, f"array<struct<{ddl(TOTALS)}>>")
     rate = F.lit(float(spoilage_rate))
     return replay(days["sales"], days["sell_price"], base, upper, factors, rate)
 
@@ -93,6 +102,21 @@ def _opening_stock(
     return pa.ListArray.from_arrays(bounds, opening)
 
 
+def _daily_progress(
+    demand: pa.Array, prices: pa.Array, forecasts: pa.Array, rate: pa.Array
+) -> pa.Array:
+    bounds, rates = _bounds(demand), rate.to_numpy()
+    sales, price, forecast = _values(demand), _values(prices), _values(forecasts)
+    stock, values = np.zeros(len(rates)), np.zeros((2, len(rates)))
+    progress = np.empty((len(PROGRESS), len(sales)))
+    for live, today in _days_in_step(bounds[:-1], bounds[1:]):
+        opening = stock[live]
+        sold, left, stock[live] = _trade(opening, forecast[today], sales[today], rates[live])
+        values[:, live] += [sold * price[today], left * price[today]]
+        progress[:, today] = [opening, *values[:, live]]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(progress, list(PROGRESS)))
+
+
 def _totals_by_spoilage(
     demand: pa.Array, prices: pa.Array, forecasts: pa.Array, rates: pa.Array
 ) -> pa.Array:
@@ -142,9 +166,9 @@ def _trade(opening, forecast, demand, spoilage_rate):
 
 def _days_in_step(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For the n-th day, yield which ledgers run that long and where each keeps that day."""
-    lengths = end - first
+    lengths, live = end - first, np.arange(len(first))
     for day in range(lengths.max(initial=0)):
-        live = np.flatnonzero(lengths > day)
+        live = live[lengths[live] > day]
         yield live, first[live] + day
 
 

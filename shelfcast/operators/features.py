@@ -1,4 +1,4 @@
-"""Model inputs: trailing sales features, category codes and the split by time."""
+"""Model inputs: trailing sales features, category codes and the training matrix."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -13,13 +13,11 @@ from shelfcast.functions.trailing import (
     trailing_feature_names,
 )
 from shelfcast.functions.values import label, nan_as_null
+from shelfcast.operators.periods import Periods, split_name
 from shelfcast.operators.relations import with_position
 from shelfcast.schemas import SALES_IDS, SERIES_DAY
 from shelfcast.sources.parquet import staged
 
-PERIOD_DAYS = 28
-HOLDOUT = 0
-
 # Columns that name things. Null in them is a label of its own, 'unknown'.
 LABEL_COLUMNS = (
     "item_id",
@@ -85,17 +83,6 @@ def model_inputs(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name not in NOT_INPUTS]
 
 
-def with_fold(rows: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
-    """Number the periods back from the table's latest date. ``fold`` 0 is the holdout."""
-    latest = F.lit(rows.agg(F.max("date")).first()[0]).cast("date")
-    return rows.withColumn("fold", F.floor(F.datediff(latest, "date") / period_days).cast("int"))
-
-
-def split_name() -> Column:
-    """``'holdout'`` on the rows of fold 0 and ``'train'`` on the earlier ones."""
-    return F.when(F.col("fold") == HOLDOUT, "holdout").otherwise("train").alias("split")
-
-
 def code_books(features: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Number each label column's values from 0 in code point order, and count their rows."""
     present = [name for name in columns if name in features.columns]
@@ -108,7 +95,7 @@ def code_books(features: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> D
 def training_matrix(features: DataFrame, codes: Mapping[str, str] = CODE_COLUMNS) -> DataFrame:
     """The feature rows as numbers only: their split, the label and the encoded inputs."""
     books = staged(code_books(features, list(codes)))
-    rows = with_fold(features)
+    rows = Periods.of(features).rows
     for column, code in codes.items():
         book = books.where(F.col("column_name") == column)
         book = book.select(F.col("label").alias(column), F.col("code").cast("int").alias(code))

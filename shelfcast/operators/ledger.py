@@ -8,12 +8,11 @@ shuffle of the input. The calendar bounds a row's size, and a large store is jus
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
-from shelfcast.functions.stock import ledger_entries, opening_stock
-from shelfcast.functions.trailing import in_date_order
+from shelfcast.functions.stock import daily_progress, ledger_entries, opening_stock
 from shelfcast.functions.values import finite
 from shelfcast.operators.relations import one_row_each
 from shelfcast.schemas import SERIES, SERIES_DAY, require_columns
@@ -113,10 +112,15 @@ def backtest_table(
 
 def daily_detail(series: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Each series' curves: demand, forecasts, stock under ``q90`` and cumulative profits."""
-    so_far = in_date_order().rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = [F.sum(f"profit_{p}").over(so_far).alias(f"cum_profit_{p}") for p in POLICIES]
-    days = daily_results(series, POLICIES, costs)
-    return days.select(*SERIES_DAY, "sales", *POLICIES.values(), "inv_q90", *cumulative)
+    days, rate = F.col("days"), costs.daily_spoilage_rate
+    paths = {name: daily_progress(days, days[column], rate) for name, column in POLICIES.items()}
+    stock = ledger_entries(F.col("q90.opening"), F.col("pred_q90"), costs)["available"]
+    profits = [
+        costs.profit(F.col(p)["sold_value"], F.col(p)["unsold_value"]).alias(f"cum_profit_{p}")
+        for p in POLICIES
+    ]
+    copied = [*SERIES_DAY, "sales", *POLICIES.values()]
+    return _unpack(series, paths).select(*copied, stock.alias("inv_q90"), *profits)
 
 
 def close_period(
@@ -166,6 +170,11 @@ def _with_opening_stock(
         f"opening_{name}": opening_stock(days, days[column], rate, starting_stock.get(name, 0.0))
         for name, column in policies.items()
     }
+    return _unpack(series, paths)
+
+
+def _unpack(series: DataFrame, paths: Mapping[str, Column]) -> DataFrame:
+    """One row per series-day, with that day's element of each array in ``paths``."""
     own = [name for name in series.columns if name != "days"]
     return (
         series.withColumns(paths)

@@ -1,13 +1,12 @@
 """Jobs that check the inputs and account for the rows that the other jobs leave out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.trailing import trailing_feature_names
 from shelfcast.operators import audits
 from shelfcast.operators.drift import distribution_shift
-from shelfcast.operators.features import HOLDOUT, with_fold
 from shelfcast.operators.panel import series_days
+from shelfcast.operators.periods import HOLDOUT, Periods, in_fold
 from shelfcast.plans.preparation import raw_panel, stored_features
 from shelfcast.sources.tables import Folders, RetailTables
 
@@ -35,10 +34,10 @@ def feature_row_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def feature_drift(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
-    """Measure how far price and sales features of the last 28 days have moved from the earlier."""
-    rows = with_fold(stored_features(spark, data_dir, output_dir))
+    """Measure how far prices and sales features have shifted in the last 28 days."""
+    rows = Periods.of(stored_features(spark, data_dir, output_dir)).rows
     inputs = ["sell_price", *trailing_feature_names()]
-    return distribution_shift(rows, inputs, F.col("fold") == HOLDOUT)
+    return distribution_shift(rows, inputs, in_fold(HOLDOUT))
 
 
 def unpriced_sales_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:

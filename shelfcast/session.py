@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable
@@ -42,7 +43,7 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as files:
                 for source in package.rglob("*.py"):
                     files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-            path = f"{folders.new_scratch_folder(spark)}/{package.name}.zip"
+            path = f"{folders.new_scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
             folders.write_bytes(spark, path, archive.getvalue())
             spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext)

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions.trailing import trailing_feature_names
-from shelfcast.operators.features import build_features, model_inputs, with_fold
-from shelfcast.operators.horizon import AHEAD, horizon_features
+from shelfcast.operators.features import build_features, model_inputs
+from shelfcast.operators.horizon import horizon_features
 from shelfcast.operators.panel import build_panel
+from shelfcast.operators.periods import AHEAD, HOLDOUT, Periods
 from shelfcast.plans import preparation
 from shelfcast.schemas import InputError
 from tests.support import tables as build
@@ -36,8 +37,10 @@ def test_features_match_the_worked_example(spark):
 
 
 def test_the_holdout_is_the_last_28_days(spark):
-    rows = with_fold(build_features(build_panel(*raw_tables(spark))))
-    assert days_of(rows.where("fold = 0")) == list(range(33, 61))
+    periods = Periods.of(build_features(build_panel(*raw_tables(spark))))
+    assert days_of(periods.rows.where("fold = 0")) == list(range(33, 61))
+    assert days_of(periods.only(HOLDOUT)) == list(range(33, 61))
+    assert days_of(periods.before(HOLDOUT)) == list(range(29, 33))
 
 
 def test_a_missing_count_voids_the_28_days_after_it_but_not_its_own(spark):
@@ -100,7 +103,7 @@ def test_a_slice_is_chosen_exactly_and_replaces_the_one_before(spark, awkward, t
 
 
 def test_horizon_rows_know_no_sales_of_their_own_period(spark):
-    rows = horizon_features(*raw_tables(spark, list(range(1, 91))))
+    rows = horizon_features(*raw_tables(spark, list(range(1, 91)))).rows
     for fold, origin in {AHEAD: 90, 0: 62, 1: 34}.items():
         period = rows.where(F.col("fold") == fold).orderBy("date").collect()
         assert [row.horizon for row in period] == list(range(1, 29))

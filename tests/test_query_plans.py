@@ -7,6 +7,7 @@ import re
 import pytest
 
 from shelfcast.operators.features import build_features
+from shelfcast.operators.periods import HOLDOUT, Periods
 from shelfcast.plans import accuracy, audits, backtests, demand, preparation, stocking, what_if
 
 REPORTS = [
@@ -41,8 +42,11 @@ def test_series_days_are_never_shuffled_on_the_way_to_features(spark, small):
     assert (after_unpivot.count("Sort"), after_unpivot.count("Window")) == (1, 1)
 
 
-def test_the_ledger_takes_one_shuffle_and_one_trip_to_python(spark, small):
-    steps = steps_of(backtests.stock_ledger(spark, small))
+@pytest.mark.parametrize(
+    "job", [backtests.stock_ledger, what_if.what_if_daily_detail, what_if.what_if_item_scorecard]
+)
+def test_the_ledger_takes_one_shuffle_and_one_trip_to_python(spark, small, job):
+    steps = steps_of(job(spark, small))
     assert (steps.count("Exchange"), steps.count("ArrowEvalPython")) == (1, 1)
     assert "ObjectHashAggregate" in steps[: steps.index("Exchange")]
 
@@ -57,6 +61,11 @@ def test_the_baseline_backtest_reads_only_eight_weeks_of_columns(spark, small):
     assert len(set(re.findall(r"\bd_\d+", " ".join(scans)))) == 56
 
 
+def test_picking_the_holdout_reaches_the_scan_of_the_stored_features(spark, small):
+    plan = plan_of(Periods.of(preparation.stored_features(spark, small, None)).only(HOLDOUT))
+    assert re.search(r"PushedFilters: .*GreaterThan\(date,", plan)
+
+
 def test_top_items_are_cut_down_before_they_are_shuffled_by_store(spark, small):
     steps = steps_of(backtests.top_uplift_items(spark, small))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
