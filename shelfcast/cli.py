@@ -47,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
-        result = job(get_session(), given["data_dir"], **_job_arguments(job, given))
+        options = _job_arguments(job, given)
+        result = job(get_session(), given["data_dir"], **options)
     except InputError as error:
         sys.exit(f"shelfcast: {error}")
     if given["save"]:

@@ -1,10 +1,13 @@
 """What goods cost to buy, hold and lose, and the service level that balances these costs."""
 
+import math
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.schemas import InputError
+
 DAYS_PER_YEAR = 365
 
 Amount = float | Column
@@ -23,6 +26,13 @@ class Costs:
     annual_holding_rate: Amount = 0.25
     daily_spoilage_rate: Amount = 0.01
 
+    def __post_init__(self) -> None:
+        limits = {"margin": 1, "annual_holding_rate": math.inf, "daily_spoilage_rate": 1}
+        for name, highest in limits.items():
+            value = getattr(self, name)
+            if not isinstance(value, Column) and not 0 <= value <= highest:
+                raise InputError(f"{name} is a share, such as 0.25, and can't be {value}")
+
     @classmethod
     def from_columns(cls) -> "Costs":
         """The settings that each row holds in the columns of the same names."""

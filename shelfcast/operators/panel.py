@@ -1,13 +1,14 @@
 """From the wide sales table to one row per series and day."""
 
 import datetime
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.relations import latest_per_key, spread_by
+from shelfcast.operators.relations import latest_per_key
 from shelfcast.schemas import (
     BENEFIT_COLUMN,
     CALENDAR,
@@ -18,6 +19,8 @@ from shelfcast.schemas import (
     require_columns,
 )
 
+SERIES_DAYS_PER_TASK = 1_000_000
+
 
 def day_columns(sales: DataFrame) -> list[str]:
     """Name the day columns of a wide sales table: all but the ids."""
@@ -101,10 +104,13 @@ def _unpivot(sales: DataFrame, days: DataFrame, prices: DataFrame | None) -> Dat
     The long rows come out partitioned by series, so windows and aggregates per series that follow
     need no shuffle of their own. ``days`` has a row per column, which bounds its broadcast.
     """
-    series = spread_by(with_cells(sales), SERIES)
+    tasks = _tasks_for(sales)
+    series = with_cells(sales).repartition(tasks, *SERIES)
     if prices is not None:
         # Prices compress so well that Spark would misjudge them as small enough to broadcast.
-        series = series.join(_weekly_prices(prices, days).hint("merge"), SERIES, "left")
+        weekly = _weekly_prices(prices, days).repartition(tasks, *SERIES).hint("merge")
+        # The join widens a small table to the session's partitions. Otherwise this costs nothing.
+        series = series.join(weekly, SERIES, "left").repartition(tasks, *SERIES)
     cells = series.select("*", F.posexplode_outer("cells").alias("cell_no", "sales"))
     rows = cells.join(F.broadcast(days), "cell_no")
     if prices is not None:
@@ -112,6 +118,13 @@ def _unpivot(sales: DataFrame, days: DataFrame, prices: DataFrame | None) -> Dat
     return rows.drop("cells", "cell_no", "weekly_prices")
 
 
+def _tasks_for(sales: DataFrame) -> int:
+    """Size the work by the rows to come. Adaptive execution would only see the compact ones."""
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    cells = sales.select(*SERIES).count() * len(day_columns(sales))
+    return cores * max(math.ceil(cells / (cores * SERIES_DAYS_PER_TASK)), 1)
+
+
 def _weekly_prices(prices: DataFrame, days: DataFrame) -> DataFrame:
     """Per series, a map from the days' weeks to prices. Copies collapse before the shuffle."""
     entries = F.collect_set(F.struct("wm_yr_wk", "sell_price"))

@@ -9,7 +9,7 @@ from shelfcast.operators.panel import build_panel, matching, series_days
 from shelfcast.schemas import BENEFIT_COLUMN
 from shelfcast.sources.csv_files import PLAIN_CSV, CsvFormat
 from shelfcast.sources.folders import output_folder
-from shelfcast.sources.parquet import read_if_complete, replace_table, table_path
+from shelfcast.sources.parquet import finish_replacing, read_if_complete, replace_table, table_path
 from shelfcast.sources.tables import Folders, RetailTables
 
 __all__ = [
@@ -110,6 +110,7 @@ def priced_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def stored_features(spark: SparkSession, data_dir: Folders, output_dir: str | None) -> DataFrame:
     """The stored feature table. If absent, it is built from the stored panel or the raw tables."""
     folder = output_folder(spark, output_dir)
+    finish_replacing(spark, table_path(folder, FEATURES_TABLE), FEATURE_PARTITIONS)
     stored = read_if_complete(spark, table_path(folder, FEATURES_TABLE))
     if stored is not None:
         return _in_panel_order(stored)

@@ -81,7 +81,7 @@ PRICE_LIST_LINES = {"file_id": "bigint", "line_no": "bigint", "line": "string"}
 
 
 class InputError(ValueError):
-    """A table is absent, can't be read, or lacks columns that a job needs."""
+    """A table is absent, can't be read or lacks columns, or a setting makes no sense."""
 
 
 def without(schema: Schema, *columns: str) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """Parquet tables that one job stores and another reads."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -51,9 +52,23 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions in which ``rows`` has a row. The others aren't touched."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Replace the partitions in which ``rows`` has a row. The others aren't touched.
+
+    Spark drops a partition before it moves the new one in, so a stop in between would lose it. The
+    rows are therefore first saved inside the table's folder, where ``finish_replacing`` finds them.
+    """
+    saved = f"{path}/_replacements/{uuid.uuid4().hex}"
+    _overwrite_partitions(replace_table(rows, saved), path, partition_by)
+    folders.remove_own(rows.sparkSession, saved)
+
+
+def finish_replacing(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Complete any ``replace_partitions`` on this table that was stopped half way."""
+    for name in folders.children(spark, f"{path}/_replacements"):
+        saved = f"{path}/_replacements/{name}"
+        if is_complete(spark, saved) and not folders.exists(spark, f"{saved}/_APPLIED"):
+            _overwrite_partitions(spark.read.parquet(saved), path, partition_by)
+            folders.write_bytes(spark, f"{saved}/_APPLIED", b"")
 
 
 def insert_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
@@ -67,5 +82,10 @@ def insert_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return _read_like(rows, path)
 
 
+def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -13,14 +13,14 @@ from shelfcast.schemas import InputError, Schema
 from shelfcast.session import run_side_by_side
 from shelfcast.sources import folders
 from shelfcast.sources.csv_files import PLAIN_CSV, CsvFormat, read_csv, write_csv
-from shelfcast.sources.parquet import table_path
+from shelfcast.sources.parquet import is_complete, table_path
 
 Folders = str | Sequence[str]
 
 # The forecasts that the jobs here store. Where present, they stand in for the outside feeds.
 PREDICTIONS_TABLE = "predictions"
 QUANTILES_TABLE = "predicted_quantiles"
-_STAND_INS = {"issued_forecasts": [PREDICTIONS_TABLE], "forecast_quantiles": [QUANTILES_TABLE]}
+_STAND_INS = {"issued_forecasts": PREDICTIONS_TABLE, "forecast_quantiles": QUANTILES_TABLE}
 
 
 class RetailTables:
@@ -93,14 +93,8 @@ class RetailTables:
     def path(self, name: str) -> str:
         """Return where a table lies, or raise an ``InputError`` that says where it was sought."""
         for folder in self.folders:
-            if pointer := re.fullmatch(r"(\w+)=(.+)", folder):
-                candidates = [pointer[2]] if pointer[1] == name else []
-            else:
-                names = [*_STAND_INS.get(name, []), name]
-                candidates = [*(table_path(folder, each) for each in names), f"{folder}/{name}.csv"]
-            for path in candidates:
-                if folders.exists(self.spark, path):
-                    return path
+            if path := self._path_in(folder, name):
+                return path
         raise InputError(
             f"Can't load {name}: no {name}.parquet or {name}.csv in {', '.join(self.folders)}"
         )
@@ -111,6 +105,18 @@ class RetailTables:
         run_side_by_side(self.spark, lambda name: write_csv(raw[name], f"{folder}/{name}.csv"), raw)
         return RetailTables(self.spark, folder, CsvFormat(line_breaks=True, same_header=True))
 
+    def _path_in(self, folder: str, name: str) -> str | None:
+        candidates = [table_path(folder, name), f"{folder}/{name}.csv"]
+        if pointer := re.fullmatch(r"(\w+)=(.+)", folder):
+            candidates = [pointer[2]] if pointer[1] == name else []
+        elif name in _STAND_INS:
+            stand_in = table_path(folder, _STAND_INS[name])
+            if is_complete(self.spark, stand_in):
+                return stand_in
+            if folders.exists(self.spark, stand_in):
+                raise InputError(f"Can't load {name}: {stand_in} is half-written")
+        return next((path for path in candidates if folders.exists(self.spark, path)), None)
+
     def _read(
         self,
         name: str,

@@ -33,3 +33,8 @@ def test_one_jobs_output_folder_is_the_next_ones_input(spark, awkward, tmp_path,
 def test_a_missing_table_ends_with_a_message_and_no_trace(spark, tmp_path):
     with pytest.raises(SystemExit, match="shelfcast: Can't load issued_forecasts"):
         cli.main(["backtest_report", str(tmp_path)])
+
+
+def test_a_percentage_in_place_of_a_share_ends_with_a_message(tmp_path):
+    with pytest.raises(SystemExit, match="shelfcast: margin is a share"):
+        cli.main(["backtest_report", str(tmp_path), "--margin", "25"])

@@ -5,7 +5,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.operators import panel
 from shelfcast.operators.features import build_features
 from shelfcast.operators.periods import HOLDOUT, Periods
 from shelfcast.plans import accuracy, audits, backtests, demand, preparation, stocking, what_if
@@ -42,6 +44,19 @@ def test_series_days_are_never_shuffled_on_the_way_to_features(spark, small):
     assert (after_unpivot.count("Sort"), after_unpivot.count("Window")) == (1, 1)
 
 
+def test_the_panel_gets_its_tasks_from_its_size_and_not_from_a_setting(spark, medium, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+
+    def busy_tasks() -> int:
+        rows = preparation.raw_panel(session, medium)
+        return rows.select(F.spark_partition_id()).distinct().count()
+
+    assert busy_tasks() <= cores
+    monkeypatch.setattr(panel, "SERIES_DAYS_PER_TASK", 2000)
+    assert busy_tasks() > 80
+
+
 @pytest.mark.parametrize(
     "job", [backtests.stock_ledger, what_if.what_if_daily_detail, what_if.what_if_item_scorecard]
 )
