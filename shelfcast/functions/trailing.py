@@ -26,6 +26,19 @@ def previous(days: int) -> WindowSpec:
     return in_date_order().rowsBetween(-days, -1)
 
 
+def sum_before(whole_number: Column, days: int = LOOKBACK) -> Column:
+    """The sum over the series' previous ``days`` rows, in which null counts 0 and true counts 1.
+
+    It is the difference of two running sums, as Spark would add a sliding frame up anew per row.
+    """
+
+    def until(offset: int) -> Column:
+        frame = in_date_order().rowsBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum(whole_number.cast("bigint")).over(frame), F.lit(0))
+
+    return until(-1) - until(-1 - days)
+
+
 def trailing_feature_names(
     lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> list[str]:

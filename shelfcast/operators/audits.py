@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.trailing import LOOKBACK, in_date_order, previous
+from shelfcast.functions.trailing import LOOKBACK, in_date_order, sum_before
 from shelfcast.functions.values import finite, nan_as_null
 from shelfcast.operators.ledger import POLICIES, scorable_rows
 from shelfcast.operators.panel import day_table, with_cells
@@ -52,7 +52,7 @@ def feature_row_audit(panel: DataFrame) -> DataFrame:
     reasons = {
         "undated_rows": F.isnull("date"),
         "warm_up_rows": F.count("date").over(in_date_order()) <= LOOKBACK,
-        "gap_rows": F.count("sales").over(previous(LOOKBACK)) < LOOKBACK,
+        "gap_rows": sum_before(F.isnotnull("sales")) < LOOKBACK,
         "unpriced_rows": F.isnull("sell_price"),
         "kept_rows": F.lit(True),
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
-from shelfcast.functions.trailing import LOOKBACK, in_date_order, previous
+from shelfcast.functions.trailing import LOOKBACK, in_date_order, sum_before
 from shelfcast.functions.values import finite, label
 from shelfcast.operators.relations import at_each_level
 from shelfcast.schemas import BENEFIT_PREFIX, SERIES, SERIES_WEEK
@@ -24,8 +24,7 @@ SKETCH_BITS = 14
 
 def event_lift(series_days: DataFrame) -> DataFrame:
     """Per category and event, the units sold against the mean of the 28 days before."""
-    history = previous(LOOKBACK)
-    baseline = F.when(F.count("sales").over(history) == LOOKBACK, F.sum("sales").over(history))
+    baseline = F.when(sum_before(F.isnotnull("sales")) == LOOKBACK, sum_before(F.col("sales")))
     lift = F.col("units") / F.col("baseline_units")
     return (
         series_days.withColumn("history_units", baseline)
@@ -107,13 +106,13 @@ def suspected_stockouts(series_days: DataFrame, max_chance: float = 1e-4) -> Dat
     ``chance`` is that of so many blank days in a row, going by the share of blank days among the 28
     before the spell, with one of each kind added. Those days' mean also gives ``missed_units``.
     """
-    sales, history = F.col("sales"), previous(LOOKBACK)
+    sales = F.col("sales")
     blank = sales.eqNullSafe(0) & F.isnotnull("sell_price")
     other_days_so_far = F.count_if(~blank).over(in_date_order())
     before = F.struct(
-        F.count(sales).over(history).alias("days"),
-        F.count_if(sales == 0).over(history).alias("blank_days"),
-        F.sum(sales).over(history).alias("units"),
+        sum_before(F.isnotnull(sales)).alias("days"),
+        sum_before(sales == 0).alias("blank_days"),
+        sum_before(sales).alias("units"),
     )
     chance = ((F.col("before.blank_days") + 1) / (LOOKBACK + 2)) ** F.col("days")
     missed_units = F.col("days") * F.col("before.units") / LOOKBACK

@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The code generated for hundreds of day columns takes a second to compile and warm up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording each column expression's Python call site doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
