@@ -14,7 +14,7 @@ from shelfcast.functions.trailing import (
 )
 from shelfcast.functions.values import label, nan_as_null
 from shelfcast.operators.periods import Periods, split_name
-from shelfcast.operators.relations import with_position
+from shelfcast.operators.relations import lookup_join, with_position
 from shelfcast.schemas import SALES_IDS, SERIES_DAY
 from shelfcast.sources.parquet import staged
 
@@ -99,6 +99,6 @@ def training_matrix(features: DataFrame, codes: Mapping[str, str] = CODE_COLUMNS
     for column, code in codes.items():
         book = books.where(F.col("column_name") == column)
         book = book.select(F.col("label").alias(column), F.col("code").cast("int").alias(code))
-        rows = rows.join(book, column)
+        rows = lookup_join(rows, book, [column])
     inputs = [codes.get(name, name) for name in model_inputs(features)]
     return rows.select(*SERIES_DAY, split_name(), F.col("sales").alias("label"), *inputs)

@@ -10,7 +10,7 @@ from shelfcast.functions.metrics import forecast_column, quantile_name
 from shelfcast.functions.stock import totals_by_safety_factor
 from shelfcast.operators.ledger import scorable_series
 from shelfcast.operators.quantiles import QUANTILE_GRID, as_columns, with_outcomes
-from shelfcast.operators.relations import one_row_each
+from shelfcast.operators.relations import lookup_join, one_row_each
 from shelfcast.operators.totals import add_up, outcome, series_totals
 from shelfcast.schemas import SERIES
 from shelfcast.sources.folders import checkpointed
@@ -80,7 +80,7 @@ def least_safety_factor(
     brackets = staged(brackets.select("store_id", F.col("step").alias("top")))
     fine = F.sequence(F.greatest(F.col("top") - COARSE_STRIDE + 1, F.lit(0)), "top")
     return (
-        _first_step_on_target(series.join(brackets, "store_id"), fine, target_pct, costs)
+        _first_step_on_target(lookup_join(series, brackets, ["store_id"]), fine, target_pct, costs)
         .withColumns({"factor": F.col("step") / STEPS_PER_UNIT, **outcome("totals", costs)})
         .select("store_id", "factor", "reached", "service_level", "profit")
     )

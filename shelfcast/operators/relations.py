@@ -15,6 +15,9 @@ SETTINGS_PER_BATCH = 128
 # A key with fewer rows than this can't hold a task up for long.
 HOT_KEY_ROWS = 50_000
 
+# The most that a table may take up, written as JSON, to be sent to every executor.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 _SHUFFLE_WIDTH_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
@@ -56,8 +59,21 @@ def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(_shuffle_width(rows.sparkSession), *key)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on a key with few values, such as a date or a store, of which one may be very common.
+
+    The ``lookup`` table is measured first. It is broadcast if it is small, and salted if it isn't.
+    """
+    size = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which a hot key's rows stay as spread out as they were.
+    """An inner, left or semi join that spreads a hot key's rows over all tasks.
 
     Adaptive execution only splits a skewed join of two plain shuffles. Here the keys are counted
     first, and the ``lookup`` rows of the commonest are repeated for every task. No more keys than
@@ -136,7 +152,8 @@ def _join_with_salt(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, salts: Column
 ) -> DataFrame:
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    # A row's values and its task decide its salt, so copies part too and a retry draws the same.
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     return salted.join(repeated, [*key, "salt"], how).drop("salt")
 
 

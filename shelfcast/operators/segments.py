@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import finite
-from shelfcast.operators.relations import salted_join, with_running_totals
+from shelfcast.operators.relations import lookup_join, with_running_totals
 from shelfcast.schemas import SERIES
 from shelfcast.sources.parquet import staged
 
@@ -29,7 +29,7 @@ def series_segments(series_days: DataFrame) -> DataFrame:
     earned = F.greatest("revenue", F.lit(0.0))
     stores = series.groupBy("store_id").agg(F.sum(earned).alias("store_revenue"))
     ranked = with_running_totals(
-        salted_join(series, stores, ["store_id"], "inner"),
+        lookup_join(series, stores, ["store_id"]),
         "store_id",
         [F.desc("revenue"), "item_id"],
         {"earned_so_far": earned},

@@ -16,7 +16,7 @@ from shelfcast.operators import feeds
 from shelfcast.operators.accuracy import sliding_accuracy
 from shelfcast.operators.ledger import POLICIES, is_scorable, scorable_series
 from shelfcast.operators.panel import series_labels
-from shelfcast.operators.relations import cached, distinct_values, salted_join
+from shelfcast.operators.relations import cached, distinct_values, lookup_join, salted_join
 from shelfcast.schemas import SALES_REPORTS, SERIES, SERIES_DAY, SERIES_WEEK, without
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.parquet import staged
@@ -116,7 +116,7 @@ def stream_weekly_store_sales(
     totals = VersionedTable(spark, f"{folder}/weekly_store_sales", schema, ["store_id", week], week)
 
     def store(batch: DataFrame, _: int) -> None:
-        dated = feeds.winning_reports(batch).join(weeks, "date")
+        dated = lookup_join(feeds.winning_reports(batch), weeks, ["date"])
         touched = winners.upsert(dated, feeds.REPORT_ORDER)
         totals.replace_partitions(totals_of(touched))
 
@@ -140,7 +140,8 @@ def stream_next_day_features(
 
     def store(batch: DataFrame, _: int) -> None:
         winners = feeds.winning_reports(batch.unionByName(recent.read()))
-        with cached(winners.join(tables.calendar, "date", "left_semi")) as winners:
+        dated = lookup_join(winners, tables.calendar.select("date"), ["date"], "left_semi")
+        with cached(dated) as winners:
             forecast_date = winners.agg(F.date_add(F.max("date"), 1)).first()[0]
             if forecast_date:
                 recent.replace_partitions(from_reports.still_needed(winners, forecast_date))

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators import relations
 from shelfcast.operators.relations import (
     HOT_KEY_ROWS,
     SETTINGS_PER_BATCH,
+    lookup_join,
     salted_join,
     with_position,
     with_running_totals,
@@ -57,3 +59,19 @@ def test_a_salted_join_loses_no_row_and_overloads_no_task(as_if_large, how, hot_
     assert_same_rows(joined, rows.join(lookup, "key", how))
     sizes = joined.groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < HOT_KEY_ROWS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_is_broadcast_only_while_it_is_small(as_if_large, monkeypatch, how):
+    rows = as_if_large.range(2 * HOT_KEY_ROWS, numPartitions=1)
+    rows = rows.withColumn("key", F.expr("if(id % 9 = 0, id % 200, 7)"))
+    lookup = as_if_large.range(100).selectExpr("id AS key", "repeat('x', 100) AS name")
+
+    def largest_task() -> int:
+        joined = lookup_join(rows, lookup, ["key"], how)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+        return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert largest_task() > HOT_KEY_ROWS  # The rows stayed where they were.
+    monkeypatch.setattr(relations, "MAX_BROADCAST_BYTES", 10_000)
+    assert largest_task() < HOT_KEY_ROWS
