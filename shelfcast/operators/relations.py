@@ -50,13 +50,19 @@ def distinct_values(rows: DataFrame, expression: str) -> list:
     return sorted(row[0] for row in rows.selectExpr(expression).distinct().collect())
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """As many tasks as the session starts its shuffles with, and at least one per core."""
+    configured = (int(spark.conf.get(name, None) or 1) for name in _SHUFFLE_WIDTH_SETTINGS)
+    return max(*configured, spark.sparkContext.defaultParallelism)
+
+
 def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Partition compact rows that stand for much work, such as a whole series each.
 
     Adaptive execution would merge their partitions, since it only sees few bytes. Naming the number
     of partitions keeps it from doing so.
     """
-    return rows.repartition(_shuffle_width(rows.sparkSession), *key)
+    return rows.repartition(shuffle_width(rows.sparkSession), *key)
 
 
 def lookup_join(
@@ -79,7 +85,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     first, and the ``lookup`` rows of the commonest are repeated for every task. No more keys than
     there are tasks can exceed a task's fair share, which bounds their list.
     """
-    tasks, code = _shuffle_width(rows.sparkSession), F.xxhash64(*key)
+    tasks, code = shuffle_width(rows.sparkSession), F.xxhash64(*key)
     counts = rows.groupBy(code).count().where(F.col("count") >= HOT_KEY_ROWS)
     hot_keys = [row[0] for row in counts.orderBy(F.desc("count")).take(tasks)]
     if not hot_keys:
@@ -113,7 +119,7 @@ def with_settings(rows: DataFrame, settings: DataFrame, name: str) -> DataFrame:
     batch = F.pmod(F.xxhash64(*settings.columns), F.lit(batches)).alias("batch_no")
     batched = settings.groupBy(batch).agg(F.collect_list(F.struct(*settings.columns)).alias(name))
     each_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch_no")
-    tasks = F.lit(_shuffle_width(rows.sparkSession))
+    tasks = F.lit(shuffle_width(rows.sparkSession))
     repeated = rows.select("*", each_batch)
     return _join_with_salt(repeated, batched, ["batch_no"], "inner", tasks).drop("batch_no")
 
@@ -155,9 +161,3 @@ def _join_with_salt(
     # A row's values and its task decide its salt, so copies part too and a retry draws the same.
     salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     return salted.join(repeated, [*key, "salt"], how).drop("salt")
-
-
-def _shuffle_width(spark: SparkSession) -> int:
-    """As many tasks as the session starts its shuffles with, and at least one per core."""
-    configured = (int(spark.conf.get(name, None) or 1) for name in _SHUFFLE_WIDTH_SETTINGS)
-    return max(*configured, spark.sparkContext.defaultParallelism)

@@ -56,6 +56,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Spell out the file system that Spark takes ``path`` to lie in."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

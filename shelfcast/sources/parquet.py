@@ -42,13 +42,15 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return _read_like(rows, path)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a table in the shared folder, kept until the application ends.
 
     Unlike a checkpoint, this tells the planner their true size, so a join broadcasts them if they
     are small and shuffles them if they aren't.
     """
-    return replace_table(rows, folders.new_scratch_folder(rows.sparkSession))
+    path = f"{folders.new_scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path, compression=compression)
+    return _read_like(rows, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

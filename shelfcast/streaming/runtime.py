@@ -67,7 +67,8 @@ class StreamRun:
 
     def read(self, path: str, schema: Schema) -> DataFrame:
         """Read a folder into which Parquet files are dropped, or one such file, as a stream."""
-        reader = self.spark.readStream.schema(ddl(schema))
+        # By default, Spark would skip a file that is a week older than the newest.
+        reader = self.spark.readStream.schema(ddl(schema)).option("maxFileAge", "36500d")
         if folders.is_file(self.spark, path):  # Spark takes only a folder or a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(path)
