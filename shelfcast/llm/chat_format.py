@@ -205,7 +205,8 @@ def _digests_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _tokenizer(definition: bytes) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.add_special_tokens([START, SEPARATOR, END])
-    if not all(token.content[:2] == "<|" for token in tokenizer.get_added_tokens_decoder().values()):
+    special = tokenizer.get_added_tokens_decoder().values()
+    if not all(token.content.startswith("<|") for token in special):
         raise ValueError("The tokenizer has special tokens that the template doesn't escape")
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -129,7 +129,7 @@ def _keyed(rows: DataFrame, id_column: str, vector_column: str, label: str | Non
 
 
 def _windows(vectors: DataFrame, search: Search) -> DataFrame:
-    """Per ``key``, the vector's ``rank`` in each pass and the ``first`` and ``last`` that it meets."""
+    """Per ``key``, its ``rank`` in each pass, and the ``first`` and ``last`` that it meets."""
     largest = vectors.groupBy("group").count().agg(F.max("count")).first()[0] or 1
     bits = search.leading_bits(largest)
     codes = _hash_codes(F.col("vector"), search.passes(bits), search.seed)
@@ -151,7 +151,7 @@ def _windows(vectors: DataFrame, search: Search) -> DataFrame:
 
 
 def _hash_codes(vector: Column, passes: int, seed: int) -> Column:
-    """Per pass, the sides of ``HASH_BITS`` random hyperplanes that a vector lies on, as a number."""
+    """Per pass, the vector's sides of ``HASH_BITS`` random hyperplanes, as one number."""
 
     @F.arrow_udf("array<long>")
     def hash_codes(vectors: pa.Array) -> pa.Array:
@@ -161,7 +161,8 @@ def _hash_codes(vector: Column, passes: int, seed: int) -> Column:
             units = _unit_rows(vectors.filter(lengths == length))
             for pass_no in range(passes):
                 planes = np.random.default_rng([seed, pass_no]).standard_normal((length, HASH_BITS))
-                codes[lengths == length, pass_no] = (units @ planes > 0) @ (1 << np.arange(HASH_BITS))
+                sides = units @ planes > 0
+                codes[lengths == length, pass_no] = sides @ (1 << np.arange(HASH_BITS))
         return pa.array(list(codes), pa.list_(pa.int64()))
 
     return hash_codes(vector)

@@ -140,7 +140,8 @@ class ExactDedup:
         # These are among the source's files, whose names Spark's file index holds anyway.
         files = distinct_values(wanted, "locator.file")
         rows = self.spark.read.schema(ddl(self._schema)).parquet(self.source)
-        stored = self._located(rows.where(rows.metadataColumn("_metadata")["file_path"].isin(files)))
+        file = rows.metadataColumn("_metadata")["file_path"]
+        stored = self._located(rows.where(file.isin(files)))
         fetched = lookup_join(stored.drop("doc_id"), wanted, ["locator"])
         texts = replace_table(fetched, f"{scratch}/texts")
         models = texts.where("original IS NULL").selectExpr("locator AS original", "text AS model")

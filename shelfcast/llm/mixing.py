@@ -75,13 +75,13 @@ def mix_sources(
     The draw depends on ``seed``, id and text alone. So null ids and texts are no obstacle, and rows
     that repeat both get as many copies each. No rows give no rows.
     """
-    spark = docs.sparkSession
+    law = applied(docs.sparkSession, poisson_table, F.col("rate").cast("double"), _POISSON_TABLE)
     # A source is joined as an array, in which null equals null.
     laws = staged(
         rates.where(F.col("rate") > 0).select(
             F.array(F.col("source").cast("string")).alias("source"),
             (F.col("rate") > COPIES_AT_ONCE).alias("prolific"),
-            applied(spark, poisson_table, F.col("rate").cast("double"), _POISSON_TABLE).alias("law"),
+            law.alias("law"),
         )
     )
     tagged = docs.select(
@@ -116,7 +116,7 @@ def poisson_table(mean: float) -> dict:
 
 
 def _copies(counted: DataFrame, any_prolific: bool) -> DataFrame:
-    """Explode documents into lots of copies, and lots into copies. Many lots are dealt out first."""
+    """Explode documents into lots, and lots into copies. Prolific lots are dealt out first."""
     last = F.col("copies") - 1
     lots = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))))
     if any_prolific:

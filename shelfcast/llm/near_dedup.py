@@ -35,10 +35,10 @@ _SHINGLES_AT_ONCE = 4096
 class Similarity:
     """When two documents are linked, and how the search for them is sized.
 
-    Their sets of ``shingle_words`` consecutive words must have a Jaccard similarity of ``threshold``
-    or more. A pair right at the threshold shares no band at most at ``miss_rate``, and closer pairs
-    far less often. A tile holds one or two blocks of about ``block_documents`` documents and
-    ``block_shingles`` shingles at most; those sizes don't change the result.
+    Their sets of ``shingle_words`` consecutive words must have a Jaccard similarity of at least
+    ``threshold``. A pair right at the threshold shares no band at most at ``miss_rate``, and closer
+    pairs far less often. A tile holds one or two blocks of at most about ``block_documents``
+    documents and ``block_shingles`` shingles; those sizes don't change the result.
     """
 
     threshold: float = 0.8
@@ -67,7 +67,7 @@ def near_duplicates(
     A component is named by the smallest integer id that its links reach, and that one is kept.
     Whole texts count, however long. A text that is null or has no words links with nothing. Nor
     does a row without an id, which has a null component and is kept. Rows that share an id are one
-    document, which links through any of its texts. Other columns are ignored, and no rows give none.
+    document, which links through any of its texts. Other columns are ignored. No rows give no rows.
     """
     sketches, components = _grouped(docs, similarity, id_column, text_column)
     return lookup_join(sketches.select("id", "n_shingles"), components, ["id"], "left").select(
@@ -110,7 +110,8 @@ def _grouped(
     # Documents with the very same set are linked at once, and one of them searches for all.
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     twins = linkable.groupBy("set_key").agg(F.min("id").alias("other"), F.count("*").alias("rows"))
-    twinned = lookup_join(linkable, staged(twins.where("rows > 1").drop("rows")), ["set_key"], "left")
+    twins = staged(twins.where("rows > 1").drop("rows"))
+    twinned = lookup_join(linkable, twins, ["set_key"], "left")
     members = _neighbourhoods(twinned.where("other IS NULL OR other = id"))
     links = _confirmed_links(members, _full_sets(texts, members, similarity), similarity)
     twin_links = twinned.where("other != id").select("id", "other")
@@ -118,7 +119,7 @@ def _grouped(
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Each ``leader`` with the ``id`` and ``n_shingles`` of all that share a bucket that it leads."""
+    """Each ``leader`` with the ``id`` and ``n_shingles`` of all in the buckets that it leads."""
     entries = sketches.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     shared = staged(buckets.where("size > 1").drop("size"))
@@ -153,7 +154,8 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, similarity: Similarity
     labelled = lookup_join(members.where("blocks > 1"), so_far, ["id"], "left").select(
         "leader", "id", F.coalesce("component_id", "id").alias("component")
     )
-    rest = _checked(_remaining_tiles(_undecided(labelled, sets, similarity), similarity), sets, similarity)
+    undecided = _undecided(labelled, sets, similarity)
+    rest = _checked(_remaining_tiles(undecided, similarity), sets, similarity)
     return rest.unionByName(so_far.withColumnRenamed("component_id", "other"))
 
 
@@ -173,7 +175,7 @@ def _undecided(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     contested = staged(held.groupBy(*place).agg(is_contested).where("contested").select(*place))
     needed, out_of = _as_ratio(similarity.threshold)
     reach = lookup_join(held, contested, place, "left_semi").groupBy(*member).count()
-    return staged(reach.where(F.col("count") * out_of >= F.col("n_shingles") * needed).drop("count"))
+    return staged(reach.where(f"count * {out_of} >= n_shingles * {needed}").drop("count"))
 
 
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -209,10 +211,13 @@ def _checked(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return tiles.groupBy("leader", "tile").applyInArrow(check, "id long, other long")
 
 
-def _sketches(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    words = similarity.shingle_words
     width = superminhash.slots_per_band(similarity.threshold, similarity.miss_rate)
     for batch in filter(len, batches):
-        sets = [superminhash.shingle_set(t.as_py(), similarity.shingle_words) for t in batch["text"]]
+        sets = [superminhash.shingle_set(text.as_py(), words) for text in batch["text"]]
         yield pa.record_batch(
             {
                 "id": batch["id"],

@@ -81,7 +81,8 @@ def redacted(text: Column, spans: Column, placeholder: str = "[SECRET]") -> Colu
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
-    return F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), skip, finish)
+    nothing_yet = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    return F.aggregate(spans, nothing_yet, skip, finish)
 
 
 def _findings(

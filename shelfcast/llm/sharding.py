@@ -20,6 +20,8 @@ from shelfcast.llm.hashing import uniform
 
 LEVELS = ("region", "rack", "shard")
 
+_FAMILY = "array<struct<node: int, name: string, weight: double>>"
+
 
 @dataclass(frozen=True)
 class ShardTree:
@@ -60,7 +62,7 @@ class ShardTree:
         return ShardTree(shards, {**self.pinned, **pinned}, self.seed)
 
     def place(self, key: Column) -> Column:
-        """The ``region``, ``rack`` and ``shard`` of a key, which counts by its text, as a struct."""
+        """A struct of the ``region``, ``rack`` and ``shard`` of a key, which counts as text."""
         tag = F.xxhash64(F.lit(self.seed), key.cast("string"))
 
         def waiting_time(child: Column) -> Column:
@@ -76,7 +78,7 @@ class ShardTree:
                 [{"node": nodes[p], "name": json.dumps(p), "weight": w} for p, w in family.items()]
                 for family in families
             ]
-            rivals = _constant(table, "array<struct<node: int, name: string, weight: double>>")[node]
+            rivals = _constant(table, _FAMILY)[node]
             node = F.array_min(F.transform(rivals, waiting_time))["node"]
         places = [dict(zip(LEVELS, path)) for path in paths]
         return _constant(places, "struct<region: string, rack: string, shard: int>")[node]

@@ -150,7 +150,7 @@ def write_token_shards(
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """Yield the sequences in training order, from ``first_slot`` on. This needs no Spark session."""
+    """Yield the sequences in training order, from ``first_slot`` on. This needs no Spark."""
     files, path = _open(folder)
     with files.open_input_stream(f"{path}/{MANIFEST}") as manifest:
         layout = Layout(**json.loads(manifest.read()))
@@ -186,8 +186,8 @@ def _tokenized(
 
 def _with_positions(tokens: DataFrame) -> DataFrame:
     """Only the runs are sorted. A table in id order has few, and its tokens then needn't move."""
-    runs = tokens.groupBy("run").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size"))
-    starts = with_offsets(runs, [], ["first", "run"], F.col("size"), "start")
+    runs = tokens.groupBy("run").agg(F.min("doc_id").alias("id"), F.sum("n_tokens").alias("size"))
+    starts = with_offsets(runs, [], ["id", "run"], F.col("size"), "start")
     return lookup_join(tokens, staged(starts.select("run", "start")), ["run"]).select(
         "doc_id", (F.col("start") + F.col("in_run")).alias("position"), "n_tokens", "tokens"
     )
@@ -204,7 +204,8 @@ def _pieces(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         for first, after in pairwise([0, *gaps.tolist(), len(batch)]):
             data = b"".join(batch["tokens"][first:after].to_pylist())
             start, end = int(starts[first]), int(ends[after - 1])
-            for low, high in pairwise([start, *range((start // length + 1) * length, end, length), end]):
+            cuts = range((start // length + 1) * length, end, length)
+            for low, high in pairwise([start, *cuts, end]):
                 piece = data[(low - start) * width : (high - start) * width]
                 rows.append((*divmod(low, length), packer.compress(piece)))
         numbers, offsets, packed = map(list, zip(*rows))

@@ -39,7 +39,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | None = None, name: str = "byte_bpe_multi_50k") -> "Vocabulary":
-        """Read the ranks at ``path``, or else those called ``name`` in the folder of vocabularies."""
+        """Read the ranks at ``path``, or else ``name`` in the folder of vocabularies."""
         return cls(tokenizer_file(f"{name}.tiktoken", path))
 
     @cached_property
@@ -51,11 +51,12 @@ class Vocabulary:
         """Return the ids of a whole text, in which no string has a special meaning."""
         encoding = _encoding(self.ranks, self.split_pattern)
         stretches = _STRETCH.findall(text) if len(text) > _STRETCH_CHARS else [text]
-        return np.concatenate([encoding.encode_to_numpy(s, disallowed_special=()) for s in stretches])
+        ids = [encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches]
+        return np.concatenate(ids)
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes, split_pattern: str) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     entries = map(bytes.split, ranks.strip().splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("ranks", pat_str=split_pattern, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
