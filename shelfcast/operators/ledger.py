@@ -72,7 +72,7 @@ def stock_ledger(
     ``day_no`` counts a series' rows from 0. Shelves start empty, unless ``starting_stock`` says
     otherwise for a policy. A gap between two dates causes no spoilage.
     """
-    days = _with_opening_stock(series, policies, costs, starting_stock or {})
+    days = with_opening_stock(series, policies, costs, starting_stock or {})
     books = [
         {"policy": name, "forecast": F.col(column), "opening": F.col(f"opening_{name}")}
         for name, column in policies.items()
@@ -92,7 +92,7 @@ def daily_results(
     for name, column in policies.items():
         entries = ledger_entries(F.col(f"opening_{name}"), F.col(column), costs)
         results |= {f"profit_{name}": entries["profit"], f"inv_{name}": entries["available"]}
-    days = _with_opening_stock(series, policies, costs, {})
+    days = with_opening_stock(series, policies, costs, {})
     return days.withColumns(results).drop("day_no", *(f"opening_{name}" for name in policies))
 
 
@@ -161,7 +161,7 @@ def close_period(
     return books.withColumn("booked", F.isnotnull("opening_stock"))
 
 
-def _with_opening_stock(
+def with_opening_stock(
     series: DataFrame, policies: Policies, costs: Costs, starting_stock: Mapping[str, Column]
 ) -> DataFrame:
     """Unpack the series into days that know each policy's stock before ordering."""

@@ -21,6 +21,9 @@ from shelfcast.schemas import (
 
 SERIES_DAYS_PER_TASK = 1_000_000
 
+# A digit and a comma.
+_MIN_CSV_CELL_BYTES = 2
+
 
 def day_columns(sales: DataFrame) -> list[str]:
     """Name the day columns of a wide sales table: all but the ids."""
@@ -121,7 +124,11 @@ def _unpivot(sales: DataFrame, days: DataFrame, prices: DataFrame | None) -> Dat
 def _tasks_for(sales: DataFrame) -> int:
     """Size the work by the rows to come. Adaptive execution would only see the compact ones."""
     cores = sales.sparkSession.sparkContext.defaultParallelism
-    cells = sales.select(*SERIES).count() * len(day_columns(sales))
+    if all(file.endswith(".parquet") for file in sales.inputFiles()[:1]):
+        cells = sales.count() * len(day_columns(sales))  # The files' footers have the count.
+    else:
+        size = sales._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats()
+        cells = size.sizeInBytes() // _MIN_CSV_CELL_BYTES
     return cores * max(math.ceil(cells / (cores * SERIES_DAYS_PER_TASK)), 1)
 
 

@@ -1,5 +1,7 @@
 """The newsvendor rule: stock to the quantile of demand that the costs call for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,11 +82,16 @@ def prescribed_backtest(
 
 
 def purchase_orders(
-    coming: DataFrame, past: DataFrame, forecast: str, costs: Costs = DEFAULT_COSTS
+    coming: DataFrame,
+    past: DataFrame,
+    forecast: str,
+    costs: Costs = DEFAULT_COSTS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The whole units to buy for the ``coming`` rows, so as to stock up to their ``forecast``.
 
-    ``on_hand`` is what the same policy has left on the shelf after the ``past`` rows.
+    ``on_hand`` is what the same policy has left on the shelf after the ``past`` rows. Columns
+    named in ``carry`` are passed on.
     """
     policy = {"shelf": forecast}
     shelves = series_totals(scorable_series(past, policy), policy, costs)
@@ -97,6 +104,7 @@ def purchase_orders(
         on_hand.alias("on_hand"),
         order_qty.alias("order_qty"),
         (order_qty * costs.unit_cost(F.col("sell_price"))).alias("order_cost"),
+        *carry,
     )
 
 

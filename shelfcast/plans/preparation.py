@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import features, feeds
 from shelfcast.operators.panel import build_panel, matching, series_days
 from shelfcast.schemas import BENEFIT_COLUMN
+from shelfcast.sources import recipes
 from shelfcast.sources.csv_files import PLAIN_CSV, CsvFormat
 from shelfcast.sources.folders import output_folder
-from shelfcast.sources.parquet import finish_replacing, read_if_complete, replace_table, table_path
+from shelfcast.sources.parquet import finish_replacing, read_if_complete, table_path
 from shelfcast.sources.tables import Folders, RetailTables
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 PANEL_TABLE = "panel"
+SLICE_TABLE = "panel_slice"
 FEATURES_TABLE = "features"
 
 # Recounts only reach recent weeks, so a refresh rewrites only a few of these partitions.
@@ -42,10 +44,11 @@ def daily_panel_build(
     Raw tables that aren't CSV yet are first landed as such in the output's ``raw`` folder.
     """
     folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir, csv_format)
+    recipe = _origin(tables, None, None)
     if not tables.path("sales_wide").endswith(".csv"):
         tables = tables.landed_as_csv(f"{folder}/raw")
     panel = build_panel(tables.sales, tables.calendar, tables.prices, benefit_column)
-    return replace_table(panel, table_path(folder, PANEL_TABLE))
+    return recipes.store(panel, table_path(folder, PANEL_TABLE), recipe)
 
 
 def store_category_panel(
@@ -56,23 +59,24 @@ def store_category_panel(
     category: str | None = "FOODS",
     benefit_column: str = BENEFIT_COLUMN,
 ) -> DataFrame:
-    """Store the daily panel of one store and category. None stands for all of either."""
+    """Store the daily panel of one store and category as ``panel_slice``.
+
+    None stands for all of either. With None for both, it is the whole ``panel``.
+    """
     tables = RetailTables(spark, data_dir)
     sales = matching(tables.sales, store_id=store, cat_id=category)
     prices = matching(tables.prices, store_id=store)
     panel = build_panel(sales, tables.calendar, prices, benefit_column)
-    return replace_table(panel, table_path(output_folder(spark, output_dir), PANEL_TABLE))
+    path = _panel_path(output_folder(spark, output_dir), store, category)
+    return recipes.store(panel, path, _origin(tables, store, category))
 
 
 def feature_table_build(
     spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
-    """Store lags and trailing statistics for the stored panel, which is built if it is absent."""
-    folder = output_folder(spark, output_dir)
-    panel = read_if_complete(spark, table_path(folder, PANEL_TABLE))
-    if panel is None:
-        panel = store_category_panel(spark, data_dir, folder, store=None, category=None)
-    stored = _store_features(panel, folder)
+    """Store lags and trailing statistics for the stored panel, built first if absent or stale."""
+    folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir)
+    stored = _store_features(stored_panel(tables, folder), folder, _features_recipe(tables, folder))
     log.info("The feature table has %d rows and %d columns", stored.count(), len(stored.columns))
     return stored
 
@@ -107,20 +111,65 @@ def priced_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return series_days(tables.sales, tables.calendar, tables.prices)
 
 
-def stored_features(spark: SparkSession, data_dir: Folders, output_dir: str | None) -> DataFrame:
-    """The stored feature table. If absent, it is built from the stored panel or the raw tables."""
-    folder = output_folder(spark, output_dir)
-    finish_replacing(spark, table_path(folder, FEATURES_TABLE), FEATURE_PARTITIONS)
-    stored = read_if_complete(spark, table_path(folder, FEATURES_TABLE))
+def stored_panel(
+    tables: RetailTables, folder: str, store: str | None = None, category: str | None = None
+) -> DataFrame:
+    """The stored panel, or slice of it. It is built unless it came from these very raw tables."""
+    spark, path = tables.spark, _panel_path(folder, store, category)
+    if _is_from(tables, path, _origin(tables, store, category)):
+        return spark.read.parquet(path)
+    log.info("Running the panel stage")
+    return store_category_panel(spark, tables.folders, folder, store, category)
+
+
+def stored_features(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None,
+    store: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """The stored features. If absent or stale, they are built from the panel or the raw tables."""
+    folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir)
+    path = table_path(folder, FEATURES_TABLE)
+    finish_replacing(spark, path, FEATURE_PARTITIONS)
+    recipe = _features_recipe(tables, folder, store, category)
+    stored = read_if_complete(spark, path) if _is_from(tables, path, recipe) else None
     if stored is not None:
         return _in_panel_order(stored)
-    panel = read_if_complete(spark, table_path(folder, PANEL_TABLE))
-    return _store_features(raw_panel(spark, data_dir) if panel is None else panel, folder)
+    if "panel" in recipe or (store, category) != (None, None):
+        return _store_features(stored_panel(tables, folder, store, category), folder, recipe)
+    return _store_features(raw_panel(spark, data_dir), folder, recipe)
+
+
+def _panel_path(folder: str, store: str | None, category: str | None) -> str:
+    return table_path(folder, PANEL_TABLE if (store, category) == (None, None) else SLICE_TABLE)
+
+
+def _origin(tables: RetailTables, store: str | None, category: str | None) -> dict:
+    """The raw tables and the slice of them that a table comes from, as far as they are known."""
+    raw = {"raw": tables.raw_version} if tables.raw_version else {}
+    return {**raw, "store": store, "category": category}
+
+
+def _is_from(tables: RetailTables, path: str, recipe: dict) -> bool:
+    """Where there are no raw tables to build it from, a table without a recipe is trusted."""
+    return recipes.is_current(tables.spark, path, recipe, trust_unmarked=not tables.raw_version)
+
+
+def _features_recipe(
+    tables: RetailTables, folder: str, store: str | None = None, category: str | None = None
+) -> dict:
+    origin, panel = _origin(tables, store, category), _panel_path(folder, store, category)
+    if _is_from(tables, panel, origin):
+        return {**origin, "panel": recipes.version_of(tables.spark, panel)}
+    return origin
 
 
-def _store_features(panel: DataFrame, folder: str) -> DataFrame:
+def _store_features(panel: DataFrame, folder: str, recipe: dict) -> DataFrame:
+    log.info("Running the features stage")
     rows = features.build_features(panel)
-    return replace_table(rows, table_path(folder, FEATURES_TABLE), FEATURE_PARTITIONS)
+    return recipes.store(rows, table_path(folder, FEATURES_TABLE), recipe, FEATURE_PARTITIONS)
 
 
 def _in_panel_order(stored: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfcast import schemas
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
 from shelfcast.operators import feeds
 from shelfcast.operators.accuracy import sliding_accuracy
-from shelfcast.operators.ledger import POLICIES, is_scorable, scorable_series
+from shelfcast.operators.ledger import POLICIES, is_scorable
 from shelfcast.operators.panel import series_labels
 from shelfcast.operators.relations import cached, distinct_values, lookup_join, salted_join
 from shelfcast.schemas import SALES_REPORTS, SERIES, SERIES_DAY, SERIES_WEEK, without
@@ -24,7 +24,7 @@ from shelfcast.sources.tables import Folders, RetailTables
 from shelfcast.sources.versioned import VersionedTable, month_of
 from shelfcast.streaming import alerts
 from shelfcast.streaming import reports as from_reports
-from shelfcast.streaming.positions import stock_positions
+from shelfcast.streaming.positions import StockPositions
 from shelfcast.streaming.runtime import CATCH_UP, Pace, StreamRun, without_copies
 from shelfcast.streaming.sinks import AppendedTable
 
@@ -104,9 +104,8 @@ def stream_weekly_store_sales(
     """
     folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir)
     week, weeks = "wm_yr_wk", tables.calendar.select("date", "wm_yr_wk")
-    winners = VersionedTable(
-        spark, f"{folder}/weekly_winners", {**WINNERS, week: "bigint"}, SERIES_DAY, week
-    )
+    path, by_week = f"{folder}/weekly_winners", {**WINNERS, week: "bigint"}
+    winners = VersionedTable(spark, path, by_week, SERIES_DAY, week, feeds.REPORT_ORDER)
 
     def totals_of(touched: list[int]) -> DataFrame:
         prices = from_reports.prices_of_weeks(tables.prices, touched)
@@ -117,8 +116,7 @@ def stream_weekly_store_sales(
 
     def store(batch: DataFrame, _: int) -> None:
         dated = lookup_join(feeds.winning_reports(batch), weeks, ["date"])
-        touched = winners.upsert(dated, feeds.REPORT_ORDER)
-        totals.replace_partitions(totals_of(touched))
+        totals.replace_partitions(totals_of(winners.add(dated)))
 
     with StreamRun(spark, folder, pace) as run:
         run.start("weekly_store_sales", _reports(run, tables).drop("note"), "append", store)
@@ -161,14 +159,13 @@ def stream_stock_ledger(
 ) -> DataFrame:
     """Keep each series' stock and running profit under both policies in ``stock_positions``.
 
-    A late row changes every day after it, so a series' state is its set of days. Each batch
-    replays only the series that it brings a row for.
+    A new day goes on from its series' position. A late one also replays that series' later days,
+    which are logged in ``stock_days``.
     """
     folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir)
+    positions = StockPositions(spark, folder, costs)
     with StreamRun(spark, folder, pace) as run:
-        moved = stock_positions(scorable_series(_predictions(run, tables)), costs)
-        key, store_bucket = [*SERIES, "policy"], "pmod(hash(store_id), 8)"
-        positions = _keep_current(run, "stock_positions", moved, key, store_bucket, "item_days")
+        run.start("stock_positions", _predictions(run, tables), "append", positions.book)
     return positions.read()
 
 
@@ -193,12 +190,12 @@ def stream_demand_alerts(
     A report and its forecast may arrive in either order, any time apart, so both are logged.
     """
     folder, tables = output_folder(spark, output_dir), RetailTables(spark, data_dir)
-    seen = AppendedTable(spark, f"{folder}/alert_arrivals", alerts.ARRIVALS)
+    seen = alerts.arrival_log(spark, f"{folder}/alert_arrivals")
     raised = AppendedTable(spark, f"{folder}/demand_alerts", alerts.ALERTS)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        new = seen.append(batch.sortWithinPartitions("date"), batch_no)
-        raised.append(alerts.new_alerts(new, seen.read(before=batch_no)), batch_no)
+        with cached(batch.withColumn("batch_no", F.lit(batch_no))) as new:
+            raised.append(alerts.new_alerts(seen, new, batch_no), batch_no)
 
     with StreamRun(spark, folder, pace) as run:
         arrivals = alerts.arrivals(_reports(run, tables), _predictions(run, tables))
@@ -219,6 +216,6 @@ def _keep_current(
 ) -> VersionedTable:
     """Upsert a streaming aggregate's changes. Of two rows, that with the higher count is newer."""
     schema = dict(aggregate.dtypes)
-    table = VersionedTable(run.spark, f"{run.folder}/{name}", schema, key, partition)
-    run.start(name, aggregate, "update", lambda changed, _: table.upsert(changed, [counter]))
+    table = VersionedTable(run.spark, f"{run.folder}/{name}", schema, key, partition, [counter])
+    run.start(name, aggregate, "update", lambda changed, _: table.add(changed))
     return table

@@ -77,6 +77,15 @@ PRICE_CHANGES = {
     "note": "string",
 }
 
+STOCK_COUNTS = {
+    "count_id": "bigint",
+    "store_id": "string",
+    "item_id": "string",
+    "date": "date",
+    "on_hand": "int",
+    "counted_at": "timestamp_ntz",
+}
+
 PRICE_LIST_LINES = {"file_id": "bigint", "line_no": "bigint", "line": "string"}
 
 

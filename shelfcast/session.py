@@ -43,7 +43,7 @@ def ship_library(spark: SparkSession) -> None:
         if package.is_dir():  # Otherwise it came in an archive that Spark distributes itself.
             archive = io.BytesIO()
             with zipfile.ZipFile(archive, "w") as files:
-                for source in package.rglob("*.py"):
+                for source in set(package.rglob("*.py")) - set(package.rglob("*_sql.py")):
                     files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
             path = f"{folders.new_scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
             folders.write_bytes(spark, path, archive.getvalue())

@@ -74,10 +74,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """Return when a file was last written, in milliseconds since 1970."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes of a file, or of all the files under a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    return file_system.getContentSummary(location).getLength()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -110,9 +110,9 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It must not exist yet."""
+    """Write a small file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, True)
     try:
         stream.write(content)
     finally:

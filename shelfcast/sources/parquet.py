@@ -4,8 +4,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from shelfcast.schemas import quoted
 from shelfcast.sources import folders
 
 
@@ -19,11 +20,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return folders.exists(spark, f"{path}/_SUCCESS")
 
 
-def completed_at(spark: SparkSession, path: str) -> int | None:
-    """Return when the write to ``path`` ended, in milliseconds, or None if it didn't."""
-    return folders.modified_at(spark, f"{path}/_SUCCESS") if is_complete(spark, path) else None
-
-
 def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a stored table, or return None if it is absent, half-written or without files."""
     if not is_complete(spark, path):
@@ -36,9 +32,15 @@ def read_if_complete(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def writer_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Return a writer whose files per partition follow its bytes, and not the number of tasks."""
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
+    return rows.write.partitionBy(*partition_by)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows in place of an earlier table, and return them as read from there."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer_by(rows, partition_by).mode("overwrite").parquet(path)
     return _read_like(rows, path)
 
 
@@ -85,9 +87,10 @@ def insert_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = writer_by(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
 
 
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))

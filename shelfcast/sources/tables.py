@@ -14,6 +14,7 @@ from shelfcast.session import run_side_by_side
 from shelfcast.sources import folders
 from shelfcast.sources.csv_files import PLAIN_CSV, CsvFormat, read_csv, write_csv
 from shelfcast.sources.parquet import is_complete, table_path
+from shelfcast.sources.recipes import version_of
 
 Folders = str | Sequence[str]
 
@@ -85,6 +86,11 @@ class RetailTables:
         """Edits and withdrawals of weekly prices."""
         return self._read("price_changes", schemas.PRICE_CHANGES)
 
+    @cached_property
+    def stock_counts(self) -> DataFrame:
+        """The stock that stores count at closing time, with their corrections."""
+        return self._read("stock_counts", schemas.STOCK_COUNTS)
+
     @cached_property
     def price_list_lines(self) -> DataFrame:
         """The stores' CSV price lists, one row per line of text."""
@@ -99,6 +105,15 @@ class RetailTables:
             f"Can't load {name}: no {name}.parquet or {name}.csv in {', '.join(self.folders)}"
         )
 
+    @cached_property
+    def raw_version(self) -> str | None:
+        """The version of the sales, calendar and prices together, or None if one is absent."""
+        try:
+            paths = [self.path(name) for name in ("sales_wide", "day_calendar", "sell_prices")]
+        except InputError:
+            return None
+        return version_of(self.spark, *paths)
+
     def landed_as_csv(self, folder: str) -> "RetailTables":
         """Export sales, calendar and prices as CSV, and return the tables of that folder."""
         raw = {"sales_wide": self.sales, "day_calendar": self.calendar, "sell_prices": self.prices}

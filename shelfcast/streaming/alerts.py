@@ -1,22 +1,25 @@
 """Matching the stream of sales reports with the stream of forecasts.
 
 A stream-stream join without a watermark would hold both feeds in its state for good, with all of
-one series-day's reports in one task. So each batch is joined with a log of the earlier arrivals
-instead, where Parquet statistics skip other dates and a hot key can be salted.
+one series-day's reports in one task. So each batch is joined with a log of the arrivals instead.
+That is partitioned by date, so other months are never opened, and a hot key can be salted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import finite, whole_units
 from shelfcast.operators.feeds import REPORT_FACTS, complete_reports
-from shelfcast.operators.relations import distinct_values, salted_join
+from shelfcast.operators.relations import lookup_join, salted_join
 from shelfcast.schemas import SALES_REPORTS, SERIES_DAY, without
+from shelfcast.sources.versioned import VersionedTable, month_of
 from shelfcast.streaming.runtime import without_copies
 
 ARRIVALS = {**without(SALES_REPORTS, "reported_at", "note"), "stock_level": "bigint"}
 ALERTS = {**ARRIVALS, "excess_units": "bigint"}
 
+_ARRIVAL_KEY = ["report_id", *SERIES_DAY]
+
 
 def arrivals(reports: DataFrame, predictions: DataFrame) -> DataFrame:
     """One stream, without copies, of the reports that could raise an alert and of stock levels."""
@@ -24,20 +27,30 @@ def arrivals(reports: DataFrame, predictions: DataFrame) -> DataFrame:
     level = whole_units("pred_q90").alias("stock_level")
     levels = predictions.where(finite("pred_q90")).select(*SERIES_DAY, level)
     both = sold.unionByName(levels, allowMissingColumns=True)
-    return without_copies(both, ["report_id", *SERIES_DAY])
+    return without_copies(both, _ARRIVAL_KEY)
 
 
-def new_alerts(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The alerts for which the report, or the stock level, or both have only now arrived."""
-    earlier = earlier.where(F.col("date").isin(distinct_values(new, "date")))
-    return _exceeding(new, new.union(earlier)).union(_exceeding(earlier, new))
+def arrival_log(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of all arrivals, each with the number of the batch that brought it."""
+    schema = {**ARRIVALS, "batch_no": "bigint"}
+    return VersionedTable(spark, path, schema, _ARRIVAL_KEY, month_of("date"), ["batch_no"])
 
 
-def _exceeding(with_reports: DataFrame, with_levels: DataFrame) -> DataFrame:
-    reports = with_reports.dropna(subset="report_id").drop("stock_level")
-    levels = with_levels.dropna(subset="stock_level").select(*SERIES_DAY, "stock_level")
+def new_alerts(log: VersionedTable, new: DataFrame, batch_no: int) -> DataFrame:
+    """Log a batch, and return the alerts for which it brings the report, the level or both."""
+    months = log.add(new)
+    on_its_dates = F.col("date").between(*new.agg(F.min("date"), F.max("date")).first())
+    days = new.select(*SERIES_DAY).distinct()
+    logged = log.read(
+        months, lambda rows: lookup_join(rows.where(on_its_dates), days, SERIES_DAY, "left_semi")
+    )
+    reports = logged.dropna(subset="report_id").drop("stock_level")
+    levels = logged.dropna(subset="stock_level").select(
+        *SERIES_DAY, "stock_level", F.col("batch_no").alias("level_batch")
+    )
     return (
         salted_join(reports, levels, SERIES_DAY, "inner")
+        .where(F.greatest("batch_no", "level_batch") == batch_no)
         .withColumn("excess_units", F.col("sales") - F.col("stock_level"))
         .where(F.col("excess_units") > 0)
     )

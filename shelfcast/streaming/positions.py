@@ -1,16 +1,120 @@
-"""Stock positions from the stream of forecasts and demand."""
+"""Stock positions from the stream of forecasts and demand.
 
-from pyspark.sql import DataFrame
+A series' *state* is its number of days and, per policy, its stock, profit and stockouts. One table
+has each series' latest state, and a log has every day with the state before it. A new day goes on
+from the latest state. A late day starts from the state before the first logged day that it
+precedes. So a batch costs what it brings and how late that is, however long the history.
+"""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.costs import DEFAULT_COSTS, Costs
-from shelfcast.operators.totals import row_per_policy, series_totals
-from shelfcast.schemas import SERIES
+from shelfcast.functions.costs import Costs
+from shelfcast.functions.stock import ledger_entries
+from shelfcast.functions.trailing import in_date_order
+from shelfcast.operators.ledger import POLICIES, scorable_series, with_opening_stock
+from shelfcast.operators.relations import cached, lookup_join, one_row_each
+from shelfcast.schemas import PREDICTIONS, SERIES, SERIES_DAY, ddl, without
+from shelfcast.sources.versioned import VersionedTable, month_of
+
+# A batch reads only the buckets of positions in which it has a series.
+POSITION_BUCKETS = 16
+
+_MEASURES = {"stock": "double", "profit": "double", "stockouts": "bigint"}
+_STATE = {
+    "item_days": "bigint",
+    **{f"{name}_{policy}": kind for policy in POLICIES for name, kind in _MEASURES.items()},
+}
+_DAY = without(PREDICTIONS, "id", *SERIES)
+_BOOKED = dict.fromkeys(SERIES, "string") | {"state": f"struct<{ddl(_STATE)}>", "batch_no": "long"}
+_BUCKET = f"pmod(hash({', '.join(SERIES)}), {POSITION_BUCKETS})"
+
+
+class StockPositions:
+    """The tables ``stock_positions`` and ``stock_days`` of a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, costs: Costs):
+        def table(name: str, schema: dict, key: list[str], partition: str) -> VersionedTable:
+            path = f"{folder}/{name}"
+            return VersionedTable(spark, path, _BOOKED | schema, key, partition, ["batch_no"])
+
+        self.costs = costs
+        self.latest = table("stock_positions", {"last_date": "date"}, SERIES, _BUCKET)
+        self.log = table("stock_days", _DAY, SERIES_DAY, month_of("date"))
+
+    def book(self, batch: DataFrame, batch_no: int) -> None:
+        """Take in a micro-batch. Repeating it replays the same days from the same state."""
+        with cached(scorable_series(batch)) as new:
+            since, buckets = new.selectExpr("min(days[0].date)", f"collect_set({_BUCKET})").first()
+            if since is None:
+                return
+            days = _replayed(self._resumed(new, since, buckets), self.costs)
+            with cached(days.withColumn("batch_no", F.lit(batch_no))) as booked:
+                self.log.add(booked.withColumnRenamed("before", "state"))
+                last = booked.where("is_last")
+                self.latest.add(last.withColumnsRenamed({"after": "state", "date": "last_date"}))
+
+    def read(self) -> DataFrame:
+        """Return where each series stands under each policy after its latest day."""
+        state = F.col("state")
+        books = [
+            {
+                "policy": policy,
+                "last_date": F.col("last_date"),
+                "item_days": state["item_days"],
+                "closing_stock": state[f"stock_{policy}"],
+                "profit": state[f"profit_{policy}"],
+                "stockout_days": state[f"stockouts_{policy}"],
+            }
+            for policy in POLICIES
+        ]
+        return self.latest.read().select(*SERIES, one_row_each(*books))
+
+    def _resumed(self, new: DataFrame, since: datetime.date, buckets: list[int]) -> DataFrame:
+        """Give each packed series the logged days that must be replayed too, and its ``start``."""
+        firsts = new.select(*SERIES, F.col("days")[0]["date"].alias("first_new"))
+
+        def not_earlier(rows: DataFrame) -> DataFrame:
+            own = lookup_join(rows.where(F.col("date") >= since), firsts, SERIES)
+            return own.where("date >= first_new").drop("first_new")
+
+        months = [m for m in self.log.current_folders() if m >= since.year * 100 + since.month]
+        logged = self.log.read(months, not_earlier)
+        again = logged.groupBy(*SERIES).agg(
+            F.collect_list(F.struct(*_DAY)).alias("again"), F.min_by("state", "date").alias("start")
+        )
+        latest = self.latest.read(buckets, lambda rows: rows.join(firsts, SERIES, "left_semi"))
+        days = F.sort_array(F.array_union("days", F.coalesce("again", "days")))
+        return (
+            new.join(again, SERIES, "left")
+            .join(latest, SERIES, "left")
+            .select(*SERIES, days.alias("days"), F.coalesce("start", "state").alias("start"))
+        )
+
+
+def _replayed(series: DataFrame, costs: Costs) -> DataFrame:
+    """Unpack the series into days that know the state ``before`` and ``after`` them."""
+    start = {name: F.zeroifnull(F.col("start")[name]) for name in _STATE}
+    stock = {policy: start[f"stock_{policy}"] for policy in POLICIES}
+    days = with_opening_stock(series.withColumn("n_days", F.size("days")), POLICIES, costs, stock)
 
+    before, after, steps = {}, {}, {"item_days": F.lit(1)}
+    for policy, forecast in POLICIES.items():
+        entries = ledger_entries(F.col(f"opening_{policy}"), F.col(forecast), costs)
+        before[f"stock_{policy}"], after[f"stock_{policy}"] = entries["opening"], entries["closing"]
+        steps[f"profit_{policy}"] = entries["profit"]
+        steps[f"stockouts_{policy}"] = entries["stockout"].cast("int")
+    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+    for name, step in steps.items():
+        before[name] = start[name] + F.zeroifnull(F.sum(step).over(earlier))
+        after[name] = before[name] + step
 
-def stock_positions(series: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
-    """Where each packed series stands under each policy after its latest day."""
-    dated = series.withColumn("last_date", F.element_at("days.date", -1))
-    return row_per_policy(series_totals(dated, costs=costs), costs=costs).select(
-        *SERIES, "policy", "last_date", "item_days", "closing_stock", "profit", "stockout_days"
+    states = {"before": before, "after": after}
+    return days.select(
+        *SERIES,
+        *_DAY,
+        (F.col("day_no") == F.col("n_days") - 1).alias("is_last"),
+        *(F.struct(*(state[n].alias(n) for n in _STATE)).alias(at) for at, state in states.items()),
     )

@@ -11,7 +11,7 @@ import pytest
 
 from shelfcast.forecasting.boosting import BoostingSettings
 from shelfcast.functions.costs import Costs
-from shelfcast.plans import backtests, backtests_sql, forecasts, preparation, stocking
+from shelfcast.plans import accuracy, backtests, backtests_sql, forecasts, preparation, stocking
 from shelfcast.plans.end_to_end import raw_to_backtest_run
 from shelfcast.plans.shared_sql import HISTORY, WINNERS
 from shelfcast.schemas import SERIES, SERIES_DAY
@@ -22,6 +22,7 @@ from tests.support.compare import assert_same_rows, run_sql
 
 BRIEF = BoostingSettings(max_rounds=10)
 USUAL = {0.5: "pred_q50", 0.9: "pred_q90"}
+APPLE, FIG, KIWI, PEAR, PLUM = (("CA_1", item) for item in ("apple", "fig", "kiwi", "pear", "plum"))
 
 
 @pytest.fixture(scope="module")
@@ -127,20 +128,58 @@ def test_orders_follow_the_critical_ratio(spark, small, out):
     assert lean.first().critical_ratio == pytest.approx(0.506066)
 
 
-def test_tomorrows_orders_top_up_what_is_left_on_the_shelf(spark, tmp_path):
-    pear, plum, fig, kiwi = (("CA_1", item) for item in ("pear", "plum", "fig", "kiwi"))
-    sales = {pear: [9] * 140, plum: [9] * 139 + [4], fig: [9] * 139 + [None], kiwi: [9] * 140}
-    prices = [build.flat_prices([pear, plum, fig], 141), build.flat_prices([kiwi], 140)]
-    folder = build.write_tables(
-        tmp_path,
-        sales_wide=build.wide_sales(sales),
+def shelf_tables(folder, sales: dict) -> str:
+    """Add pears that sell 9 a day, apples that were never counted, and kiwis that are delisted."""
+    days = len(sales[PLUM])
+    sales = {PEAR: [9] * days, APPLE: [None] * days, **sales}
+    prices = [build.flat_prices(list(sales), 147), build.flat_prices([KIWI], 140)]
+    return build.write_tables(
+        folder,
+        sales_wide=build.wide_sales({**sales, KIWI: [9] * days}),
         day_calendar=build.calendar(150),
         sell_prices=pa.concat_tables(prices),
     )
+
+
+def test_tomorrows_orders_top_up_what_is_left_on_the_shelf(spark, tmp_path):
+    folder = shelf_tables(tmp_path, {PLUM: [9] * 139 + [4], FIG: [9] * 139 + [None]})
     orders = forecasts.next_day_orders(spark, folder, settings=BRIEF).orderBy("item_id").collect()
-    assert [row[:3] for row in orders] == [(*pear, build.day(141)), (*plum, build.day(141))]
-    assert orders[0][3:] == pytest.approx((9, 9, 0, 9, 27))
-    assert orders[1][3:] == pytest.approx((9, 9, 4.95, 5, 15))
+    assert [row[:2] for row in orders] == [APPLE, FIG, PEAR, PLUM]
+    assert {row.date for row in orders} == {build.day(141)}
+    assert [row.estimated for row in orders] == [True, True, False, False]
+    assert orders[1][3:8] == orders[2][3:8] == pytest.approx((9, 9, 0, 9, 27))
+    assert orders[3][3:8] == pytest.approx((9, 9, 4.95, 5, 15))
+
+
+class TestAReusedFolderGivesWhatAFreshOneDoes:
+    def test_orders_after_another_day(self, spark, tmp_path):
+        for plum in ([9] * 139 + [0], [9] * 139 + [0, 30]):
+            folder = shelf_tables(tmp_path / "in", {PLUM: plum})
+            orders = forecasts.next_day_orders(spark, folder, tmp_path / "out", BRIEF)
+        assert_same_rows(orders, forecasts.next_day_orders(spark, folder, settings=BRIEF))
+        assert orders.where("item_id = 'plum'").select("on_hand", "order_qty").first() == (0, 9)
+        features = spark.read.parquet(f"{tmp_path}/out/features.parquet")
+        assert features.selectExpr("max(date)").first()[0] == build.day(141)
+
+    def test_features_after_a_slice(self, spark, awkward, tmp_path):
+        whole = preparation.feature_table_build(spark, awkward).toArrow()
+        preparation.store_category_panel(spark, awkward, tmp_path)
+        sliced = preparation.stored_features(spark, awkward, tmp_path, "CA_1", "FOODS")
+        assert 0 < sliced.count() < len(whole)
+        assert_same_rows(preparation.stored_features(spark, awkward, tmp_path), whole)
+        assert_same_rows(preparation.feature_table_build(spark, awkward, tmp_path), whole)
+
+    def test_value_added_after_another_jobs_predictions(self, spark, awkward, tmp_path):
+        fresh = forecasts.forecast_value_added(spark, awkward, tmp_path, BRIEF).toArrow()
+        accuracy.trailing_quantile_forecast(spark, awkward, tmp_path)
+        assert_same_rows(forecasts.forecast_value_added(spark, awkward, tmp_path, BRIEF), fresh)
+
+    def test_the_whole_run_with_other_costs(self, spark, awkward, tmp_path):
+        run = functools.partial(raw_to_backtest_run, spark, awkward, settings=BRIEF)
+        run(tmp_path)
+        models, lean = build.files_in(tmp_path / "models"), Costs(0.05, 0.5, 0.05)
+        assert_same_rows(run(tmp_path, costs=lean), run(costs=lean))
+        assert build.files_in(tmp_path / "models") == models
 
 
 def test_the_value_added_is_the_difference_of_the_two_backtests(spark, small, tmp_path):
@@ -263,6 +302,8 @@ class TestWholeRun:
         (tmp_path / "models" / "q90.parquet" / "_SUCCESS").unlink()
         assert run() == ["training", "backtest"]
         preparation.store_category_panel(spark, awkward, tmp_path)
+        assert run() == []
+        preparation.store_category_panel(spark, awkward, tmp_path, store=None, category=None)
         assert run() == ["features", "training", "backtest"]
 
     def test_empty_tables_give_an_empty_backtest(self, spark, empty):

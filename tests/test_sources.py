@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.plans.preparation import daily_panel_build
+from shelfcast.plans.preparation import daily_panel_build, stored_features
 from shelfcast.schemas import InputError
-from shelfcast.sources import csv_files, folders, versioned
+from shelfcast.sources import csv_files, folders, parquet, versioned
 from shelfcast.sources.csv_files import CsvFormat, read_csv, write_csv
 from shelfcast.sources.tables import RetailTables
 from shelfcast.sources.versioned import VersionedTable
@@ -119,22 +119,53 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         folders.shared_folder(fake_session(master, {}))
 
 
+def test_files_per_partition_follow_the_bytes_and_not_the_tasks(spark, tmp_path):
+    session = spark.newSession()
+    rows = session.range(0, 200_000, 1, 16).selectExpr("id % 2 AS month", "xxhash64(id) AS key")
+    schema = dict(rows.dtypes)
+
+    def files_per_month(name: str) -> list[int]:
+        parquet.replace_table(rows, f"{tmp_path}/{name}/plain", ["month"])
+        keyed = VersionedTable(session, f"{tmp_path}/{name}/keyed", schema, ["key"], "month")
+        keyed.replace_partitions(rows)
+        return [len(build.files_in(tmp_path / name / kind)) // 2 for kind in ("plain", "keyed")]
+
+    assert files_per_month("large files") == [1, 1]
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    assert all(3 <= files <= 8 for files in files_per_month("small files"))
+
+
+def test_the_features_have_one_file_per_month_while_they_are_small(spark, small, tmp_path):
+    stored_features(spark, small, tmp_path)
+    files = build.files_in(tmp_path / "features.parquet")
+    assert len(files) == len({path.parent for path in files}) > 20
+
+
 class TestVersionedTable:
     SCHEMA = {"key": "int", "stamp": "int", "value": "string"}
 
     @pytest.fixture
-    def table(self, spark, tmp_path):
-        return VersionedTable(spark, str(tmp_path), self.SCHEMA, ["key"], "key div 10")
+    def opened(self, spark, tmp_path):
+        layout = (self.SCHEMA, ["key"], "key div 10", ["stamp"])
+        return lambda: VersionedTable(spark, str(tmp_path), *layout)
+
+    @pytest.fixture
+    def table(self, opened):
+        return opened()
+
+    def rows(self, table, *rows):
+        return table.spark.createDataFrame(build.table(self.SCHEMA, rows))
 
     def upsert(self, table, *rows):
-        return table.upsert(table.spark.createDataFrame(build.table(self.SCHEMA, rows)), ["stamp"])
+        table.upsert(self.rows(table, *rows))
 
-    def test_the_latest_row_wins_and_other_partitions_stay(self, table, tmp_path):
+    def test_the_latest_row_wins_and_only_changes_are_written(self, spark, table, tmp_path):
         assert not table.exists() and table.read().isEmpty()
         self.upsert(table, (1, None, "seed"), (2, 5, "kept"), (11, 1, "apart"))
-        assert self.upsert(table, (1, 0, "newer"), (2, 4, "older"), (3, 1, "new")) == [0]
+        self.upsert(table, (1, 0, "newer"), (2, 4, "older"), (3, 1, "new"))
         assert {row.value for row in table.read().collect()} == {"newer", "kept", "new", "apart"}
-        assert [path.name for path in tmp_path.glob("v*2/part=*")] == ["part=0"]
+        (written,) = tmp_path.glob("v*2-changes/part=*")
+        assert {row.value for row in spark.read.parquet(str(written)).collect()} == {"newer", "new"}
 
     def test_changes_that_are_already_in_write_nothing(self, table, tmp_path):
         self.upsert(table, (1, 2, "current"))
@@ -142,23 +173,33 @@ class TestVersionedTable:
         self.upsert(table, (1, 2, "current"), (1, 1, "older"))
         assert build.files_in(tmp_path) == written
 
-    def test_a_write_that_stops_leaves_the_earlier_table(self, table, tmp_path):
-        self.upsert(table, (1, 1, "before"))
-        self.upsert(table, (1, 2, "files moved, but not marked as finished"))
-        (tmp_path / "v000000002" / "_SUCCESS").unlink()
+    def test_a_write_that_stops_leaves_the_earlier_table(self, opened, tmp_path):
+        self.upsert(opened(), (1, 1, "before"))
+        self.upsert(opened(), (1, 2, "files moved, but not marked as finished"))
+        (tmp_path / "v000000002-changes" / "_SUCCESS").unlink()
+        table = opened()
         with pytest.raises(Exception, match="lost"):
             table.replace_partitions(table.read().withColumn("value", F.raise_error("lost")))
         assert table.read().collect() == [(1, 1, "before")]
         self.upsert(table, (2, 1, "after"))
         assert sorted(table.read().collect()) == [(1, 1, "before"), (2, 1, "after")]
 
+    def test_changes_are_merged_once_they_outweigh_their_partition(self, table, monkeypatch):
+        monkeypatch.setattr(versioned, "MIN_CHANGES_PER_REWRITE", 2)
+        folders_held = []
+        for stamp in (1, 4, 2, 3):
+            assert table.add(self.rows(table, (1, stamp, "same"), (stamp + 1, 0, "own"))) == [0]
+            folders_held.append(len(table.current_folders()[0]))
+        assert folders_held == [1, 2, 1, 2]
+        assert table.read().count() == 5 and table.read().where("key = 1").first().stamp == 4
+
     def test_only_superseded_versions_of_the_same_run_are_removed(
-        self, table, tmp_path, monkeypatch
+        self, opened, tmp_path, monkeypatch
     ):
         monkeypatch.setattr(versioned, "VERSIONS_KEPT", 1)
-        self.upsert(table, (1, 0, "of an earlier run"))
-        table = VersionedTable(table.spark, table.path, table.schema, table.key, table.partition)
+        self.upsert(opened(), (1, 0, "of an earlier run"))
+        table = opened()
         for row in [(11, 1, "still current"), (1, 1, "superseded"), (1, 2, "latest")]:
-            self.upsert(table, row)
-        assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [1, 2, 4]
+            table.replace_partitions(self.rows(table, row))
+        assert sorted(int(path.name[1:10]) for path in tmp_path.iterdir()) == [1, 2, 4]
         assert {row.value for row in table.read().collect()} == {"still current", "latest"}
