@@ -15,6 +15,7 @@ from shelfcast.plans import (
     demand,
     end_to_end,
     forecasts,
+    nightly,
     preparation,
     stocking,
     streams,
@@ -26,6 +27,7 @@ from shelfcast.session import get_session
 
 TOPICS = (
     end_to_end,
+    nightly,
     preparation,
     forecasts,
     backtests,

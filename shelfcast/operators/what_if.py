@@ -64,6 +64,12 @@ def item_scorecard(series: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
+def item_report(series: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
+    """Compare the two policies for every item, over all its stores."""
+    totals = add_up(series_totals(series, costs=costs), ["item_id"])
+    return side_by_side(totals, costs).selectExpr("item_id", "days AS item_days", *COMPARISON)
+
+
 def scenario_report(series: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The whole chain's result per scenario and policy."""
     report = row_per_policy(_chain_totals(series, scenarios), costs=Costs.from_columns())

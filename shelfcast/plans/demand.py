@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
-from shelfcast.operators import demand, elasticity, segments
+from shelfcast.operators import demand, elasticity, lost_sales, segments
 from shelfcast.operators.panel import series_days
 from shelfcast.plans.preparation import priced_history
 from shelfcast.schemas import SERIES
@@ -16,6 +16,7 @@ __all__ = [
     "benefit_day_lift",
     "promotion_lift",
     "suspected_stockouts",
+    "lost_sales_estimate",
     "series_segments",
     "approx_demand_quantiles",
     "approx_active_items",
@@ -61,6 +62,13 @@ def suspected_stockouts(
     return demand.suspected_stockouts(priced_history(spark, data_dir), max_chance)
 
 
+def lost_sales_estimate(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Confirm stockouts from the counted shelves, and estimate the demand that sales missed."""
+    tables = RetailTables(spark, data_dir)
+    days = lost_sales.counted_days(tables.sales, tables.calendar, tables.stock_counts)
+    return lost_sales.estimate_lost_sales(days)
+
+
 def series_segments(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Class every series A, B or C by its revenue, and by how often and how evenly it sells."""
     return segments.series_segments(priced_history(spark, data_dir))

@@ -1,16 +1,24 @@
 """Jobs that ask how the two stocking policies would compare under other costs."""
 
-from pyspark.sql import DataFrame, SparkSession
+import dataclasses
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.costs import DEFAULT_COSTS, Costs
 from shelfcast.operators import ledger, what_if
 from shelfcast.operators.panel import matching
 from shelfcast.plans.backtests import issued_series
+from shelfcast.session import run_side_by_side
+from shelfcast.sources.folders import new_scratch_folder
+from shelfcast.sources.parquet import staged
 from shelfcast.sources.tables import Folders, RetailTables
+from shelfcast.streaming.sinks import AppendedTable
 
 __all__ = [
     "what_if_item_scorecard",
     "what_if_daily_detail",
+    "what_if_session",
     "scenario_backtest",
     "cost_grid_sweep",
     "break_even_margin",
@@ -34,6 +42,25 @@ def what_if_daily_detail(
     return ledger.daily_detail(issued_series(spark, data_dir, item), costs)
 
 
+def what_if_session(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Load the forecasts once, and answer each saved scenario with every item's chain-wide result.
+
+    Each scenario is a request of its own to a ``WhatIfDesk``, as a planner would make it.
+    """
+    requests = RetailTables(spark, data_dir).scenarios.toLocalIterator()
+    with WhatIfDesk(spark, data_dir) as desk:
+        schema = {"scenario_id": "string", **dict(desk.item_report().dtypes)}
+        answers = AppendedTable(spark, f"{new_scratch_folder(spark)}/answers", schema)
+
+        def answer(numbered: tuple[int, Row]) -> None:
+            number, request = numbered
+            report = desk.item_report(Costs(*(request[f.name] for f in dataclasses.fields(Costs))))
+            answers.append(report.withColumn("scenario_id", F.lit(request.scenario_id)), number)
+
+        run_side_by_side(spark, answer, enumerate(requests))
+    return answers.read()
+
+
 def scenario_backtest(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Redo the whole chain's backtest under every saved cost scenario."""
     scenarios = RetailTables(spark, data_dir).scenarios
@@ -63,7 +90,8 @@ class WhatIfDesk:
 
     def __init__(self, spark: SparkSession, data_dir: Folders):
         self.spark = spark
-        self.series = issued_series(spark, data_dir).persist()
+        # Cut off from the source, so that neither a change there nor a lost executor matters.
+        self.series = staged(issued_series(spark, data_dir)).persist()
 
     def __enter__(self) -> "WhatIfDesk":
         return self
@@ -75,6 +103,10 @@ class WhatIfDesk:
         """The items that there is something to ask about."""
         return self.series.select("item_id").distinct()
 
+    def item_report(self, costs: Costs = DEFAULT_COSTS, item: str | None = None) -> DataFrame:
+        """Both policies' profit, the uplift, the service level and the days, per item."""
+        return what_if.item_report(matching(self.series, item_id=item), costs)
+
     def scorecard(self, costs: Costs = DEFAULT_COSTS, item: str | None = None) -> DataFrame:
         """Both policies' profit, the uplift, the service level and the days, per series."""
         scenario = what_if.single_scenario(self.spark, costs)

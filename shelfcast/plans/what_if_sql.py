@@ -19,6 +19,11 @@ SELECT scenario_id, store_id, item_id, count(*) // 2 AS days, {BOTH_PROFITS}, {_
     {SERVICE_LEVEL} FILTER (policy = 'q90') AS service_level_q90
 FROM ledger GROUP BY scenario_id, store_id, item_id"""
 
+WHAT_IF_SESSION = f"""{_SCENARIO_LEDGER}
+SELECT scenario_id, item_id, count(*) // 2 AS item_days, {BOTH_PROFITS}, {_UPLIFT},
+    {SERVICE_LEVEL} FILTER (policy = 'q90') AS service_level_q90
+FROM ledger GROUP BY scenario_id, item_id"""
+
 WHAT_IF_DAILY_DETAIL = f"""{ISSUED_LEDGER},
 curves AS (SELECT *, sum(gain) OVER (PARTITION BY path ORDER BY n) AS so_far FROM ledger)
 SELECT store_id, item_id, date, a.sales, a.pred_q50, a.pred_q90, b.available AS inv_q90,

@@ -31,6 +31,14 @@ def test_the_desk_answers_from_forecasts_that_it_loaded_once(spark, awkward):
     assert not desk.series.is_cached
 
 
+def test_a_session_never_reads_its_source_again(spark, awkward, tmp_path):
+    folder = build.write_tables(tmp_path, issued_forecasts=awkward_tables()["issued_forecasts"])
+    session = what_if.what_if_session(spark, awkward).where("scenario_id = 'été, chaud'")
+    with what_if.WhatIfDesk(spark, folder) as desk:
+        (tmp_path / "issued_forecasts.parquet").unlink()
+        assert_same_rows(desk.item_report(HARSH), session.drop("scenario_id"))
+
+
 def test_both_policies_earn_the_same_at_the_break_even_margin(spark, small):
     series = what_if.break_even_margin(spark, small).dropna().orderBy("store_id", "item_id").first()
     costs = Costs(margin=series.break_even_margin)
