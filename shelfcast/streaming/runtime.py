@@ -17,12 +17,14 @@ from shelfcast.schemas import Schema, ddl
 from shelfcast.session import ship_library
 from shelfcast.sources import folders
 
-# Used where the session says nothing else. Counting the state's rows costs a read for every write.
+# Used where the session says nothing else. Counting the state's rows costs a read for every write,
+# and reserving space for files costs every partition 4 MB of disk, however little it holds.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _changing_settings = threading.Lock()
 
