@@ -175,10 +175,10 @@ def _tokenized(
     run, in_run, expected = TaskContext.get().partitionId() << 32, 0, None
     for batch in filter(len, batches):
         rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), vocabulary.encode_all(batch["text"])):
             if doc_id is None or doc_id != expected:
                 run, in_run = run + 1, 0
-            ids = vocabulary.encode(text.as_py())
+            ids = own.values.to_numpy()
             rows.append((doc_id, run, in_run, len(ids) + 1, ids.astype(token_type).tobytes() + end))
             in_run, expected = in_run + len(ids) + 1, None if doc_id is None else doc_id + 1
         yield pa.record_batch(list(map(list, zip(*rows))), _TOKENIZED)

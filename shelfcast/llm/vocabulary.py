@@ -5,9 +5,11 @@ import os
 import re
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -22,6 +24,11 @@ _STRETCH = re.compile(
     rf".{{1,{_STRETCH_CHARS}}}(?:\Z|(?<=\S)(?=[ \n]))|.{{{_STRETCH_CHARS}}}", re.DOTALL
 )
 
+_BYTES_AT_ONCE = 1 << 24
+
+# The bytes with which no white space character begins in UTF-8.
+_STARTS_WORD = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
+
 
 def tokenizer_file(name: str, path: str | None = None) -> bytes:
     """Read the file at ``path``, or else the one called ``name`` in the folder of vocabularies."""
@@ -32,7 +39,10 @@ def tokenizer_file(name: str, path: str | None = None) -> bytes:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ranks of a ``.tiktoken`` file. The first id after them marks the end of a document."""
+    """The ranks of a ``.tiktoken`` file. The first id after them marks the end of a document.
+
+    Like all the usual ones, ``split_pattern`` must keep a space with the word that follows it.
+    """
 
     ranks: bytes = field(repr=False)
     split_pattern: str = SPLIT_PATTERN
@@ -42,6 +52,14 @@ class Vocabulary:
         """Read the ranks at ``path``, or else ``name`` in the folder of vocabularies."""
         return cls(tokenizer_file(f"{name}.tiktoken", path))
 
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.ranks, self.split_pattern)
+
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        """The tokenizer itself, which each process builds once."""
+        return _encoding(self.ranks, self.split_pattern)
+
     @cached_property
     def end_of_text(self) -> int:
         """The id that follows each document."""
@@ -49,11 +67,41 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """Return the ids of a whole text, in which no string has a special meaning."""
-        encoding = _encoding(self.ranks, self.split_pattern)
         stretches = _STRETCH.findall(text) if len(text) > _STRETCH_CHARS else [text]
-        ids = [encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches]
+        ids = [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in stretches]
         return np.concatenate(ids)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Return what ``encode`` does for each text, merging every different word only once."""
+        texts = texts.cast(pa.large_string())
+        edges = np.flatnonzero(np.diff(_offsets(texts)[:-1] // _BYTES_AT_ONCE)) + 1
+        parts = pairwise([0, *edges.tolist(), len(texts)])
+        return pa.concat_arrays([self._encode_by_word(texts[start:end]) for start, end in parts])
+
+    def _encode_by_word(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        bounds, data = _offsets(texts), texts.buffers()[2]
+        own = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+        is_cut = np.zeros(len(own) + 1, bool)
+        spaces = np.flatnonzero(own[:-1] == ord(" "))
+        is_cut[spaces] = _STARTS_WORD[own[1:][spaces]]
+        is_cut[bounds - bounds[0]] = True
+        cuts = np.flatnonzero(is_cut) + bounds[0]
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+
+        coded, merge = words.dictionary_encode(), self.encoding.encode_ordinary
+        merged = (
+            merge(word) if len(word) <= _STRETCH_CHARS else self.encode(word)
+            for word in coded.dictionary.to_numpy(zero_copy_only=False)
+        )
+        known = pa.array(merged, pa.list_(pa.uint32()), size=len(coded.dictionary))
+        ids = known.take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(bounds)), ids.values)
+
+
+def _offsets(texts: pa.LargeStringArray) -> np.ndarray:
+    """Where each text begins in the array's buffer, and where the last ends."""
+    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
