@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import applied, text_of
+from shelfcast.llm.frames import text_of
 from shelfcast.llm.vocabulary import Vocabulary
+from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
 # What a sequence of each length costs to train on, in tokens: a fixed overhead, the tokens
@@ -73,10 +74,12 @@ def pack_documents(
     A null or empty text is just that one token.
     """
 
-    def count(text: str) -> int:
-        return len(vocabulary.encode(text)) + 1
+    @F.arrow_udf("int")
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        return vocabulary.encode_all(texts).value_lengths()
 
-    n_tokens = applied(docs.sparkSession, count, text_of(text_column), pa.int64())
+    ship_library(docs.sparkSession)
+    n_tokens = count_tokens(text_of(text_column)) + 1
     lengths = docs.select(id_column, n_tokens).toDF("doc_id", "n_tokens")
     return pack_lengths(lengths, costs, pool_pieces)
 
@@ -98,12 +101,12 @@ def pack_lengths(
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("There must be a sequence length, and lengths and costs must be above 0")
     longest, lot = max(costs), max(pool_pieces // 100, 1)
+    # Filtered any earlier, lengths that come from a tokenizer would be computed twice.
     documents = staged(
         lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS length")
-        .where("length > 0")
         .groupBy("doc_id", "length")
         .agg(F.count("*").alias("copies"))
-    )
+    ).where("length > 0")
     pieces = documents.agg(F.sum(F.col("copies") * F.ceil(F.col("length") / longest))).first()[0]
     pools = math.ceil((pieces or 1) / pool_pieces)
 
