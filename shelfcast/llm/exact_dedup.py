@@ -184,12 +184,14 @@ def _locator(rows: DataFrame) -> Column:
 
 def _stored_at(docs: DataFrame) -> str | None:
     """The Parquet table of which ``docs`` is a plain scan, if there is one, to save copying it."""
-    for file in docs.inputFiles()[:1]:
-        if not file.endswith(".parquet"):
-            break
-        table = posixpath.dirname(file) if posixpath.basename(file).startswith("part") else file
-        for path in (unquote(table), unquote(urlsplit(table).path)):
-            reader = docs.sparkSession.read.schema(docs.schema)
-            if folders.exists(docs.sparkSession, path) and reader.parquet(path).sameSemantics(docs):
+    spark, files = docs.sparkSession, docs.inputFiles()
+    if not files or not files[0].endswith(".parquet"):
+        return None
+    folder, name = posixpath.split(files[0])
+    table = folder if len(files) > 1 or name.startswith("part") else files[0]
+    for path in (unquote(table), unquote(urlsplit(table).path)):
+        if folders.exists(spark, path):
+            stored = spark.read.parquet(path)
+            if stored.columns == docs.columns and stored.sameSemantics(docs):
                 return path
     return None

@@ -21,6 +21,7 @@ from shelfcast.sources.parquet import staged
 # A source that is repeated more often than this has its copies made by many tasks.
 COPIES_AT_ONCE = 64
 
+_LABELS = ("copy_no", "shuffle_key")
 _POISSON_TABLE = pa.struct({"least": pa.int64(), "cumulative": pa.list_(pa.float64())})
 
 
@@ -64,13 +65,13 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
-    copy_column: str | None = "copy_no",
+    labelled: bool = True,
 ) -> DataFrame:
     """Repeat each document a Poisson number of times, and put all copies in one shuffled order.
 
     ``rates`` gives the mean per ``source`` as ``rate``; a source that it lacks is left out. The
-    rows keep all their columns. ``copy_column``, unless None, numbers a document's copies from 0
-    and takes the place of any column of that name.
+    rows keep all their columns. If ``labelled``, they get two more, in place of any of those names:
+    ``copy_no`` numbers a document's copies from 0, and sorting by ``shuffle_key`` gives the order.
 
     The draw depends on ``seed``, id and text alone. So null ids and texts are no obstacle, and rows
     that repeat both get as many copies each. No rows give no rows.
@@ -96,14 +97,13 @@ def mix_sources(
     copies = _copies(counted.where(F.col("copies") > 0), not laws.where("prolific").isEmpty())
 
     # Repeated rows tie, and the task that made them lets the sort part them.
-    shuffled = copies.withColumn("origin", F.spark_partition_id()).orderBy(
-        F.xxhash64("tag", "copy_no"), "origin"
-    )
-    if copy_column is None:
+    order = {"shuffle_key": F.xxhash64("tag", "copy_no"), "origin": F.spark_partition_id()}
+    shuffled = copies.withColumns(order).orderBy(*order)
+    if not labelled:
         return shuffled.select("document.*")
-    number = unused_name(docs, f"{copy_column.lower()}_")
-    mixture = shuffled.select("document.*", F.col("copy_no").alias(number))
-    return mixture.drop(copy_column).withColumnRenamed(number, copy_column)
+    labels = unused_name(docs, "labels")
+    mixture = shuffled.select("document.*", F.struct(*_LABELS).alias(labels))
+    return mixture.withColumns({name: F.col(labels)[name] for name in _LABELS}).drop(labels)
 
 
 def poisson_table(mean: float) -> dict:
