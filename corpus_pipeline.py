@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The copies of a document keep its id. Null is a source like any other.
     """
-    return mixing.mix_sources(docs, mixing.repetition_rates(docs), copy_column=None)
+    return mixing.mix_sources(docs, mixing.repetition_rates(docs), labelled=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
