@@ -134,4 +134,19 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
         "sales_reports": build.reports(delivered(reports)),
         "price_changes": build.table(schemas.PRICE_CHANGES, delivered(changes)),
         "price_csv_lines": build.table(schemas.PRICE_LIST_LINES, lines),
+        "stock_counts": _stock_counts(dice, strangers),
     }
+
+
+def _stock_counts(dice: random.Random, series: list[tuple]) -> pa.Table:
+    rows = [
+        (
+            number,
+            *dice.choice([*series, (None, "apple")]),
+            dice.choice([None, *map(build.day, range(120, 134))]),
+            dice.choice([None, -1, 0, 0, 3, 10**9]),
+            build.hour(dice.randrange(3)),
+        )
+        for number in range(300)
+    ]
+    return build.table(schemas.STOCK_COUNTS, rows + rows[::9])

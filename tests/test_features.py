@@ -95,7 +95,8 @@ def test_features_come_from_the_stored_panel_whatever_labels_it_lacks(spark, tmp
 def test_a_slice_is_chosen_exactly_and_replaces_the_one_before(spark, awkward, tmp_path):
     def items(store, category):
         preparation.store_category_panel(spark, awkward, tmp_path, store, category)
-        return {row.item_id for row in spark.read.parquet(f"{tmp_path}/panel.parquet").collect()}
+        stored = spark.read.parquet(f"{tmp_path}/panel_slice.parquet")
+        return {row.item_id for row in stored.collect()}
 
     assert items("CA_1", "FOODS ") == {"apple "}
     assert items("ca_1", "FOODS") == {"apple"}
