@@ -154,8 +154,9 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, similarity: Similarity
     labelled = lookup_join(members.where("blocks > 1"), so_far, ["id"], "left").select(
         "leader", "id", F.coalesce("component_id", "id").alias("component")
     )
-    undecided = _undecided(labelled, sets, similarity)
-    rest = _checked(_remaining_tiles(undecided, similarity), sets, similarity)
+    crowd_sets = staged(lookup_join(sets, labelled.select("id"), ["id"], "left_semi"))
+    undecided = _undecided(labelled, crowd_sets, similarity)
+    rest = _checked(_remaining_tiles(undecided, similarity), crowd_sets, similarity)
     return rest.unionByName(so_far.withColumnRenamed("component_id", "other"))
 
 
