@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every link becomes a pointer from the larger id to the smaller. Each round gathers an id's
     pointers in one task, merges what that task can see, and lets each pointer skip a generation.
-    Pointers are dealt by where they start, so the centre of a huge component is no hot key.
+    Pointers are dealt by where they start, so links to a cluster's smallest id are no hot key.
     """
     ship_library(links.sparkSession)
     pointers = links.where(F.col("id") != F.col("other")).select(
@@ -51,6 +51,12 @@ def union_find(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def smallest_joined(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join each pair of rows, and return for every row the smallest id that it is joined with."""
+    different, nodes = np.unique(ids, return_inverse=True)
+    return different[union_find(len(different), nodes[left], nodes[right])][nodes]
+
+
 def _unsettled(pointers: DataFrame) -> DataFrame:
     """The ids that have several parents, or a parent and children, each with its lowest parent."""
     ends = one_row_each(

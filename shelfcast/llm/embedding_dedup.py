@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import connected_components, union_find
+from shelfcast.llm.components import connected_components, smallest_joined
 from shelfcast.llm.frames import with_offsets
 from shelfcast.llm.hashing import fingerprint
 from shelfcast.operators.relations import lookup_join
@@ -201,7 +201,7 @@ def _links_in_tile(tile: pa.Table, search: Search) -> pa.Table:
 
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    roots = ids[union_find(len(ids), left, right)]
+    roots = smallest_joined(ids, left, right)
     found = {"key": tile["key"], "id": ids, "other": roots, "n_links": links.astype(np.int64)}
     return pa.table(found).filter(links > 0)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import superminhash
-from shelfcast.llm.components import connected_components, union_find
+from shelfcast.llm.components import connected_components, smallest_joined
 from shelfcast.llm.frames import applied, bytes_of
 from shelfcast.operators.relations import lookup_join
 from shelfcast.session import ship_library
@@ -230,13 +230,13 @@ def _sketches(
 
 
 def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Link each document of a tile to one that stands for all that it is joined with there."""
+    """Link each document of a tile to the smallest id that it is joined with there."""
     ids, sets = tile["id"].to_numpy(), tile["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     common = _intersections(sets.flatten().to_numpy(), sizes)
     needed, out_of = _as_ratio(threshold)
     linked = common * out_of >= (sizes[:, None] + sizes - common) * needed
-    roots = ids[union_find(len(ids), *np.nonzero(linked))]
+    roots = smallest_joined(ids, *np.nonzero(linked))
     return pa.table({"id": ids[ids != roots], "other": roots[ids != roots]})
 
 
