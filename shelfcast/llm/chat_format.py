@@ -11,8 +11,7 @@ and texts, a backslash is put between ``<`` and ``|``, and so no control string
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
-from tokenizers import Tokenizer
 
 from shelfcast.llm.frames import applied, text_of, with_offsets
-from shelfcast.llm.vocabulary import tokenizer_file
-from shelfcast.operators.relations import lookup_join, spread_by
+from shelfcast.llm.vocabulary import Vocabulary
+from shelfcast.operators.relations import lookup_join
 from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
@@ -71,40 +69,38 @@ def overlapping_tokens(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A byte-level tokenizer's JSON definition, and what the loss is taken on.
+    """A vocabulary that has the three markers, and what the loss is taken on.
 
     That is the text of each turn of ``loss_roles``, and with ``loss_on_end`` its end marker too.
     """
 
-    definition: bytes = field(repr=False)
+    vocabulary: Vocabulary
     loss_roles: tuple[str, ...] = ("assistant",)
     loss_on_end: bool = False
 
     @classmethod
     def load(cls, path: str | None = None, **options) -> "ChatTemplate":
-        """Read the tokenizer at ``path``, or else the usual one in the folder of vocabularies."""
-        return cls(tokenizer_file("byte_bpe_50k.json", path), **options)
+        """Add the markers to the vocabulary at ``path``, or else to the usual one."""
+        return cls(replace(Vocabulary.load(path), markers=(START, SEPARATOR, END)), **options)
 
     def encode(self, turns: Sequence[dict]) -> tuple[str, np.ndarray, np.ndarray]:
         """Return the rendered text, its token ids and their loss mask."""
-        pieces, spans, length = [], [], 0
+        rendered, spans = bytearray(), []
         for turn in turns:
-            header, body = f"{START}{escape(turn['role'])}{SEPARATOR}", escape(turn["text"])
-            start = length + len(header)
-            length = start + len(body) + len(END)
-            pieces += header, body, END
+            rendered += f"{START}{escape(turn['role'])}{SEPARATOR}".encode()
+            start = len(rendered)
+            rendered += f"{escape(turn['text'])}{END}".encode()
             if turn["role"] in self.loss_roles:
-                spans.append((start, length if self.loss_on_end else start + len(body)))
-        text = "".join(pieces)
-        encoding = _tokenizer(self.definition).encode(text, add_special_tokens=False)
-        mask = overlapping_tokens(np.reshape(encoding.offsets, (-1, 2)), np.reshape(spans, (-1, 2)))
-        return text, np.array(encoding.ids, np.int32), mask
+                spans.append((start, len(rendered) - (0 if self.loss_on_end else len(END))))
+        text = rendered.decode()
+        ids, offsets = self.vocabulary.encode_with_offsets(text)
+        return text, ids.astype(np.int32), overlapping_tokens(offsets, np.reshape(spans, (-1, 2)))
 
     def decode(self, token_ids: np.ndarray, mask: np.ndarray) -> tuple[list[list[str]], str]:
         """Return each turn's role and text, and all text under the mask, from the tokens alone."""
 
         def spelt(ids: np.ndarray) -> str:
-            return _tokenizer(self.definition).decode(ids.tolist(), skip_special_tokens=False)
+            return self.vocabulary.encoding.decode(ids.tolist(), errors="strict")
 
         turns = [turn[len(START) :].split(SEPARATOR) for turn in spelt(token_ids).split(END)[:-1]]
         runs = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
@@ -131,11 +127,8 @@ def format_conversations(
         F.struct(F.col("turn").isNull().alias("last"), "turn", role, text).alias("turn"),
         (F.octet_length(role) + F.octet_length(text) + len(START + SEPARATOR + END)).alias("size"),
     )
-    parts = (
-        spread_by(_in_parts(rows, part_bytes), ["conversation", "part"])
-        .groupBy("conversation", "part", "whole")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
+    parts = _in_parts(rows, part_bytes).groupBy("conversation", "part", "whole").agg(in_order)
     encoded = applied(turns.sparkSession, template.encode, F.col("turns"), _ENCODED)
     return parts.select("conversation.conv_id", "part", "whole", F.inline(F.array(encoded)))
 
@@ -199,16 +192,3 @@ def _digests_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 digest.update(part[name].encode())
         hexes = {f"{name}_sha256": digest.hexdigest() for name, digest in digests.items()}
         yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **totals, **hexes}], _DIGESTS)
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.add_special_tokens([START, SEPARATOR, END])
-    special = tokenizer.get_added_tokens_decoder().values()
-    if not all(token.content.startswith("<|") for token in special):
-        raise ValueError("The tokenizer has special tokens that the template doesn't escape")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.post_processor = None  # It may trim spaces off the offsets.
-    return tokenizer

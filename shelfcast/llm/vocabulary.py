@@ -41,11 +41,13 @@ def tokenizer_file(name: str, path: str | None = None) -> bytes:
 class Vocabulary:
     """The ranks of a ``.tiktoken`` file. The first id after them marks the end of a document.
 
-    Like all the usual ones, ``split_pattern`` must keep a space with the word that follows it.
+    The ``markers`` get the ids after that, and are the only strings with a special meaning. Like
+    all the usual ones, ``split_pattern`` must keep a space with the word that follows it.
     """
 
     ranks: bytes = field(repr=False)
     split_pattern: str = SPLIT_PATTERN
+    markers: tuple[str, ...] = ()
 
     @classmethod
     def load(cls, path: str | None = None, name: str = "byte_bpe_multi_50k") -> "Vocabulary":
@@ -53,24 +55,40 @@ class Vocabulary:
         return cls(tokenizer_file(f"{name}.tiktoken", path))
 
     def __reduce__(self) -> tuple:
-        return Vocabulary, (self.ranks, self.split_pattern)
+        return Vocabulary, (self.ranks, self.split_pattern, self.markers)
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
         """The tokenizer itself, which each process builds once."""
-        return _encoding(self.ranks, self.split_pattern)
+        return _encoding(self.ranks, self.split_pattern, self.markers)
 
     @cached_property
     def end_of_text(self) -> int:
         """The id that follows each document."""
-        return max(map(int, self.ranks.split()[1::2])) + 1
+        return _first_free_id(self.ranks)
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for."""
+        return _token_bytes(self.encoding)
 
     def encode(self, text: str) -> np.ndarray:
-        """Return the ids of a whole text, in which no string has a special meaning."""
-        stretches = _STRETCH.findall(text) if len(text) > _STRETCH_CHARS else [text]
-        ids = [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in stretches]
+        """Return the ids of a whole text."""
+        parts = [text]
+        if len(text) > _STRETCH_CHARS:
+            if self.markers:  # No cut may fall inside one.
+                parts = re.split(f"({'|'.join(map(re.escape, self.markers))})", text)
+            parts = [stretch for part in parts for stretch in _STRETCH.findall(part)]
+        ids = [self.encoding.encode_to_numpy(part, allowed_special="all") for part in parts]
         return np.concatenate(ids)
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Return a text's ids, and where each starts and ends in its UTF-8 bytes."""
+        ids = self.encode(text)
+        sizes = self.token_bytes[ids]
+        ends = sizes.cumsum()
+        return ids, np.column_stack([ends - sizes, ends])
+
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """Return what ``encode`` does for each text, merging every different word only once."""
         texts = texts.cast(pa.large_string())
@@ -103,8 +121,21 @@ def _offsets(texts: pa.LargeStringArray) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
 
 
+def _first_free_id(ranks: bytes) -> int:
+    return max(map(int, ranks.split()[1::2])) + 1
+
+
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str, markers: tuple[str, ...]) -> tiktoken.Encoding:
     entries = map(bytes.split, ranks.strip().splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+    special = {marker: number for number, marker in enumerate(markers, _first_free_id(ranks) + 1)}
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=merges, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(encoding: tiktoken.Encoding) -> np.ndarray:
+    sizes = np.zeros(encoding.n_vocab, np.int64)
+    for token in (*encoding.token_byte_values(), *map(str.encode, encoding.special_tokens_set)):
+        sizes[encoding.encode_single_token(token)] = len(token)
+    return sizes
