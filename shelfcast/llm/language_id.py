@@ -4,9 +4,11 @@ Excerpts of each language make up a raw-content dictionary for Zstandard. A text
 the dictionary of its own language, and it is rejected if another does nearly as well.
 """
 
+import string
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import zstandard
@@ -22,7 +24,13 @@ MAX_LANGUAGES = 256
 # A text is compressed in parts of this many bytes. Within a longer part, the text's own beginning
 # would serve better than any dictionary, and margins would narrow with length.
 _PART_BYTES = 4096
-_LEVEL = 3
+
+# Syllables and short words tell languages apart, so matches may be as short as four bytes.
+_LEVEL, _TUNING = 3, {"min_match": 4, "hash_log": 17, "source_size": _PART_BYTES}
+
+# Digits and punctuation belong to no language.
+_NEUTRAL = (string.digits + string.punctuation).encode()
+_AS_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -95,32 +103,38 @@ def drop_unidentified(
 def _verdict(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float, text_column: str
 ) -> Column:
-    judge = partial(_judge, tuple(sorted(dictionaries.items())), min_margin)
+    judge = _Judge(dictionaries, min_margin)
     return applied(docs.sparkSession, judge, text_of(text_column), _VERDICT)
 
 
-def _judge(dictionaries: tuple[tuple[str, bytes], ...], min_margin: float, text: str) -> tuple:
-    if not dictionaries or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0, True
-    data = _folded(text)
-    parts = [data[start : start + _PART_BYTES] for start in range(0, len(data), _PART_BYTES)]
-    (best, language), *rivals = sorted(
-        (sum(len(compressor.compress(part)) for part in parts), language)
-        for language, compressor in _compressors(dictionaries).items()
-    )
-    margin = 1 - best / rivals[0][0] if rivals else 1.0
-    return language, margin, margin < min_margin
+@dataclass(frozen=True)
+class _Judge:
+    dictionaries: Mapping[str, bytes]
+    min_margin: float
+
+    def __call__(self, text: str) -> tuple[str, float, bool]:
+        if not self.dictionaries or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0, True
+        data = _folded(text)
+        parts = [data[start : start + _PART_BYTES] for start in range(0, len(data), _PART_BYTES)]
+        (best, language), *rivals = sorted(
+            (sum(len(compressor.compress(part)) for part in parts), language)
+            for language, compressor in self._compressors.items()
+        )
+        margin = 1 - best / rivals[0][0] if rivals else 1.0
+        return language, margin, margin < self.min_margin
+
+    @cached_property
+    def _compressors(self) -> dict[str, zstandard.ZstdCompressor]:
+        return {language: _primed(content) for language, content in self.dictionaries.items()}
 
 
 def _folded(text: str) -> bytes:
-    return f" {text.lower()} ".encode()
+    return f" {text.lower()} ".encode().translate(_AS_SPACES, _NEUTRAL)
 
 
-@lru_cache(maxsize=1)
-def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> dict:
-    compressors = {}
-    for language, content in dictionaries:
-        primed = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        primed.precompute_compress(level=_LEVEL)
-        compressors[language] = zstandard.ZstdCompressor(level=_LEVEL, dict_data=primed)
-    return compressors
+def _primed(content: bytes) -> zstandard.ZstdCompressor:
+    how = zstandard.ZstdCompressionParameters.from_level(_LEVEL, dict_size=len(content), **_TUNING)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=how)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=how)
