@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from shelfcast.llm.frames import applied, text_of, with_offsets
+from shelfcast.llm.frames import applied, prepare_workers, text_of, with_offsets
 from shelfcast.llm.vocabulary import Vocabulary
 from shelfcast.operators.relations import lookup_join
-from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -158,7 +157,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
             F.length("text").cast("long").alias("formatted_chars"),
         )
 
-    ship_library(formatted.sparkSession)
+    prepare_workers(formatted.sparkSession)
     digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("turns", "loss")}
     whole = contents(formatted.where("whole")).withColumns(digests).select(*_DIGESTS.names)
     # A digest is sequential, so the parts of a cut conversation stream through it one at a time.

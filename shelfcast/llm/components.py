@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.frames import prepare_workers
 from shelfcast.operators.relations import lookup_join, one_row_each
-from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
 LINKS_AT_ONCE = 2_000_000
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointers in one task, merges what that task can see, and lets each pointer skip a generation.
     Pointers are dealt by where they start, so links to a cluster's smallest id are no hot key.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     pointers = links.where(F.col("id") != F.col("other")).select(
         F.greatest("id", "other").alias("id"), F.least("id", "other").alias("parent")
     )

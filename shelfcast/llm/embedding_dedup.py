@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, smallest_joined
-from shelfcast.llm.frames import with_offsets
+from shelfcast.llm.frames import prepare_workers, with_offsets
 from shelfcast.llm.hashing import fingerprint
 from shelfcast.operators.relations import lookup_join
-from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
 HASH_BITS = 40
@@ -79,7 +78,7 @@ def embedding_duplicates(
     has a null or non-finite component. A null id has a null component and is kept. Repeated rows
     link with each other like any copies. Other columns are ignored, and no rows give no rows.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     keyed = _keyed(rows, id_column, vector_column, label_column)
     # Equal vectors search once, and count for as many rows as they stand for.
     vectors = staged(

@@ -10,6 +10,18 @@ from pyspark.sql.pandas.types import from_arrow_type
 from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors the library, and unless the session says otherwise, keep batches small.
+
+    A batch of texts is copied several times on its way to Python, outside the JVM's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_of(column: str) -> Column:
     """A column as text that Python can decode. Null counts as empty, and broken UTF-8 as U+FFFD."""
@@ -38,7 +50,7 @@ def applied(
     def on_batch(batch: pa.Array) -> pa.Array:
         return pa.array([function(value.as_py()) for value in batch], returns)
 
-    ship_library(spark)
+    prepare_workers(spark)
     return on_batch(values)
 
 

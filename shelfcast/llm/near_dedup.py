@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import superminhash
 from shelfcast.llm.components import connected_components, smallest_joined
-from shelfcast.llm.frames import applied, bytes_of
+from shelfcast.llm.frames import applied, bytes_of, prepare_workers
 from shelfcast.operators.relations import lookup_join
-from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
 _SKETCH = "id long, n_shingles long, set_key binary, bands array<long>"
@@ -103,7 +102,7 @@ def _grouped(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's sketch, and the ``component_id`` of each ``id`` that isn't its component's."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long"), bytes_of(text_column)).toDF("id", "text")
     sketches = staged(texts.mapInArrow(partial(_sketches, similarity), _SKETCH))
 

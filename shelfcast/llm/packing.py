@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import text_of
+from shelfcast.llm.frames import prepare_workers, text_of
 from shelfcast.llm.vocabulary import Vocabulary
-from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
 # What a sequence of each length costs to train on, in tokens: a fixed overhead, the tokens
@@ -78,7 +77,7 @@ def pack_documents(
     def count_tokens(texts: pa.Array) -> pa.Array:
         return vocabulary.encode_all(texts).value_lengths()
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     n_tokens = count_tokens(text_of(text_column)) + 1
     lengths = docs.select(id_column, n_tokens).toDF("doc_id", "n_tokens")
     return pack_lengths(lengths, costs, pool_pieces)

@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.frames import text_of, with_offsets
+from shelfcast.llm.frames import prepare_workers, text_of, with_offsets
 from shelfcast.llm.hashing import scrambled
 from shelfcast.llm.vocabulary import Vocabulary
 from shelfcast.operators.relations import lookup_join
-from shelfcast.session import ship_library
 from shelfcast.sources import folders
 from shelfcast.sources.parquet import staged, table_path
 
@@ -124,7 +123,7 @@ def write_token_shards(
         raise ValueError("A sequence needs a token, and a shard needs a sequence")
     if folders.children(spark, folder):
         raise FileExistsError(f"Can't write token shards: {folder} isn't empty")
-    ship_library(spark)
+    prepare_workers(spark)
     token_type = "<u2" if vocabulary.end_of_text < 1 << 16 else "<u4"
     texts = docs.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("doc_id", "text")
     tokenize = partial(_tokenized, vocabulary, token_type)
