@@ -1,31 +1,45 @@
 """Near-duplicate embeddings, by passes that sort the vectors on random hyperplane hashes.
 
 Each pass orders the vectors by a string of sign bits, which puts close vectors near each other, and
-compares each with a window of its neighbours. A window also reaches to the end of the stretch that
-shares its leading bits, so a cluster that is larger than the window loses no link.
+compares each with a window of its neighbours. A window also reaches to the end of the *stretch*
+that shares its leading bits, so a cluster that is larger than the window loses no link.
 
-Pairs never leave a task. A pair counts in the first pass whose window holds it, and a tile returns
-only a count per vector and enough links to join the components.
+The passes of one *sweep* begin their strings with the same few bits, which cut the order into
+*cells* of a task's size. One shuffle by cell thus serves them all, and each sorts on within the
+cell. A crowded cell is dealt into blocks, and every two of those meet in a tile of their own.
+
+A pair counts in the first pass that puts it in one stretch, so a tile returns only a count per
+vector and enough links to join the components. Just the rare *strays*, which meet in a window but
+never share a stretch, leave their task as pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import connected_components, smallest_joined
-from shelfcast.llm.frames import prepare_workers, with_offsets
+from shelfcast.llm.components import connected_components, union_find
+from shelfcast.llm.frames import prepare_workers, shuffles_released
 from shelfcast.llm.hashing import fingerprint
-from shelfcast.operators.relations import lookup_join
+from shelfcast.operators.relations import lookup_join, spread_by
 from shelfcast.sources.parquet import staged
 
 HASH_BITS = 40
 
-_FOUND = "key struct<high: long, low: long>, id long, other long, n_links long"
+# Shuffling the vectors costs about as much as this many passes within the tasks.
+_SHUFFLE_COST = 8
+_MAX_PASSES_PER_SWEEP = 32
+
+# The rows and columns of cosines that are computed at once.
+_STRIP, _SPAN = 256, 2048
+
+_KEY = "struct<high: long, low: long>"
+_FOUND = f"key {_KEY}, id long, other long, n_links long, stray {_KEY}"
 
 
 @dataclass(frozen=True)
@@ -35,30 +49,74 @@ class Search:
     Their cosine must be ``threshold`` or more. A pass compares a vector with ``window`` neighbours
     on either side. There are as many passes as it takes to find a pair right at the threshold with
     the probability ``recall``, whatever the table's size. Closer pairs are found more surely.
+
+    A task holds one or two blocks of at most about ``block_vectors`` vectors and ``block_values``
+    components. The disks hold the shuffles of ``sweeps_at_once`` sweeps.
     """
 
     threshold: float = 0.93
     window: int = 512
     recall: float = 0.999
     seed: int = 0
+    block_vectors: int = 1 << 15
+    block_values: int = 1 << 22
+    sweeps_at_once: int = 3
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.window >= 1):
-            raise ValueError("Threshold must lie in (0, 1] and recall in (0, 1), with a window")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("The threshold must lie in (0, 1], and the recall in (0, 1)")
+        if min(self.window, self.block_vectors, self.block_values, self.sweeps_at_once) < 1:
+            raise ValueError("The window, the block sizes and the sweeps must be 1 or more")
+
+    def blocks_for(self, vectors: Column, values: Column) -> Column:
+        """The blocks that so many vectors and components fill, as a fraction."""
+        return F.greatest(vectors / self.block_vectors, values / self.block_values)
+
+    def passes_for(self, vectors: int, blocks: float) -> "Passes":
+        """The cheapest passes that reach the recall in a group of so many vectors and blocks.
 
-    @property
-    def block(self) -> int:
-        """The vectors on one side of a tile."""
-        return 4 * self.window
+        Cells come out uneven, so they aim at half a block. Stretches aim at a window.
+        """
 
-    def leading_bits(self, vectors: int) -> int:
-        """As many bits as cut that many vectors into stretches of about a window."""
-        return min(max(math.ceil(math.log2(vectors / self.window)), 1), HASH_BITS)
+        def bits_for(parts: float) -> int:
+            return min(math.ceil(math.log2(max(parts, 1))), HASH_BITS)
 
-    def passes(self, leading_bits: int) -> int:
-        """As many passes as give a pair at the threshold its chance to share those bits."""
-        agree = (1 - math.acos(self.threshold) / math.pi) ** leading_bits
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-agree)) if agree < 1 else 1
+        cell_bits = bits_for(2 * blocks)
+        stretch_bits = max(bits_for(vectors / self.window), cell_bits)
+        agree = 1 - math.acos(self.threshold) / math.pi
+
+        def sweeps(passes: int) -> int:
+            found = agree**cell_bits * (1 - (1 - agree ** (stretch_bits - cell_bits)) ** passes)
+            return math.ceil(math.log1p(-self.recall) / math.log1p(-found)) if found < 1 else 1
+
+        choices = range(1, _MAX_PASSES_PER_SWEEP + 1)
+        per_sweep = min(choices, key=lambda passes: sweeps(passes) * (_SHUFFLE_COST + passes))
+        return Passes(sweeps(per_sweep), per_sweep, cell_bits, stretch_bits, self.seed)
+
+
+@dataclass(frozen=True)
+class Passes:
+    """The hash functions of a search, and how many leading bits make a cell and a stretch."""
+
+    sweeps: int
+    per_sweep: int
+    cell_bits: int
+    stretch_bits: int
+    seed: int
+
+    def codes(self, units: np.ndarray, sweep: int, bits: int) -> Iterator[np.ndarray]:
+        """Per pass of a sweep, each row's sides of the first so many hyperplanes, as one number."""
+        dice = np.random.default_rng([self.seed, sweep])
+        planes = dice.standard_normal((bits, self.per_sweep, units.shape[1]))
+        planes[: self.cell_bits] = planes[: self.cell_bits, :1]
+        for own in planes.swapaxes(0, 1):
+            yield (units @ own.T > 0) @ (1 << np.arange(bits)[::-1])
+
+    def stretches(self, units: np.ndarray) -> list[np.ndarray]:
+        """Each row's stretch in every pass of every sweep."""
+        kind = np.min_scalar_type((1 << self.stretch_bits) - 1)
+        sweeps = (self.codes(units, sweep, self.stretch_bits) for sweep in range(self.sweeps))
+        return [codes.astype(kind) for sweep in sweeps for codes in sweep]
 
 
 def embedding_duplicates(
@@ -80,21 +138,18 @@ def embedding_duplicates(
     """
     prepare_workers(rows.sparkSession)
     keyed = _keyed(rows, id_column, vector_column, label_column)
-    # Equal vectors search once, and count for as many rows as they stand for.
-    vectors = staged(
-        keyed.where("key IS NOT NULL")
-        .groupBy("key", "group", "vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, search)
-
-    tiles = _tiles(vectors, _windows(vectors, search), search)
-    found = staged(tiles.groupBy("pass_no", "low", "high").applyInArrow(compare, _FOUND))
+    with shuffles_released(rows.sparkSession):
+        # Equal vectors search once, and count for as many rows as they stand for.
+        vectors = staged(
+            keyed.where("key IS NOT NULL")
+            .groupBy("key", "group", "vector")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        )
+        found = _swept(vectors, search)
     components = connected_components(found.select("id", "other"))
+    counts = found.where("stray IS NULL").unionByName(found.where("stray IS NOT NULL").distinct())
     linked = (
-        vectors.join(found.groupBy("key").agg(F.sum("n_links").alias("n_links")), "key", "left")
+        vectors.join(counts.groupBy("key").agg(F.sum("n_links").alias("n_links")), "key", "left")
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
         .where("n_links > 0")
         .join(components, "id", "left")
@@ -127,106 +182,115 @@ def _keyed(rows: DataFrame, id_column: str, vector_column: str, label: str | Non
     return named.withColumn("key", F.when(usable, fingerprint(F.col("group"), F.col("vector"))))
 
 
-def _windows(vectors: DataFrame, search: Search) -> DataFrame:
-    """Per ``key``, its ``rank`` in each pass, and the ``first`` and ``last`` that it meets."""
-    largest = vectors.groupBy("group").count().agg(F.max("count")).first()[0] or 1
-    bits = search.leading_bits(largest)
-    codes = _hash_codes(F.col("vector"), search.passes(bits), search.seed)
-    hashed = vectors.select("key", "group", F.posexplode(codes).alias("pass_no", "code"))
-    ranked = with_offsets(hashed, ["pass_no"], ["group", "code", "key"], F.lit(1), "rank")
-    ranked = staged(ranked.withColumn("code", F.shiftright("code", HASH_BITS - bits)))
-
-    stretch, rank = ["pass_no", "group", "code"], F.col("rank")
-    long_stretches = staged(
-        ranked.groupBy(*stretch)
-        .agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-        .where(F.col("last") - F.col("first") > search.window)
-    )
-    first = F.greatest(F.least(rank - search.window, "first"), F.lit(0))
-    last = F.greatest(rank + search.window, "last")
-    window = F.struct("pass_no", rank, first.alias("first"), last.alias("last"))
-    reaching = lookup_join(ranked, long_stretches, stretch, "left")
-    return reaching.groupBy("key").agg(F.sort_array(F.collect_list(window)).alias("windows"))
+def _swept(vectors: DataFrame, search: Search) -> DataFrame:
+    """What all tiles find. It is stored every few sweeps, so a lost executor costs only those."""
+    blocks = search.blocks_for(F.count("*"), F.sum("length")).alias("blocks")
+    vectors = vectors.withColumn("length", F.array_size("vector"))
+    sizes = vectors.groupBy("group").agg(F.count("*").alias("vectors"), blocks)
+    largest = sizes.agg(*(F.zeroifnull(F.max(name)) for name in ("vectors", "blocks"))).first()
+    passes = search.passes_for(*largest)
+    cell, tile = ["sweep", "group", "cell"], ["sweep", "group", "cell", "low", "high"]
 
+    def compare(members: pa.Table) -> pa.Table:
+        return _links_in_tile(members, search, passes)
 
-def _hash_codes(vector: Column, passes: int, seed: int) -> Column:
-    """Per pass, the vector's sides of ``HASH_BITS`` random hyperplanes, as one number."""
+    found = []
+    for first in range(0, passes.sweeps, search.sweeps_at_once):
+        dealt = _in_cells(vectors, passes, range(passes.sweeps)[first:][: search.sweeps_at_once])
+        crowded = staged(dealt.groupBy(*cell).agg(blocks).where("blocks > 1"))
+        tiles = spread_by(_in_tiles(lookup_join(dealt, crowded, cell, "left")), tile)
+        found.append(staged(tiles.groupBy(*tile).applyInArrow(compare, _FOUND)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _in_cells(vectors: DataFrame, passes: Passes, sweeps: range) -> DataFrame:
+    """Repeat each vector for every ``sweep``, with the ``cell`` that it then lies in."""
 
     @F.arrow_udf("array<long>")
-    def hash_codes(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        codes = np.empty((len(vectors), passes), np.int64)
+    def cells_of(batch: pa.Array) -> pa.Array:
+        lengths = batch.value_lengths().to_numpy()
+        cells = np.empty((len(batch), len(sweeps)), np.int64)
         for length in np.unique(lengths):
-            units = _unit_rows(vectors.filter(lengths == length))
-            for pass_no in range(passes):
-                planes = np.random.default_rng([seed, pass_no]).standard_normal((length, HASH_BITS))
-                sides = units @ planes > 0
-                codes[lengths == length, pass_no] = sides @ (1 << np.arange(HASH_BITS))
-        return pa.array(list(codes), pa.list_(pa.int64()))
+            units = _unit_rows(batch.filter(lengths == length))
+            codes = [next(passes.codes(units, sweep, passes.cell_bits)) for sweep in sweeps]
+            cells[lengths == length] = np.column_stack(codes)
+        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * len(sweeps), cells.ravel())
 
-    return hash_codes(vector)
+    dealt = vectors.select("*", F.posexplode(cells_of("vector")).alias("sweep", "cell"))
+    return dealt.withColumn("sweep", F.col("sweep") + sweeps.start)
 
 
-def _tiles(vectors: DataFrame, windows: DataFrame, search: Search) -> DataFrame:
-    """Send each vector, in every pass, to the pairs of blocks that its window touches."""
-    own, first, last = (F.expr(f"{name} div {search.block}") for name in ("rank", "first", "last"))
+def _in_tiles(dealt: DataFrame) -> DataFrame:
+    """Put each vector in a ``block`` of its cell, and send it to every tile with that block."""
+    blocks = F.ceil(F.coalesce("blocks", F.lit(1)))
     return (
-        vectors.join(windows, "key")
-        .select("*", F.inline("windows"))
-        .withColumn("partner", F.explode(F.sequence(first, last)))
-        .select(
-            *vectors.columns,
-            "pass_no",
-            "rank",
-            F.least(own, "partner").alias("low"),
-            F.greatest(own, "partner").alias("high"),
-            F.col("windows.rank").alias("ranks"),
-            F.col("windows.last").alias("lasts"),
-        )
+        dealt.withColumn("block", F.pmod("key.low", blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("length", "blocks", "partner")
     )
 
 
-def _links_in_tile(tile: pa.Table, search: Search) -> pa.Table:
-    """Count and join the close pairs that meet here and have met in no earlier pass."""
-    tile = tile.sort_by("rank").combine_chunks()
-    pass_no = tile["pass_no"][0].as_py()
-    ranks, lasts = (_matrix(tile[name].chunk(0)).T for name in ("ranks", "lasts"))
-    left, right = _close_pairs(tile, search)
-    for other in range(pass_no + 1):
-        rank, last = ranks[other], lasts[other]
-        met = (rank[left] <= last[right]) & (rank[right] <= last[left])
-        counts = met if other == pass_no else ~met
-        left, right = left[counts], right[counts]
-
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    roots = smallest_joined(ids, left, right)
-    found = {"key": tile["key"], "id": ids, "other": roots, "n_links": links.astype(np.int64)}
-    return pa.table(found).filter(links > 0)
-
-
-def _close_pairs(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the tile's low block, each with a later one of its high block that is close."""
-    blocks = tile["rank"].to_numpy() // search.block
-    groups = tile["group"].to_numpy()
-    edges = np.flatnonzero(groups[1:] != groups[:-1]) + 1
-    pairs = [np.empty((2, 0), np.int64)]
-    for start, end in pairwise([0, *edges.tolist(), len(tile)]):
-        if end - start > 1:
-            units = _unit_rows(tile["vector"].chunk(0)[start:end])
-            low = np.flatnonzero(blocks[start:end] == tile["low"][0].as_py())
-            high = np.flatnonzero(blocks[start:end] == tile["high"][0].as_py())
-            close = (units[low] @ units[high].T >= search.threshold) & (low[:, None] < high)
-            left, right = np.nonzero(close)
-            pairs.append(start + np.stack([low[left], high[right]]))
-    return tuple(np.concatenate(pairs, axis=1))
+def _links_in_tile(tile: pa.Table, search: Search, passes: Passes) -> pa.Table:
+    """Run a sweep's passes. Count and join the pairs that are due in them, and list the strays."""
+    tile = tile.take(np.lexsort([tile.flatten()[name].to_numpy() for name in ("key.high", "id")]))
+    sweep, low, high = (tile[name][0].as_py() for name in ("sweep", "low", "high"))
+    ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
+    units = _unit_rows(tile["vector"].combine_chunks())
+    stretches = passes.stretches(units)
+
+    links, roots, strays = np.zeros(len(ids), np.int64), np.arange(len(ids)), set()
+    orders = passes.codes(units, sweep, HASH_BITS)
+    for pass_no, codes in enumerate(orders, sweep * passes.per_sweep):
+        for pairs in _close_neighbours(units, codes, stretches[pass_no], search):
+            pairs = pairs[:, (blocks[pairs[0]] == blocks[pairs[1]]) == (low == high)]
+            due = _first_shared(stretches, *pairs)
+            left, right = pairs[:, due == pass_no]
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            strays.update(map(tuple, pairs[:, due < 0].T.tolist()))
+            ends = roots[pairs]
+            if (apart := ends[0] != ends[1]).any():
+                roots = union_find(len(ids), *ends[:, apart])[roots]
+
+    keys, linked = tile["key"], np.flatnonzero(links)
+    own, partner = np.array([*strays, *(pair[::-1] for pair in strays)], np.int64).reshape(-1, 2).T
+    none = pa.nulls(len(linked), keys.type)
+    counted = [keys.take(linked), ids[linked], ids[roots[linked]], links[linked], none]
+    listed = [keys.take(own), ids[own], ids[partner], copies[partner], keys.take(partner)]
+    names = ["key", "id", "other", "n_links", "stray"]
+    return pa.concat_tables([pa.table(counted, names), pa.table(listed, names)])
+
+
+def _close_neighbours(
+    units: np.ndarray, codes: np.ndarray, stretches: np.ndarray, search: Search
+) -> Iterator[np.ndarray]:
+    """Sort the rows by code, and yield, a strip at a time, the close pairs within the windows."""
+    order = np.argsort(codes, kind="stable")
+    units, stretches = units[order], stretches[order]
+    window_ends = np.minimum(np.arange(len(order)) + search.window + 1, len(order))
+    ends = np.maximum(window_ends, stretches.searchsorted(stretches, side="right"))
+    for top in range(0, len(order), _STRIP):
+        reached = units[: ends[top : top + _STRIP][-1]]
+        for start in range(top, len(reached), _SPAN):
+            cosines = units[top : top + _STRIP] @ reached[start : start + _SPAN].T
+            close = np.flatnonzero(cosines >= search.threshold)
+            left, right = pairs = np.stack(np.divmod(close, cosines.shape[1])) + [[top], [start]]
+            yield order[pairs[:, (left < right) & (right < ends[left])]]
+
+
+def _first_shared(stretches: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first pass in which each pair of rows shares a stretch, or -1 if there is none."""
+    first, waiting = np.full(len(left), -1), np.arange(len(left))
+    for pass_no, stretch in enumerate(stretches):
+        if not len(waiting):
+            break
+        shared = stretch[left[waiting]] == stretch[right[waiting]]
+        first[waiting[shared]], waiting = pass_no, waiting[~shared]
+    return first
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    rows = _matrix(vectors).astype(np.float64)
+    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)  # Or squares could overflow.
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -1,6 +1,7 @@
 """Column and table helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from shelfcast.session import ship_library
 from shelfcast.sources.parquet import staged
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -23,6 +25,17 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, without waiting for the collector."""
+    before = spark.conf.get(_RELEASE_SETTING, "false")
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def text_of(column: str) -> Column:
     """A column as text that Python can decode. Null counts as empty, and broken UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shelfcast.llm.embedding_dedup import Search, embedding_duplicates
 from tests.llm.corpus import smallest_reachable
@@ -22,14 +23,15 @@ def found_and_true(spark, vectors: np.ndarray, labels: np.ndarray, search: Searc
     return found, linked
 
 
-def test_a_cluster_far_wider_than_the_window_has_every_link_counted_once(spark, as_if_large):
+@pytest.mark.parametrize("block", [32, 1024])
+def test_a_cluster_far_wider_than_the_window_has_every_link_counted_once(spark, as_if_large, block):
     dice = np.random.default_rng(0)
     vectors = dice.normal(size=(900, 24))
     vectors[:300] = vectors[0] + 0.2 * dice.normal(size=(300, 24))
     vectors[300:340] = vectors[1]
     vectors[400:500] = vectors[500:600] + 0.3 * dice.normal(size=(100, 24))
     order = dice.permutation(900)
-    search = Search(window=8, recall=1 - 1e-7)
+    search = Search(window=8, recall=1 - 1e-7, block_vectors=block, sweeps_at_once=16)
     found, linked = found_and_true(spark, vectors[order], order % 2, search)
     assert found.n_links.tolist() == linked.sum(axis=1).tolist() and found.n_links.max() > 150
     components = smallest_reachable(range(900), zip(*np.nonzero(linked)))
@@ -37,18 +39,39 @@ def test_a_cluster_far_wider_than_the_window_has_every_link_counted_once(spark,
     assert found.kept.tolist() == [n == smallest for n, smallest in components.items()]
 
 
-def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_it_links(spark):
+@pytest.mark.parametrize("block", [512, 8192])
+def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_it_links(spark, block):
     dice = np.random.default_rng(1)
     planes = np.linalg.qr(dice.normal(size=(2000, 64, 2)))[0]
     cosines = np.where(np.arange(2000) < 1500, 0.9301, 0.9299)[:, None]
     partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
     vectors = np.concatenate([planes[..., 0], partners])
-    search = Search(window=4, recall=0.9)
+    search = Search(window=4, recall=0.9, block_vectors=block)
     found, linked = found_and_true(spark, vectors, np.zeros(4000, int), search)
     assert (found.n_links <= linked.sum(axis=1)).all()
     assert found.n_links.sum() >= 0.9 * linked.sum() == 0.9 * 3000
 
 
+def test_pairs_that_meet_only_across_stretches_count_once(spark):
+    dice = np.random.default_rng(2)
+    vectors = np.repeat(dice.normal(size=(400, 3)), dice.integers(1, 3, 400), axis=0)
+    search = Search(window=399, recall=0.98)
+    assert search.passes_for(400, 0).per_sweep > 1
+    found, linked = found_and_true(spark, vectors, np.zeros(len(vectors), int), search)
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+
+
+@pytest.mark.parametrize("vectors", [10**3, 10**5, 10**7, 10**10])
+def test_the_passes_for_a_table_of_any_size_reach_the_recall(vectors):
+    search = Search(recall=0.95)
+    passes = search.passes_for(vectors, vectors / search.block_vectors)
+    planes = np.linalg.qr(np.random.default_rng(3).normal(size=(3000, 256, 2)))[0]
+    partners = 0.93 * planes[..., 0] + math.sqrt(1 - 0.93**2) * planes[..., 1]
+    shared = np.equal(passes.stretches(planes[..., 0].copy()), passes.stretches(partners))
+    assert shared.any(axis=0).mean() > search.recall - 0.015  # Four standard errors.
+    assert passes.sweeps < len(shared)
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     loners = [(100 + n, vector, 1) for n, vector in enumerate(broken * 2)]
