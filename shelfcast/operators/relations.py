@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelfcast.schemas import quoted
 from shelfcast.sources.folders import checkpointed
 
 SETTINGS_PER_BATCH = 128
@@ -159,5 +160,12 @@ def _join_with_salt(
 ) -> DataFrame:
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # A row's values and its task decide its salt, so copies part too and a retry draws the same.
-    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    values = (_hashable(name, kind) for name, kind in rows.dtypes)
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *values), salts))
     return salted.join(repeated, [*key, "salt"], how).drop("salt")
+
+
+def _hashable(name: str, kind: str) -> Column:
+    """Spark hashes no maps or variants, so a column that holds any counts as its text."""
+    value = F.col(quoted(name))
+    return value.cast("string") if "map<" in kind or "variant" in kind else value

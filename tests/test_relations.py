@@ -61,6 +61,13 @@ def test_a_salted_join_loses_no_row_and_overloads_no_task(as_if_large, how, hot_
     assert sizes.agg(F.max("count")).first()[0] < HOT_KEY_ROWS
 
 
+def test_a_salted_join_carries_maps_variants_and_dotted_names(as_if_large):
+    extras = ["struct(map('n', id)) AS tags", "parse_json('1') AS raw", "id AS `a.b`"]
+    rows = as_if_large.range(HOT_KEY_ROWS).selectExpr("7L AS key", *extras)
+    joined = salted_join(rows, as_if_large.range(9).toDF("key"), ["key"], "inner")
+    assert (joined.columns, joined.count()) == (rows.columns, HOT_KEY_ROWS)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_is_broadcast_only_while_it_is_small(as_if_large, monkeypatch, how):
     rows = as_if_large.range(2 * HOT_KEY_ROWS, numPartitions=1)
