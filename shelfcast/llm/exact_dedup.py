@@ -5,32 +5,29 @@ row at which that document lies. There is no watermark, so nothing expires. Text
 state: when a digest comes again, both texts are fetched by their locators and compared in full.
 """
 
-import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import bytes_of
-from shelfcast.operators.relations import distinct_values, lookup_join
+from shelfcast.llm.locators import LOCATOR, locator_of, rows_at, rows_except, stored_at
+from shelfcast.operators.relations import lookup_join
 from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import folders
 from shelfcast.sources.parquet import replace_table, staged
 from shelfcast.streaming.runtime import CATCH_UP, Pace, StreamRun
 from shelfcast.streaming.sinks import AppendedTable
 
-_LOCATOR = "struct<file: string, row: bigint>"
-
 # ``variant`` is empty if a row's bytes are the original's, and else holds those bytes.
 _VERDICTS = {
     "doc_id": "bigint",
-    "locator": _LOCATOR,
+    "locator": LOCATOR,
     "digest": "binary",
     "original_id": "bigint",
-    "original": _LOCATOR,
+    "original": LOCATOR,
     "variant": "array<binary>",
 }
 _SAME_TEXT = ["original", "variant"]
@@ -96,10 +93,9 @@ class ExactDedup:
 
     def kept_documents(self) -> DataFrame:
         """Return the source's rows, with all their columns, less those found to be copies."""
-        dropped = staged(self.decisions().where(~F.col("kept")).select("locator"))
         rows = self.spark.read.parquet(self.source)
-        located = rows.select(F.struct("*").alias("document"), _locator(rows))
-        return lookup_join(located, dropped, ["locator"], "left_anti").select("document.*")
+        located = rows.select(F.struct("*").alias("document"), locator_of(rows))
+        return rows_except(located, self.decisions().where("NOT kept")).select("document.*")
 
     @cached_property
     def _schema(self) -> Schema:
@@ -112,7 +108,7 @@ class ExactDedup:
 
     def _located(self, rows: DataFrame) -> DataFrame:
         doc_id = F.col(self.id_column).cast("long").alias("doc_id")
-        return rows.select(doc_id, _locator(rows), bytes_of(self.text_column).alias("text"))
+        return rows.select(doc_id, locator_of(rows), bytes_of(self.text_column).alias("text"))
 
     def _judge(self, batch: DataFrame, batch_no: int) -> None:
         scratch = folders.new_scratch_folder(self.spark)
@@ -137,12 +133,8 @@ class ExactDedup:
         """The locator and text of each suspect whose bytes differ from its original's."""
         originals = hits.select(F.col("original").alias("locator"), F.lit(None).alias("original"))
         wanted = suspects.unionByName(originals)
-        # These are among the source's files, whose names Spark's file index holds anyway.
-        files = distinct_values(wanted, "locator.file")
-        rows = self.spark.read.schema(ddl(self._schema)).parquet(self.source)
-        file = rows.metadataColumn("_metadata")["file_path"]
-        stored = self._located(rows.where(file.isin(files)))
-        fetched = lookup_join(stored.drop("doc_id"), wanted, ["locator"])
+        stored = self._located(self.spark.read.schema(ddl(self._schema)).parquet(self.source))
+        fetched = lookup_join(rows_at(stored.drop("doc_id"), wanted), wanted, ["locator"])
         texts = replace_table(fetched, f"{scratch}/texts")
         models = texts.where("original IS NULL").selectExpr("locator AS original", "text AS model")
         pairs = lookup_join(texts.where("original IS NOT NULL"), models, ["original"])
@@ -153,11 +145,8 @@ def drop_exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Stream a table through a fresh ``ExactDedup``, by whose rules one row per text stays."""
-    spark = docs.sparkSession
+    spark, source = docs.sparkSession, stored_at(docs)
     folder = folders.new_scratch_folder(spark)
-    source = _stored_at(docs)
-    if source is None:
-        docs.write.parquet(source := f"{folder}/documents")
     return ExactDedup(spark, source, folder, id_column, text_column).catch_up().kept_documents()
 
 
@@ -174,24 +163,3 @@ def _hits(arrivals: DataFrame) -> DataFrame:
         .where(F.col("sightings") > 1)
         .selectExpr("digest", "entry.doc_id AS original_id", "entry.locator AS original")
     )
-
-
-def _locator(rows: DataFrame) -> Column:
-    place = rows.metadataColumn("_metadata")
-    locator = F.struct(place["file_path"].alias("file"), place["row_index"].alias("row"))
-    return locator.alias("locator")
-
-
-def _stored_at(docs: DataFrame) -> str | None:
-    """The Parquet table of which ``docs`` is a plain scan, if there is one, to save copying it."""
-    spark, files = docs.sparkSession, docs.inputFiles()
-    if not files or not files[0].endswith(".parquet"):
-        return None
-    folder, name = posixpath.split(files[0])
-    table = folder if len(files) > 1 or name.startswith("part") else files[0]
-    for path in (unquote(table), unquote(urlsplit(table).path)):
-        if folders.exists(spark, path):
-            stored = spark.read.parquet(path)
-            if stored.columns == docs.columns and stored.sameSemantics(docs):
-                return path
-    return None

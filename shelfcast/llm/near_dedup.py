@@ -7,6 +7,9 @@ each of which returns just enough links to join what belongs together.
 Nearly all neighbourhoods fit in one tile. A crowded one is first dealt into tiles at random, which
 joins a mass of near copies at linear cost. Only the members that could still have a link to another
 component are then checked against the rest, tile by tile, so that no link is lost.
+
+Texts are never shuffled. They are read where they lie, and fetched or dropped by their locators. A
+table that is more than a scan of Parquet files is stored first, and so is computed only once.
 """
 
 from collections.abc import Iterator
@@ -23,10 +26,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm import superminhash
 from shelfcast.llm.components import connected_components, smallest_joined
 from shelfcast.llm.frames import applied, bytes_of, prepare_workers
+from shelfcast.llm.locators import LOCATOR, locator_of, rows_at, rows_except, stored_at
 from shelfcast.operators.relations import lookup_join
 from shelfcast.sources.parquet import staged
 
-_SKETCH = "id long, n_shingles long, set_key binary, bands array<long>"
+_SKETCH = f"id long, locator {LOCATOR}, n_shingles long, set_key binary, bands array<long>"
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -68,7 +72,8 @@ def near_duplicates(
     does a row without an id, which has a null component and is kept. Rows that share an id are one
     document, which links through any of its texts. Other columns are ignored. No rows give no rows.
     """
-    sketches, components = _grouped(docs, similarity, id_column, text_column)
+    scan = docs.sparkSession.read.parquet(stored_at(docs))
+    sketches, components = _grouped(scan, similarity, id_column, text_column)
     return lookup_join(sketches.select("id", "n_shingles"), components, ["id"], "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
@@ -85,25 +90,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all their columns, the rows that ``near_duplicates`` keeps.
 
-    Of rows that share an id only one stays: one of those whose text sorts last.
+    Of rows that share an id only one stays: one of those with the most shingles.
     """
-    sketches, components = _grouped(docs, similarity, id_column, text_column)
-    rows = docs.select(F.struct("*").alias("document"), F.col(id_column).cast("long").alias("id"))
-    kept = lookup_join(rows, components.select("id"), ["id"], "left_anti")
+    scan = docs.sparkSession.read.parquet(stored_at(docs))
+    sketches, components = _grouped(scan, similarity, id_column, text_column)
+    dropped = lookup_join(sketches, components.select("id"), ["id"], "left_semi").select("locator")
     repeated = staged(sketches.groupBy("id").count().where("count > 1 AND id IS NOT NULL"))
     if not repeated.isEmpty():
-        chosen = F.max_by("document", F.struct(F.col("document")[text_column])).alias("document")
-        once = lookup_join(kept, repeated, ["id"], "left_semi").groupBy("id").agg(chosen)
-        kept = lookup_join(kept, repeated, ["id"], "left_anti").unionByName(once)
-    return kept.select("document.*")
+        namesakes = lookup_join(sketches, repeated, ["id"], "left_semi")
+        fullest = F.max(F.struct("n_shingles", "set_key", "locator"))["locator"].alias("chosen")
+        judged = lookup_join(namesakes, staged(namesakes.groupBy("id").agg(fullest)), ["id"])
+        dropped = dropped.unionByName(judged.where("locator != chosen").select("locator"))
+    rows = scan.select(F.struct("*").alias("document"), locator_of(scan))
+    return rows_except(rows, dropped).select("document.*")
 
 
 def _grouped(
-    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
+    scan: DataFrame, similarity: Similarity, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's sketch, and the ``component_id`` of each ``id`` that isn't its component's."""
-    prepare_workers(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long"), bytes_of(text_column)).toDF("id", "text")
+    prepare_workers(scan.sparkSession)
+    doc_id, text = F.col(id_column).cast("long"), bytes_of(text_column)
+    texts = scan.select(doc_id.alias("id"), locator_of(scan), text.alias("text"))
     sketches = staged(texts.mapInArrow(partial(_sketches, similarity), _SKETCH))
 
     # Documents with the very same set are linked at once, and one of them searches for all.
@@ -112,9 +120,10 @@ def _grouped(
     twins = staged(twins.where("rows > 1").drop("rows"))
     twinned = lookup_join(linkable, twins, ["set_key"], "left")
     members = _neighbourhoods(twinned.where("other IS NULL OR other = id"))
-    links = _confirmed_links(members, _full_sets(texts, members, similarity), similarity)
+    sets = _full_sets(texts, linkable.drop("bands"), members, similarity)
+    links = _confirmed_links(members, sets, similarity)
     twin_links = twinned.where("other != id").select("id", "other")
-    return sketches, connected_components(links.unionByName(twin_links))
+    return sketches.drop("bands"), connected_components(links.unionByName(twin_links))
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
@@ -125,15 +134,18 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     return staged(lookup_join(entries, shared, ["bucket"]).drop("bucket").distinct())
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _full_sets(
+    texts: DataFrame, sketches: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The ``shingles`` of each ``id`` that has a neighbour. No other set is ever stored."""
 
     def shingles(text: bytes) -> np.ndarray:
         return superminhash.shingle_set(text, similarity.shingle_words).view(np.int64)
 
-    wanted = lookup_join(texts, members.select("id"), ["id"], "left_semi").distinct()
+    neighbours = lookup_join(sketches, members.select("id"), ["id"], "left_semi")
+    wanted = neighbours.groupBy("id", "set_key").agg(F.min("locator").alias("locator"))
     sets = applied(texts.sparkSession, shingles, F.col("text"), pa.list_(pa.int64()))
-    return staged(wanted.select("id", sets.alias("shingles")))
+    return staged(rows_at(texts, wanted).select("id", sets.alias("shingles")))
 
 
 def _confirmed_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,6 +233,7 @@ def _sketches(
         yield pa.record_batch(
             {
                 "id": batch["id"],
+                "locator": batch["locator"],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "set_key": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "bands": list(superminhash.band_keys(superminhash.signatures(sets), width)),
