@@ -8,6 +8,7 @@ those go to the tasks that read the files. If even the bitmaps are too many, the
 
 import math
 import posixpath
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from shelfcast.sources.parquet import staged
 
 LOCATOR = "struct<file: string, row: bigint>"
 
-# A bitmap is 16 words of 64 bits, so a wave covers at least 33 million rows of large files.
+# A bitmap is 16 words of 64 bits, so a wave covers about 33 million rows of large files.
 _WORDS, _WORD_BITS = 16, 64
 BITMAPS_PER_WAVE = 1 << 15
 
@@ -36,8 +37,8 @@ def locator_of(scan: DataFrame) -> Column:
     return locator.alias("locator")
 
 
-def stored_at(rows: DataFrame) -> str:
-    """The Parquet table of which ``rows`` is a plain scan, or else a copy in the shared folder."""
+def stored_at(rows: DataFrame, needed: Sequence[str] = ("*",)) -> str:
+    """The Parquet table of which ``rows`` is a plain scan, or else a copy of the needed columns."""
     spark, files = rows.sparkSession, rows.inputFiles()
     if files and files[0].endswith(".parquet"):
         folder, name = posixpath.split(files[0])
@@ -49,7 +50,7 @@ def stored_at(rows: DataFrame) -> str:
                 stored = spark.read.parquet(path)
                 if stored.columns == rows.columns and stored.sameSemantics(rows):
                     return path
-    rows.write.parquet(copy := f"{folders.new_scratch_folder(spark)}/rows")
+    rows.select(*needed).write.parquet(copy := f"{folders.new_scratch_folder(spark)}/rows")
     return copy
 
 

@@ -72,7 +72,7 @@ def near_duplicates(
     does a row without an id, which has a null component and is kept. Rows that share an id are one
     document, which links through any of its texts. Other columns are ignored. No rows give no rows.
     """
-    scan = docs.sparkSession.read.parquet(stored_at(docs))
+    scan = docs.sparkSession.read.parquet(stored_at(docs, [id_column, text_column]))
     sketches, components = _grouped(scan, similarity, id_column, text_column)
     return lookup_join(sketches.select("id", "n_shingles"), components, ["id"], "left").select(
         F.col("id").alias("doc_id"),

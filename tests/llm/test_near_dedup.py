@@ -94,5 +94,12 @@ def test_odd_rows_each_get_a_component(odd):
     assert sorted(drop_near_duplicates(odd).collect(), key=str) == sorted(kept, key=str)
 
 
+def test_rows_that_share_an_id_link_through_any_text_and_the_fullest_stays(spark):
+    short, long = prose(50, 1), prose(90, 2)
+    rows = [(1, short), (1, long), (1, None), (2, f"{short} more"), (2, prose(70, 3))]
+    kept = drop_near_duplicates(spark.createDataFrame(documents(rows)))
+    assert [row[:2] for row in kept.collect()] == [(1, long)]
+
+
 def test_no_rows_give_no_rows(odd):
     assert near_duplicates(odd.limit(0)).isEmpty()
