@@ -18,7 +18,7 @@ from shelfcast.operators.relations import lookup_join
 from shelfcast.schemas import Schema, ddl
 from shelfcast.sources import folders
 from shelfcast.sources.parquet import replace_table, staged
-from shelfcast.streaming.runtime import CATCH_UP, Pace, StreamRun
+from shelfcast.streaming.runtime import Pace, StreamRun
 from shelfcast.streaming.sinks import AppendedTable
 
 # ``variant`` is empty if a row's bytes are the original's, and else holds those bytes.
@@ -32,6 +32,9 @@ _VERDICTS = {
 }
 _SAME_TEXT = ["original", "variant"]
 
+# A batch's originals can lie in all earlier files, which many small batches would read many times.
+ALL_WAITING = Pace(files_per_batch=2**31 - 1)
+
 
 def sha256(text: Column) -> Column:
     """The SHA-256 digest of a text's bytes."""
@@ -57,8 +60,8 @@ class ExactDedup:
     text_column: str = "text"
     digest: Callable[[Column], Column] = sha256
 
-    def catch_up(self, pace: Pace = CATCH_UP) -> "ExactDedup":
-        """Judge the files that earlier runs on this folder haven't seen."""
+    def catch_up(self, pace: Pace = ALL_WAITING) -> "ExactDedup":
+        """Judge the files that earlier runs on this folder haven't seen, by default in one go."""
         with StreamRun(self.spark, self.folder, pace) as run:
             arrivals = self._located(run.read(self.source, self._schema)).select(
                 "doc_id", "locator", self.digest(F.col("text")).alias("digest")
