@@ -3,18 +3,22 @@
 Only a document that exceeds the longest sequence is ever cut. The pieces are dealt at random into
 pools of bounded size, each of which has the whole corpus' mix of lengths and is packed by itself.
 That wastes about one sequence per pool, of several thousand.
+
+Packing needs only lengths. Tokens move only when ``pack_sequences`` fills the planned bins.
 """
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.frames import prepare_workers, text_of
+from shelfcast.llm.frames import prepare_workers, text_of, with_offsets
 from shelfcast.llm.vocabulary import Vocabulary
 from shelfcast.sources.parquet import staged
 
@@ -28,6 +32,10 @@ _PLACEMENTS = (
     "bin_id long, capacity long, bin_offset long, doc_id long, copy_no long, doc_offset long, "
     "n_tokens long"
 )
+_PIECES = pa.schema(
+    dict.fromkeys(("doc_id", "length", "doc_offset", "n_tokens"), pa.int64())
+    | {"tokens": pa.list_(pa.int32())}
+)
 
 
 def best_fit(
@@ -83,6 +91,47 @@ def pack_documents(
     return pack_lengths(lengths, costs, pool_pieces)
 
 
+def pack_sequences(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    pool_pieces: int = POOL_PIECES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Fill the bins that ``pack_documents`` plans, and return them ready to train on.
+
+    A row has ``bin_id``, ``capacity`` and that many ``token_ids``, of which ``n_tokens`` are the
+    documents' and the rest are end-of-text padding. ``doc_ids`` names the pieces in order, and
+    ``boundaries`` holds where each starts and where the last ends, for a mask that keeps attention
+    within a piece. Every row's tokens come out once, also where ids are null or repeated.
+    """
+    prepare_workers(docs.sparkSession)
+    texts = docs.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("doc_id", "text")
+    cut = texts.mapInArrow(partial(_cut, vocabulary, _longest(costs)), from_arrow_schema(_PIECES))
+    names = {"piece_no": F.monotonically_increasing_id(), "checksum": F.xxhash64("tokens")}
+    pieces = staged(cut.withColumns(names))
+    lengths = pieces.where("doc_offset = 0").selectExpr("doc_id", "length AS n_tokens")
+
+    gaps = _with_ticket(staged(pack_lengths(lengths, costs, pool_pieces)), ["bin_id", "bin_offset"])
+    holders = _with_ticket(pieces.drop("tokens", "length"), ["checksum"]).drop("checksum")
+    placed = pieces.join(staged(gaps.join(holders, "ticket").drop("ticket")), "piece_no")
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "tokens")))
+    bins = placed.groupBy("bin_id", "capacity").agg(in_order.alias("pieces"))
+
+    tokens = F.flatten("pieces.tokens")
+    used = F.array_size(tokens).cast("long")
+    padding = F.array_repeat(F.lit(vocabulary.end_of_text), (F.col("capacity") - used).cast("int"))
+    return bins.select(
+        "bin_id",
+        "capacity",
+        used.alias("n_tokens"),
+        F.concat(tokens, padding).alias("token_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.array_append("pieces.bin_offset", used).alias("boundaries"),
+    )
+
+
 def pack_lengths(
     lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, pool_pieces: int = POOL_PIECES
 ) -> DataFrame:
@@ -97,9 +146,7 @@ def pack_lengths(
     Pieces of equal length go by id, so the result doesn't depend on the order of the rows. Other
     columns are ignored, and no rows give no rows.
     """
-    if not costs or min(costs) < 1 or min(costs.values()) <= 0:
-        raise ValueError("There must be a sequence length, and lengths and costs must be above 0")
-    longest, lot = max(costs), max(pool_pieces // 100, 1)
+    longest, lot = _longest(costs), max(pool_pieces // 100, 1)
     # Filtered any earlier, lengths that come from a tokenizer would be computed twice.
     documents = staged(
         lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS length")
@@ -127,6 +174,32 @@ def pack_lengths(
     return lots.groupBy("pool").applyInArrow(pack, _PLACEMENTS)
 
 
+def _longest(costs: Mapping[int, float]) -> int:
+    if not costs or min(costs) < 1 or min(costs.values()) <= 0:
+        raise ValueError("There must be a sequence length, and lengths and costs must be above 0")
+    return max(costs)
+
+
+def _cut(
+    vocabulary: Vocabulary, longest: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        rows = []
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), vocabulary.encode_all(batch["text"])):
+            ids = np.append(own.values.to_numpy(), vocabulary.end_of_text).astype(np.int32)
+            for start in range(0, len(ids), longest):
+                piece = ids[start : start + longest]
+                rows.append((doc_id, len(ids), start, len(piece), piece))
+        yield pa.record_batch(list(map(list, zip(*rows))), _PIECES)
+
+
+def _with_ticket(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the pieces that a plan can't tell apart, so that each matches just one place."""
+    alike = ["doc_id", "doc_offset", "n_tokens"]
+    numbered = with_offsets(rows, alike, order, F.lit(1), "ticket")
+    return numbered.withColumn("ticket", F.struct(*alike, "ticket")).drop(*alike)
+
+
 def _packed_pool(lots: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     copies = lots["copies"].to_numpy()
     pieces = lots.take(np.repeat(np.arange(len(lots)), copies))

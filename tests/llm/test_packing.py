@@ -1,10 +1,18 @@
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfcast.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents, pack_lengths
+from shelfcast.llm.packing import (
+    SEQUENCE_COSTS,
+    best_fit,
+    pack_documents,
+    pack_lengths,
+    pack_sequences,
+)
+from tests.llm.corpus import documents
 
 # Per token, 8 is the cheapest length.
 COSTS = {4: 6, 8: 9, 16: 20}
@@ -70,8 +78,25 @@ def test_odd_rows_are_all_packed(odd, vocabulary):
     assert_sound(as_frame(pack_documents(odd, vocabulary)), lengths, SEQUENCE_COSTS)
 
 
+def test_sequences_follow_the_plan_and_hold_every_token_once(spark, odd, vocabulary):
+    namesakes = spark.createDataFrame(documents([(None, "a b"), (None, "c d"), (3, "e"), (3, "f")]))
+    docs, end = namesakes.unionByName(odd.select(*namesakes.columns)), vocabulary.end_of_text
+    expected, found, places = Counter(), Counter(), Counter()
+    for row in docs.collect():
+        ids = (*vocabulary.encode(row.text or "").tolist(), end)
+        expected.update((row.doc_id, ids[n : n + 8192]) for n in range(0, len(ids), 8192))
+    for row in pack_sequences(docs, vocabulary).collect():
+        assert row.token_ids[row.n_tokens :] == [end] * (row.capacity - row.n_tokens)
+        for doc_id, (start, stop) in zip(row.doc_ids, pairwise(row.boundaries), strict=True):
+            found[doc_id, tuple(row.token_ids[start:stop])] += 1
+            places[row.bin_id, row.capacity, start, doc_id] += 1
+    assert found == expected
+    assert places == Counter(row[:4] for row in pack_documents(docs, vocabulary).collect())
+
+
 def test_nothing_to_place_gives_no_rows(spark, odd, vocabulary):
     assert pack_documents(odd.limit(0), vocabulary).isEmpty()
+    assert pack_sequences(odd.limit(0), vocabulary).isEmpty()
     lengths = spark.createDataFrame([(1, None), (2, 0), (3, -1)], "doc_id int, n_tokens int")
     assert pack_lengths(lengths).isEmpty()
     with pytest.raises(ValueError, match="sequence length"):
