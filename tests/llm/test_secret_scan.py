@@ -75,13 +75,21 @@ def test_redaction_merges_overlapping_findings(spark, vocabulary):
 def test_the_report_digests_the_known_shapes_and_lists_all(spark, tmp_path):
     rows = [(1, f"🙂 token={ACCESS_KEY} {RANDOM_KEY}"), (2, None)]
     report = jobs.secret_findings(spark, write_tables(tmp_path, documents=documents(rows)))
-    known = "assign:8:26,access:8:26"
+    known = "assign:2:26,access:8:26"
     assert sorted(report.collect()) == [
         (1, 1, 1, 0, hashlib.sha256(known.encode()).hexdigest(), f"{known},random:27:51", 1),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),
     ]
 
 
+def test_the_report_locates_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, "my PassWord' : \"correct.horse\""), (2, "111122223333444api_key=correct.horse")]
+    report = jobs.secret_findings(spark, write_tables(tmp_path, documents=documents(rows)))
+    assert [row.base_sha256 for row in sorted(report.collect())] == [
+        hashlib.sha256(known).hexdigest() for known in (b"assign:3:29", b"hex:0:16,assign:15:36")
+    ]
+
+
 def test_odd_rows_and_no_rows_have_no_findings(odd, vocabulary):
     scanned = scan_secrets(odd, vocabulary)
     assert [row.secrets for row in scanned.collect()] == [[]] * odd.count()
