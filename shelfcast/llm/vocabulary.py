@@ -3,10 +3,12 @@
 import base64
 import os
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,12 @@ _STRETCH = re.compile(
     rf".{{1,{_STRETCH_CHARS}}}(?:\Z|(?<=\S)(?=[ \n]))|.{{{_STRETCH_CHARS}}}", re.DOTALL
 )
 
-_BYTES_AT_ONCE = 1 << 24
+# Splitting text into words takes many times its bytes in working memory.
+_BYTES_AT_ONCE = 3 << 20
+
+# The commonest short words keep their ids from one batch to the next. Others are merged anew.
+_WORDS_REMEMBERED, _LONGEST_REMEMBERED = 1 << 17, 32
+_WORDS_PER_CALL = 4096
 
 # The bytes with which no white space character begins in UTF-8.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
@@ -37,6 +44,36 @@ def tokenizer_file(name: str, path: str | None = None) -> bytes:
     return Path(path or f"{os.environ[FOLDER_VARIABLE]}/{name}").read_bytes()
 
 
+class _Words(NamedTuple):
+    """Different words, with the ids of each and how often it has come up."""
+
+    words: pa.LargeStringArray
+    ids: pa.ListArray
+    uses: np.ndarray
+
+
+class _WordMemory:
+    """Spares a vocabulary from merging its commonest words again."""
+
+    def __init__(self) -> None:
+        no_ids = pa.array([], pa.list_(pa.uint32()))
+        self.known = _Words(pa.array([], pa.large_string()), no_ids, np.zeros(0, np.int64))
+
+    def look_up(self, words: pa.Array, merge: Callable) -> tuple[pa.ListArray, np.ndarray]:
+        """Return lists of ids, and each word's place among them. New words go to ``merge``."""
+        known = self.known
+        coded, n_known = pa.concat_arrays([known.words, words]).dictionary_encode(), len(known.ids)
+        ids = pa.concat_arrays([known.ids, merge(coded.dictionary[n_known:])])
+        places = coded.indices.to_numpy()[n_known:]
+
+        uses = np.bincount(places, minlength=len(ids))
+        uses[:n_known] += known.uses
+        kept = np.flatnonzero(np.diff(_offsets(coded.dictionary)) <= _LONGEST_REMEMBERED)
+        kept = np.sort(kept[np.argsort(uses[kept], kind="stable")[-_WORDS_REMEMBERED:]])
+        self.known = _Words(coded.dictionary.take(kept), ids.take(kept), uses[kept])
+        return ids, places
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ranks of a ``.tiktoken`` file. The first id after them marks the end of a document.
@@ -90,30 +127,69 @@ class Vocabulary:
         return ids, np.column_stack([ends - sizes, ends])
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        """Return what ``encode`` does for each text, merging every different word only once."""
+        """Return what ``encode`` does for each text, without merging common words over again."""
+        parts = []
+        for known, places, firsts in self._by_word(texts):
+            ids = known.take(places)
+            parts.append(pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values))
+        return pa.concat_arrays(parts)
+
+    def count_all(self, texts: pa.Array) -> pa.Int32Array:
+        """Return how many ids ``encode`` gives for each text, without laying them out."""
+        counts = []
+        for known, places, firsts in self._by_word(texts):
+            running = np.cumsum(known.value_lengths().to_numpy()[places])
+            counts.append(np.diff(np.append(0, running)[firsts]))
+        return pa.array(np.concatenate(counts), pa.int32())
+
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory()
+
+    def _by_word(self, texts: pa.Array) -> Iterator[tuple[pa.ListArray, np.ndarray, np.ndarray]]:
+        """For some texts at a time: lists of ids, each word's list, and each text's first word."""
         texts = texts.cast(pa.large_string())
-        edges = np.flatnonzero(np.diff(_offsets(texts)[:-1] // _BYTES_AT_ONCE)) + 1
-        parts = pairwise([0, *edges.tolist(), len(texts)])
-        return pa.concat_arrays([self._encode_by_word(texts[start:end]) for start, end in parts])
-
-    def _encode_by_word(self, texts: pa.LargeStringArray) -> pa.ListArray:
-        bounds, data = _offsets(texts), texts.buffers()[2]
-        own = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        is_cut = np.zeros(len(own) + 1, bool)
-        spaces = np.flatnonzero(own[:-1] == ord(" "))
-        is_cut[spaces] = _STARTS_WORD[own[1:][spaces]]
-        is_cut[bounds - bounds[0]] = True
-        cuts = np.flatnonzero(is_cut) + bounds[0]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-
-        coded, merge = words.dictionary_encode(), self.encoding.encode_ordinary
-        merged = (
-            merge(word) if len(word) <= _STRETCH_CHARS else self.encode(word)
-            for word in coded.dictionary.to_numpy(zero_copy_only=False)
-        )
-        known = pa.array(merged, pa.list_(pa.uint32()), size=len(coded.dictionary))
-        ids = known.take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(bounds)), ids.values)
+        bounds = _offsets(texts) - _offsets(texts)[0]
+        n_parts = bounds[-1] // _BYTES_AT_ONCE + 1
+        edges = np.flatnonzero(np.diff(bounds[:-1] * n_parts // (bounds[-1] + 1))) + 1
+        for start, end in pairwise([0, *edges.tolist(), len(texts)]):
+            words, firsts = _split_at_spaces(texts[start:end])
+            yield *self._memory.look_up(words, self._merged), firsts
+        pa.default_memory_pool().release_unused()
+
+    def _merged(self, words: pa.LargeStringArray) -> pa.ListArray:
+        """Encode each word. Those that begin with their space can share a call with the last."""
+        bounds, data = _offsets(words), words.buffers()[2]
+        own, starts = np.frombuffer(data, np.uint8), bounds[:-1]
+        sizes = np.diff(bounds)
+        shares = (sizes > 1) & (sizes <= _STRETCH_CHARS)
+        shares[shares] = (own[starts[shares]] == ord(" ")) & _STARTS_WORD[own[starts[shares] + 1]]
+        shares[1:] &= sizes[:-1] <= _STRETCH_CHARS
+        shares[::_WORDS_PER_CALL] = False
+
+        parts = [np.zeros(0, np.uint32)]
+        for first, after in pairwise([*np.flatnonzero(~shares).tolist(), len(words)]):
+            text = str(own[bounds[first] : bounds[after]], "utf-8")
+            if after == first + 1 and len(text) > _STRETCH_CHARS:
+                parts.append(self.encode(text))
+            else:
+                parts.append(self.encoding.encode_to_numpy(text, disallowed_special=()))
+        ids = np.concatenate(parts)
+        offsets = self.token_bytes[ids].cumsum().searchsorted(bounds - bounds[0], "right")
+        return pa.ListArray.from_arrays(offsets, ids)
+
+
+def _split_at_spaces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Return the words, each with the space before it, and the number of each text's first."""
+    bounds, data = _offsets(texts), texts.buffers()[2]
+    own = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    is_cut = np.zeros(len(own) + 1, bool)
+    spaces = np.flatnonzero(own[:-1] == ord(" "))
+    is_cut[spaces] = _STARTS_WORD[own[1:][spaces]]
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut) + bounds[0]
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return words, cuts.searchsorted(bounds)
 
 
 def _offsets(texts: pa.LargeStringArray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import zlib
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import vocabulary as vocabularies
 from shelfcast.llm.token_shards import feistel_slots, read_sequences, write_token_shards
 from tests.llm.corpus import documents, prose
 
@@ -47,6 +49,23 @@ def test_merging_each_word_once_changes_no_token(vocabulary, texts):
     assert found.to_pylist() == [vocabulary.encode(text).tolist() for text in texts]
 
 
+def test_new_words_share_calls_and_later_batches_remember_them(vocabulary):
+    own, texts = vocabularies.Vocabulary(vocabulary.ranks), [" ".join(map(str, range(10_000)))]
+    expected, encoding = [own.encode(texts[0]).tolist()], own.encoding
+    with mock.patch.object(encoding, "encode_to_numpy", wraps=encoding.encode_to_numpy) as merge:
+        assert own.encode_all(pa.array(texts)).to_pylist() == expected
+        assert own.encode_all(pa.array(texts)).to_pylist() == expected
+    assert merge.call_count == 3
+
+
+def test_forgetting_words_changes_no_token(vocabulary, monkeypatch):
+    monkeypatch.setattr(vocabularies, "_WORDS_REMEMBERED", 20)
+    monkeypatch.setattr(vocabularies, "_BYTES_AT_ONCE", 500)
+    own = vocabularies.Vocabulary(vocabulary.ranks)
+    texts = [*(prose(n, n) for n in range(60)), f"a {'é' * 5000} b {'xy' * 9000} c", "", " \n"]
+    assert own.encode_all(pa.array(texts)).to_pylist() == [own.encode(t).tolist() for t in texts]
+
+
 def test_shards_hold_every_token_once_and_resume_anywhere(spark, vocabulary, tmp_path):
     rows = [(n, prose(n % 40, n)) for n in range(300) if n % 50]
     docs = spark.createDataFrame(documents(rows))
