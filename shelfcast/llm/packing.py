@@ -83,7 +83,7 @@ def pack_documents(
 
     @F.arrow_udf("int")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode_all(texts).value_lengths()
+        return vocabulary.count_all(texts)
 
     prepare_workers(docs.sparkSession)
     n_tokens = count_tokens(text_of(text_column)) + 1

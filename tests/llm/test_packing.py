@@ -1,6 +1,8 @@
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from shelfcast.llm.packing import (
     pack_lengths,
     pack_sequences,
 )
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 
 # Per token, 8 is the cheapest length.
 COSTS = {4: 6, 8: 9, 16: 20}
@@ -101,3 +103,17 @@ def test_nothing_to_place_gives_no_rows(spark, odd, vocabulary):
     assert pack_lengths(lengths).isEmpty()
     with pytest.raises(ValueError, match="sequence length"):
         pack_lengths(lengths, {})
+
+
+def test_counting_tokens_takes_less_memory_than_the_texts(vocabulary):
+    texts = ["", *(prose(2000 + n, n) for n in range(10))]
+    batch = pa.array(texts * 500)
+    tracemalloc.start()
+    try:
+        counts = vocabulary.count_all(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes
+    assert counts.to_pylist() == [len(vocabulary.encode(text)) for text in texts] * 500
+    assert vocabulary.count_all(batch[:0]).to_pylist() == []
