@@ -1,6 +1,10 @@
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions import stock
 from shelfcast.functions.costs import Costs
 from shelfcast.functions.metrics import pinball, quantile_name, service_level, uplift_pct
 
@@ -34,3 +38,18 @@ def test_service_level_of_no_days_is_zero(spark):
 @pytest.mark.parametrize(("forecast", "loss"), [(8.0, 1.8), (10.0, 0), (12.0, 0.2)])
 def test_pinball_loss_weighs_a_shortfall_by_the_quantile(spark, forecast, loss):
     assert value_of(spark, pinball(F.lit(10), F.lit(forecast), 0.9)) == pytest.approx(loss)
+
+
+def test_many_replays_take_little_more_memory_than_their_totals():
+    series = [[float((n + day) % 7) for day in range(n % 5 + 2)] for n in range(4000)]
+    demand, forecasts = pa.array(series), pa.array([days[::-1] for days in series])
+    columns = demand, demand, forecasts, pa.array([[n / 1000 for n in range(51)]] * len(series))
+    tracemalloc.start()
+    try:
+        totals = stock._totals_by_spoilage(*columns)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * totals.nbytes
+    for n in (0, 160, 161, 3999):
+        assert totals[n] == stock._totals_by_spoilage(*(own[n : n + 1] for own in columns))[0]
