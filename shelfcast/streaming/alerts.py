@@ -38,12 +38,7 @@ def arrival_log(spark: SparkSession, path: str) -> VersionedTable:
 
 def new_alerts(log: VersionedTable, new: DataFrame, batch_no: int) -> DataFrame:
     """Log a batch, and return the alerts for which it brings the report, the level or both."""
-    months = log.add(new)
-    on_its_dates = F.col("date").between(*new.agg(F.min("date"), F.max("date")).first())
-    days = new.select(*SERIES_DAY).distinct()
-    logged = log.read(
-        months, lambda rows: lookup_join(rows.where(on_its_dates), days, SERIES_DAY, "left_semi")
-    )
+    logged = _of_same_series_days(new, log, log.add(new), batch_no)
     reports = logged.dropna(subset="report_id").drop("stock_level")
     levels = logged.dropna(subset="stock_level").select(
         *SERIES_DAY, "stock_level", F.col("batch_no").alias("level_batch")
@@ -54,3 +49,17 @@ def new_alerts(log: VersionedTable, new: DataFrame, batch_no: int) -> DataFrame:
         .withColumn("excess_units", F.col("sales") - F.col("stock_level"))
         .where(F.col("excess_units") > 0)
     )
+
+
+def _of_same_series_days(
+    new: DataFrame, log: VersionedTable, months: list[int], batch_no: int
+) -> DataFrame:
+    """The log's rows for a batch's series-days. Dates that only it has need no join."""
+    on_its_dates = F.col("date").between(*new.agg(F.min("date"), F.max("date")).first())
+    of_others = on_its_dates & (F.col("batch_no") != batch_no)
+    if log.read(months, lambda rows: rows.where(of_others).limit(1)).isEmpty():
+        return log.read(months, lambda rows: rows.where(on_its_dates))
+    days = new.select(*SERIES_DAY).distinct()
+    return log.read(
+        months, lambda rows: lookup_join(rows.where(on_its_dates), days, SERIES_DAY, "left_semi")
+    )
