@@ -47,12 +47,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(arguments))
     job = JOBS[given["job"]]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("shelfcast").setLevel(logging.INFO)
+    log = logging.getLogger("shelfcast")
+    callers_level = log.level
+    log.setLevel(logging.INFO)
     try:
         options = _job_arguments(job, given)
         result = job(get_session(), given["data_dir"], **options)
     except InputError as error:
         sys.exit(f"shelfcast: {error}")
+    finally:
+        log.setLevel(callers_level)
     if given["save"]:
         result.write.mode("errorifexists").parquet(given["save"])
         result = result.sparkSession.read.parquet(given["save"])

@@ -1,3 +1,4 @@
+import logging
 import re
 
 import pytest
@@ -38,3 +39,10 @@ def test_a_missing_table_ends_with_a_message_and_no_trace(spark, tmp_path):
 def test_a_percentage_in_place_of_a_share_ends_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="shelfcast: margin is a share"):
         cli.main(["backtest_report", str(tmp_path), "--margin", "25"])
+
+
+def test_a_run_leaves_the_callers_log_level_as_it_was(tmp_path, caplog):
+    caplog.set_level(logging.ERROR, "shelfcast")
+    with pytest.raises(SystemExit):
+        cli.main(["backtest_report", str(tmp_path), "--margin", "25"])
+    assert logging.getLogger("shelfcast").level == logging.ERROR
