@@ -1,4 +1,5 @@
 import logging
+import re
 import statistics
 
 import pytest
@@ -111,3 +112,20 @@ def test_horizon_rows_know_no_sales_of_their_own_period(spark):
         assert {(row.sales_lag_1, row.sales_roll_max_28) for row in period} == {(origin, origin)}
         assert period[0].weekday_mean == origin + 1 - (7 + 14 + 21 + 28) / 4
     assert rows.count() == 3 * 28
+
+
+def test_a_missing_count_beyond_the_windows_leaves_a_null_lag(spark):
+    panel = build_panel(*raw_tables(spark, [None if n == 6 else n for n in RISING]))
+    rows = build_features(panel, lags=[5, 10], windows=[3])
+    lagged = rows.where("d = 'd_11'").select("sales_lag_5", "sales_lag_10")
+    assert lagged.collect() == [(None, 1)]
+    assert {kind for _, kind in lagged.dtypes} == {"float"}
+    assert rows.columns == [*panel.columns, *trailing_feature_names([5, 10], [3])]
+
+
+def test_the_generated_code_for_the_statistics_stays_short(spark, capsys):
+    """The JVM stops inlining calls in a long method, and won't compile one of 8,000 bytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    build_features(build_panel(*raw_tables(session))).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 6000
