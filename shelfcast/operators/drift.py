@@ -22,15 +22,17 @@ def distribution_shift(rows: DataFrame, columns: Sequence[str], is_holdout: Colu
     distributions, from 0 if they are alike to 1 if they don't overlap. It is exact, as it comes
     from a count of every different value, and null if either side has no rows.
     """
+    # Every value of every column is looked up by its key, so that holds a number and not a name.
+    values = F.posexplode(F.array(*columns)).alias("input", "value")
     counts = staged(
-        rows.withColumn("in_holdout", is_holdout)
-        .unpivot("in_holdout", list(columns), "input", "value")
+        rows.select(is_holdout.alias("in_holdout"), values)
         .where(finite("value"))
         .groupBy("input", F.rint(F.col("value").cast("double") * STEPS_PER_UNIT).alias("steps"))
         .agg(
             F.count_if(~F.col("in_holdout")).alias("train"),
             F.count_if("in_holdout").alias("holdout"),
         )
+        .withColumn("input", F.lit(list(columns))[F.col("input")])
     )
     value = F.col("steps") / STEPS_PER_UNIT
     summary = counts.groupBy("input").agg(
