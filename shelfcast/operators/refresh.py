@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.trailing import LOOKBACK, in_date_order, previous
+from shelfcast.functions.trailing import LOOKBACK, sum_before
 from shelfcast.operators.features import build_features
 from shelfcast.operators.feeds import valid_winners
 from shelfcast.operators.panel import column_dates, day_table, days_from, only_days, series_days
@@ -31,8 +31,8 @@ def recounted_features(
     recounted = F.isnotnull("recount")
     restated = recounted & ~F.col("recount").eqNullSafe(F.col("sales"))
     marks = {
-        "stale": F.bool_or(restated).over(previous(LOOKBACK)),
-        "reached": F.bool_or(recounted).over(in_date_order().rowsBetween(-LOOKBACK, 0)),
+        "stale": sum_before(restated) > 0,
+        "reached": recounted | (sum_before(recounted) > 0),
         "sales": F.coalesce("recount", "sales").cast("float"),
     }
     panel = series_days(in_reach.join(recounts, SERIES, "left_semi"), calendar, prices)
@@ -43,7 +43,10 @@ def recounted_features(
 def rows_that_differ(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The fresh rows that the stored table lacks or holds with other values."""
     fresh = fresh.select(*stored.columns)
-    return fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in stored.columns], "left_anti")
+    own, other = (F.struct(*(rows[name] for name in stored.columns)) for rows in (fresh, stored))
+    same_day = [fresh[name].eqNullSafe(stored[name]) for name in SERIES_DAY]
+    # Asked for equality, Spark would hash and sort both sides by every column.
+    return fresh.join(stored, [*same_day, own.between(other, other)], "left_anti")
 
 
 def with_rows_replaced(stored: DataFrame, fresh: DataFrame) -> DataFrame:
